@@ -75,18 +75,23 @@ class TabularEncoder:
     def widths(self) -> dict[str, int]:
         return {c: len(self.categories[c]) for c in self.categorical}
 
-    def indexer(self) -> StringIndexerModel:
-        model = StringIndexerModel.from_arrays_of_labels(
-            [self.categories[c] for c in self.categorical], inputCols=self.categorical,
-            outputCols=self.index_cols(), handleInvalid="keep")
-        return model
+    def indexers(self) -> list[StringIndexerModel]:
+        """One indexer per column (unseen and NULL map to k)."""
+        return [StringIndexerModel.from_labels(self.categories[c], inputCol=c, outputCol=o,
+                                               handleInvalid="keep")
+                for c, o in zip(self.categorical, self.index_cols())]
+
+    def index(self, df: DataFrame) -> DataFrame:
+        for model in self.indexers():
+            df = model.transform(df)
+        return df
 
     def label_indexer(self, output_col: str = "label") -> StringIndexerModel:
         return StringIndexerModel.from_labels(self.label_classes, inputCol=self.label_col,
                                               outputCol=output_col, handleInvalid="error")
 
     def transform(self, df: DataFrame, with_label: bool = True, label_output: str = "label") -> DataFrame:
-        indexed = self.indexer().transform(df)
+        indexed = self.index(df)
         ohe_model = (OneHotEncoder(inputCols=self.index_cols(), outputCols=self.onehot_cols(), dropLast=True)
                      .fit(indexed.limit(0)))
         encoded = ohe_model.transform(indexed)
