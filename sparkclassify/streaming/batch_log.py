@@ -1,0 +1,73 @@
+"""Exactly-once tables fed by ``foreachBatch``.
+
+A ``BatchLog`` is a folder of Parquet data, one sub-folder per micro-batch
+attempt, plus a commit log (``_commits``) of (batch_id, path) rows appended after
+the attempt's data is fully written. Readers only see committed attempts and,
+for a batch written more than once (a replay after a restart), only its latest
+attempt, so a replayed batch replaces its own rows instead of adding to them.
+Nothing is ever deleted or overwritten: each attempt writes a fresh folder.
+
+Writes cost O(batch). Upserted views ("one row per key") are computed when read,
+by reducing the committed rows per key with partial aggregation.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
+                               T.StructField("path", T.StringType()),
+                               T.StructField("committed_ms", T.LongType())])
+
+
+class BatchLog:
+    def __init__(self, root: str, schema: T.StructType):
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    @property
+    def commits_path(self) -> str:
+        return f"{self.root}/_commits"
+
+    def _commits(self, spark: SparkSession) -> DataFrame | None:
+        try:
+            return spark.read.schema(_COMMIT_SCHEMA).parquet(self.commits_path)
+        except AnalysisException:
+            return None
+
+    def committed_paths(self, spark: SparkSession, before: int | None = None) -> list[str]:
+        """Latest committed attempt of every batch (below ``before`` when given).
+
+        One row per micro-batch reaches the driver: the log is bounded by the
+        number of batches, not by the data.
+        """
+        commits = self._commits(spark)
+        if commits is None:
+            return []
+        if before is not None:
+            commits = commits.where(F.col("batch_id") < before)
+        latest = commits.groupBy("batch_id").agg(
+            F.max_by("path", F.struct("committed_ms", "path")).alias("path"))
+        return [r["path"] for r in latest.collect()]
+
+    def rows(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """All committed rows (of batches below ``before``)."""
+        paths = self.committed_paths(spark, before)
+        if not paths:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(*paths).select(*self.schema.fieldNames())
+
+    def write_batch(self, df: DataFrame, batch_id: int) -> str:
+        """Write one attempt of ``batch_id`` to a fresh folder, then commit it."""
+        spark = df.sparkSession
+        path = f"{self.root}/data/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
+        commit = spark.createDataFrame([(int(batch_id), path, int(time.time() * 1000))], _COMMIT_SCHEMA)
+        commit.coalesce(1).write.mode("append").parquet(self.commits_path)
+        return path
