@@ -112,24 +112,29 @@ def validate_labeled_rows(df: DataFrame, id_col: str, labels: Sequence[str],
     bad_label: a label is neither 0 nor 1; conflicting_id: another row has this
     id with different contents; repeat: every copy but one of an exact repeat.
 
-    Row-local checks run first. Exact copies are then combined by a group-by on
-    the whole row (partial aggregation before the shuffle), and ids with more than
-    one distinct content are found by a second group-by, so no step gathers all
-    rows of one key into a single task.
+    Exact copies are first combined by a group-by on the whole row (partial
+    aggregation before the shuffle); ids with more than one distinct content are
+    found by a second group-by over those contents, so no step gathers all rows of
+    one key into a single task. Another row with the same id and different
+    contents makes a row conflicting even when that other row was rejected for a
+    row-local reason.
     """
     cols = df.columns
     row_reason = (F.when(F.col(id_col).isNull() | ~F.col(id_col).rlike(id_pattern), F.lit("bad_id"))
                    .when(any_missing(df, labels, include_nan=False), F.lit("missing_label"))
                    .when(F.exists(F.array(*[~F.col(c).isin(0, 1) for c in labels]), lambda x: x),
                          F.lit("bad_label")))
-    flagged = df.withColumn("reason", row_reason)
-    row_rejects = (flagged.where(F.col("reason").isNotNull())
-                          .withColumn("n_rows", F.lit(1).cast("long")))
-
-    contents = (flagged.where(F.col("reason").isNull()).drop("reason")
-                       .groupBy(*cols).agg(F.count(F.lit(1)).alias("n_rows")))
+    # One row per distinct content; the row-local reason depends on content only.
+    contents = (df.withColumn("_row_reason", row_reason)
+                  .groupBy(*cols).agg(F.count(F.lit(1)).alias("n_rows"),
+                                      F.first("_row_reason").alias("_row_reason")))
+    row_rejects = (contents.where(F.col("_row_reason").isNotNull())
+                           .select(*cols, F.col("_row_reason").alias("reason"), "n_rows"))
+    # Distinct contents per id over all rows: another row with this id and other
+    # contents (even one rejected above) makes the id conflicting.
     versions = contents.groupBy(id_col).agg(F.count(F.lit(1)).alias("_n_versions"))
-    contents = contents.join(versions, id_col).select(*cols, "n_rows", "_n_versions")
+    contents = (contents.where(F.col("_row_reason").isNull())
+                        .join(versions, id_col).select(*cols, "n_rows", "_n_versions"))
 
     conflicting = (contents.where(F.col("_n_versions") > 1)
                            .select(*cols, F.lit("conflicting_id").alias("reason"), "n_rows"))
@@ -138,7 +143,7 @@ def validate_labeled_rows(df: DataFrame, id_col: str, labels: Sequence[str],
                                (F.col("n_rows") - 1).alias("n_rows")))
     valid = contents.where(F.col("_n_versions") == 1).select(*cols)
 
-    quarantine = row_rejects.select(*cols, "reason", "n_rows").unionByName(conflicting).unionByName(repeats)
+    quarantine = row_rejects.unionByName(conflicting).unionByName(repeats)
     summary = (quarantine.select("reason", "n_rows", id_col)
                          .unionByName(valid.select(F.lit("valid").alias("reason"),
                                                    F.lit(1).cast("long").alias("n_rows"), id_col))

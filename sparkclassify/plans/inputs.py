@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkclassify.operators import profiling
 from sparkclassify.sources.csv import parse_record_lines
+from sparkclassify.sources.scratch import fresh_folder
 from sparkclassify.sources.staging import stage_tables
 from sparkclassify.sources.tables import INPUT_TABLES, read_inputs, read_table, table_path
 
@@ -39,7 +40,14 @@ def profile_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_datasets(datasets)
 
 
-def stage_raw_inputs(spark: SparkSession, data_dir: str, targets: Mapping[str, str]) -> DataFrame:
-    """Copy each input table to its own target Parquet folder; (dataset, n_rows, n_columns)."""
+def stage_raw_inputs(spark: SparkSession, data_dir: str, targets: Mapping[str, str] | None = None) -> DataFrame:
+    """Copy each input table to its own target Parquet folder; (dataset, n_rows, n_columns).
+
+    Without ``targets`` each table goes to its own folder under a fresh staging
+    folder in the session's checkpoint folder.
+    """
+    if targets is None:
+        root = fresh_folder(spark, "staged_inputs")
+        targets = {n: f"{root}/{n}" for n in INPUT_TABLES}
     sources = {n: table_path(data_dir, n) for n in INPUT_TABLES if n in targets}
     return stage_tables(spark, sources, dict(targets))

@@ -1,0 +1,4 @@
+SELECT id, any_value(comment_text) AS comment_text, any_value(posted_at) AS posted_at,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at,
+       count(*)::BIGINT AS n_deliveries
+FROM comment_queue GROUP BY id

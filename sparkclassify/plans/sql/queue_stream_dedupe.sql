@@ -1,0 +1,3 @@
+SELECT id, arg_min(comment_text, received_at) AS comment_text, arg_min(posted_at, received_at) AS posted_at,
+       min(received_at) AS received_at
+FROM comment_queue GROUP BY id

@@ -28,14 +28,20 @@ def rename_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.toDF(*names)
 
 
+# Stands for "no value": only an empty unquoted field becomes this marker, and so NULL.
+UNQUOTED_EMPTY_MARKER = "\u0000"
+
+
 def read_multiline_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Headed CSV with quoted multi-line fields and quotes escaped by doubling.
 
     Nothing is trimmed; an empty quoted field reads as '' and an empty unquoted
-    field as NULL. With ``schema`` no inference pass is made.
+    field as NULL (the NULL marker is set to a control character no text holds,
+    which keeps Spark from also reading '""' as NULL). With ``schema`` no
+    inference pass is made.
     """
     reader = (spark.read.option("header", True).option("multiLine", True)
-              .option("quote", '"').option("escape", '"')
+              .option("quote", '"').option("escape", '"').option("nullValue", UNQUOTED_EMPTY_MARKER)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("mode", "FAILFAST"))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
