@@ -129,8 +129,13 @@ def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_queue(queue: DataFrame) -> DataFrame:
-    """One row per queued id; deliveries of an id share text and posting time."""
-    return queue.dropDuplicates(["id"])
+    """One row per queued id: its latest delivery (ties by text, then posting time).
+
+    Deliveries of an id normally share text and posting time; when they do not,
+    the latest one wins, as in the upserted stream tables.
+    """
+    latest = F.max(F.struct("received_at", "comment_text", "posted_at")).alias("r")
+    return queue.groupBy("id").agg(latest).select("id", "r.comment_text", "r.posted_at", "r.received_at")
 
 
 @dataclass

@@ -14,9 +14,9 @@ replayed after a crash replaces its own rows.
   number of deliveries.
 
 Late rows are never dropped: a comment posted days before it arrives still lands
-in its posting hour. Redeliveries are recognized against committed rows whose
-posting time falls in the batch's posting-time range, which Parquet min/max
-statistics prune.
+in its posting hour. Redeliveries are recognized against committed rows that
+arrived within the redelivery window before the batch, which Parquet min/max
+statistics prune, so the check does not grow with the table.
 """
 
 from __future__ import annotations
@@ -30,6 +30,9 @@ from sparkclassify.sources.tables import QUEUE_SCHEMA
 from sparkclassify.streaming.batch_log import BatchLog
 
 LATE_AFTER_SECONDS = 3600
+# All deliveries of one comment arrive within 3 days 10 minutes of its posting; one
+# more hour of margin. A redelivery is recognized against rows from this window.
+REDELIVERY_WINDOW_SECONDS = (3 * 24 * 60 + 10 + 60) * 60
 
 
 def read_queue_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -57,18 +60,30 @@ def run_stream(stream: DataFrame, sink, checkpoint_dir: str, available_now: bool
     return writer.start()
 
 
-def _posted_range(batch: DataFrame):
-    """(min, max) posting time of the batch in epoch microseconds, free of time-zone shifts."""
-    r = batch.agg(F.min(F.unix_micros("posted_at")).alias("lo"), F.max(F.unix_micros("posted_at")).alias("hi")).first()
-    return r["lo"], r["hi"]
+def delivery_order() -> Column:
+    """Deliveries ordered by arrival, ties by text then posting time: min is the first, max the latest."""
+    return F.struct("received_at", "comment_text", "posted_at")
 
 
-def _seen_ids(log: BatchLog, spark: SparkSession, batch_id: int, lo, hi, where: Column | None = None) -> DataFrame:
+def _first_arrival(batch: DataFrame):
+    """Earliest arrival in the batch, in epoch microseconds (free of time-zone shifts); None if empty."""
+    return batch.agg(F.min(F.unix_micros("received_at"))).first()[0]
+
+
+def _seen_ids(log: BatchLog, spark: SparkSession, batch_id: int, first_arrival: int,
+              window_seconds: int, where: Column | None = None) -> DataFrame:
+    """Ids committed by earlier batches that may be redelivered in this one.
+
+    All deliveries of an id arrive within ``window_seconds`` of its posting, so an
+    earlier delivery of an id in this batch arrived no earlier than the batch's
+    first arrival minus that window. Older rows are skipped with Parquet min/max
+    statistics, which keeps the check proportional to the window, not the table.
+    """
     prev = log.rows(spark, before=batch_id)
     if where is not None:
         prev = prev.where(where)
-    in_range = F.col("posted_at").between(F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi)))
-    return prev.where(in_range).select("id").distinct()
+    floor = F.timestamp_micros(F.lit(first_arrival - window_seconds * 1_000_000))
+    return prev.where(F.col("received_at") >= floor).select("id").distinct()
 
 
 FIRST_SCHEMA = QUEUE_SCHEMA
@@ -81,7 +96,8 @@ VOLUME_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
 class FirstDeliveries:
     """Emit each comment once at its first delivery; count deliveries per posting hour."""
 
-    def __init__(self, out_root: str):
+    def __init__(self, out_root: str, window_seconds: int = REDELIVERY_WINDOW_SECONDS):
+        self.window_seconds = window_seconds
         self.first = BatchLog(f"{out_root}/first_deliveries", FIRST_SCHEMA)
         self.volume = BatchLog(f"{out_root}/hourly_volume", VOLUME_SCHEMA)
 
@@ -89,14 +105,13 @@ class FirstDeliveries:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            lo, hi = _posted_range(batch)
-            if lo is None:
+            first_arrival = _first_arrival(batch)
+            if first_arrival is None:
                 return
-            earliest = (batch.groupBy("id")
-                        .agg(F.min_by(F.struct("comment_text", "posted_at", "received_at"), "received_at")
-                             .alias("r"))
+            earliest = (batch.groupBy("id").agg(F.min(delivery_order()).alias("r"))
                         .select("id", "r.comment_text", "r.posted_at", "r.received_at"))
-            new = earliest.join(_seen_ids(self.first, spark, batch_id, lo, hi), "id", "left_anti")
+            seen = _seen_ids(self.first, spark, batch_id, first_arrival, self.window_seconds)
+            new = earliest.join(seen, "id", "left_anti")
             path = self.first.write_batch(new, batch_id)
             new = spark.read.parquet(path)
             late = F.unix_seconds(F.col("received_at")) - F.unix_seconds(F.col("posted_at")) > LATE_AFTER_SECONDS
@@ -138,8 +153,10 @@ class StreamScoring:
     input row and label (for example ``plans.comments.TextModels``).
     """
 
-    def __init__(self, models, out_root: str, flag_label: str = "toxic"):
+    def __init__(self, models, out_root: str, flag_label: str = "toxic",
+                 window_seconds: int = REDELIVERY_WINDOW_SECONDS):
         self.models = models
+        self.window_seconds = window_seconds
         self.flag_label = flag_label
         self.scores = BatchLog(f"{out_root}/scores", SCORE_SCHEMA)
         self.flags = BatchLog(f"{out_root}/hourly_flags", FLAG_SCHEMA)
@@ -148,17 +165,16 @@ class StreamScoring:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            lo, hi = _posted_range(batch)
-            if lo is None:
+            first_arrival = _first_arrival(batch)
+            if first_arrival is None:
                 return
-            per_id = (batch.groupBy("id")
-                      .agg(F.any_value("comment_text").alias("comment_text"),
-                           F.any_value("posted_at").alias("posted_at"),
-                           F.max("received_at").alias("received_at")))
+            per_id = (batch.groupBy("id").agg(F.max(delivery_order()).alias("r"))
+                      .select("id", "r.comment_text", "r.posted_at", "r.received_at"))
             scored = self.models.score(per_id, keep=("id", "posted_at", "received_at"))
             path = self.scores.write_batch(scored, batch_id)
             flagged = spark.read.parquet(path).where(F.col("label") == self.flag_label)
-            seen = _seen_ids(self.scores, spark, batch_id, lo, hi, F.col("label") == self.flag_label)
+            seen = _seen_ids(self.scores, spark, batch_id, first_arrival, self.window_seconds,
+                             F.col("label") == self.flag_label)
             new = flagged.join(seen, "id", "left_anti")
             delta = (new.groupBy(utc_hour(F.col("posted_at")).alias("window_start"))
                      .agg(F.count(F.lit(1)).alias("n_comments"),
@@ -202,17 +218,19 @@ class LatestComments:
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         per_id = (batch.groupBy("id")
-                  .agg(F.any_value("comment_text").alias("comment_text"),
-                       F.any_value("posted_at").alias("posted_at"),
+                  .agg(F.max(delivery_order()).alias("r"),
                        F.min("received_at").alias("first_received_at"),
-                       F.max("received_at").alias("last_received_at"),
-                       F.count(F.lit(1)).alias("n_deliveries")))
+                       F.count(F.lit(1)).alias("n_deliveries"))
+                  .select("id", "r.comment_text", "r.posted_at", "first_received_at",
+                          F.col("r.received_at").alias("last_received_at"), "n_deliveries"))
         self.log.write_batch(per_id, batch_id)
 
     def current(self, spark: SparkSession) -> DataFrame:
+        """One row per id; text and posting time come from its latest delivery."""
+        latest = F.struct(F.col("last_received_at").alias("received_at"), "comment_text", "posted_at")
         return (self.log.rows(spark).groupBy("id")
-                .agg(F.any_value("comment_text").alias("comment_text"),
-                     F.any_value("posted_at").alias("posted_at"),
+                .agg(F.max(latest).alias("r"),
                      F.min("first_received_at").alias("first_received_at"),
-                     F.max("last_received_at").alias("last_received_at"),
-                     F.sum("n_deliveries").alias("n_deliveries")))
+                     F.sum("n_deliveries").alias("n_deliveries"))
+                .select("id", "r.comment_text", "r.posted_at", "first_received_at",
+                        F.col("r.received_at").alias("last_received_at"), "n_deliveries"))
