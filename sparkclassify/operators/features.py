@@ -44,13 +44,12 @@ def category_dictionary(train: DataFrame, cols: Sequence[str]) -> DataFrame:
 def collect_dictionaries(dictionary: DataFrame, cols: Sequence[str],
                          max_categories: int = MAX_CATEGORIES) -> dict[str, list[str]]:
     """Category lists per column, in index order; refuses implausibly large dictionaries."""
-    n = dictionary.count()
-    if n > max_categories:
-        raise ValueError(f"{n} categories in total exceed max_categories={max_categories}; "
+    rows = dictionary.select("column_name", "category", "category_index").limit(max_categories + 1).collect()
+    if len(rows) > max_categories:
+        raise ValueError(f"more than max_categories={max_categories} categories in total; "
                          "these columns look like identifiers, not categories")
     out: dict[str, list[str]] = {c: [] for c in cols}
-    for r in dictionary.select("column_name", "category", "category_index").orderBy(
-            "column_name", "category_index").collect():
+    for r in sorted(rows, key=lambda r: (r["column_name"], r["category_index"])):
         out[r["column_name"]].append(r["category"])
     return out
 

@@ -20,6 +20,10 @@ from pyspark.sql import types as T
 from sparkclassify.functions.vectors import positive_probability, vector_element
 
 DEFAULT_SEED = 20250510
+# Memory for split statistics per pass over the data: more nodes are split per
+# pass, so deep trees need fewer passes. Node ids are cached next to the rows
+# instead of shipping the growing trees to every task.
+NODE_STATS_MB = 1024
 
 
 def logistic(reg: float = 0.0, max_iter: int = 100, tol: float = 1e-10, features_col: str = "features",
@@ -36,7 +40,8 @@ def decision_tree(max_depth: int = 10, max_bins: int = 32, seed: int = DEFAULT_S
                   features_col: str = "features", label_col: str = "label") -> DecisionTreeClassifier:
     """Gini classification tree; continuous features use at most ``max_bins`` bins."""
     return DecisionTreeClassifier(featuresCol=features_col, labelCol=label_col, maxDepth=max_depth,
-                                  maxBins=max_bins, impurity="gini", seed=seed)
+                                  maxBins=max_bins, impurity="gini", seed=seed, cacheNodeIds=True,
+                                  maxMemoryInMB=NODE_STATS_MB)
 
 
 def random_forest(n_trees: int = 100, max_depth: int = 10, max_bins: int = 32, seed: int = DEFAULT_SEED,
@@ -45,7 +50,7 @@ def random_forest(n_trees: int = 100, max_depth: int = 10, max_bins: int = 32, s
     return RandomForestClassifier(featuresCol=features_col, labelCol=label_col, numTrees=n_trees,
                                   maxDepth=max_depth, maxBins=max_bins, impurity="gini",
                                   featureSubsetStrategy="sqrt", bootstrap=True, subsamplingRate=1.0,
-                                  seed=seed)
+                                  seed=seed, cacheNodeIds=True, maxMemoryInMB=NODE_STATS_MB)
 
 
 def scored_columns(prefix: str = "") -> list:

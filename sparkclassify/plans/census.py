@@ -21,7 +21,7 @@ from sparkclassify.operators import cleaning, metrics, models, profiling, sampli
 from sparkclassify.operators.features import (TabularEncoder, category_dictionary, fit_tabular_encoder,
                                               label_dictionary)
 from sparkclassify.sources.csv import parse_record_lines, quarantine_lines
-from sparkclassify.sources.scratch import fresh_folder, materialize
+from sparkclassify.sources.scratch import fresh_folder, materialize, spread
 from sparkclassify.sources.tables import (CENSUS_CATEGORICAL, CENSUS_COLUMNS, CENSUS_LABEL, CENSUS_NUMERIC,
                                           CENSUS_STRINGS, read_table)
 
@@ -99,11 +99,17 @@ class Prepared:
     n_bad_test_lines: object = None
 
 
-def prepare_survey(spark: SparkSession, data_dir: str) -> Prepared:
+def prepare_survey(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> Prepared:
+    """Prepared train and test rows, written once and spread over the cluster, and the encoder.
+
+    Dictionaries, label classes and both encodings are then computed from the
+    written copies, so the raw files are parsed and cleaned exactly once.
+    """
+    work = work_dir or fresh_folder(spark, "census_prepared")
     raw_train = census_train(spark, data_dir)
     lines = census_lines(spark, data_dir)
-    train = prepare(raw_train)
-    test = prepare(parse_record_lines(lines))
+    train = materialize(spread(prepare(raw_train)), f"{work}/prepared_train")
+    test = materialize(spread(prepare(parse_record_lines(lines))), f"{work}/prepared_test")
     encoder = fit_tabular_encoder(train, CENSUS_CATEGORICAL, CENSUS_NUMERIC, CENSUS_LABEL)
     skipped = raw_train.select(F.count_if(cleaning.any_missing(raw_train, CENSUS_COLUMNS))).scalar()
     bad = quarantine_lines(lines).where(F.col("reason") == "field_count").select(F.count(F.lit(1))).scalar()
@@ -161,8 +167,8 @@ class Encoded:
 
 def encode_survey(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> Encoded:
     """Encoded train and test (features, label), written once and shared by every model."""
-    p = prepare_survey(spark, data_dir)
     work = work_dir or fresh_folder(spark, "census_encoded")
+    p = prepare_survey(spark, data_dir, f"{work}/prepared")
     keep = ["features", "label"]
     train = materialize(p.encoder.transform(p.train).select(*keep), f"{work}/train")
     test = materialize(p.encoder.transform(p.test).select("line_no", *keep), f"{work}/test")

@@ -92,13 +92,19 @@ INTEGER_PATTERN = "^[+-]?[0-9]+$"
 
 
 def _line_fields(lines: DataFrame, line_col: str) -> DataFrame:
-    """Adds the cleaned line (trailing CR removed), its kind and its ','-separated fields."""
+    """Adds the cleaned line (trailing CR removed), its kind and its ','-separated fields.
+
+    The cleaned text and the field array come out of a one-row generator, so
+    later filters on the fields cannot be pushed below it and re-split the line
+    once per field they test: every line is split exactly once.
+    """
     text = F.regexp_replace(F.col(line_col), "\r$", "")
-    kind = (F.when(text.startswith("|"), F.lit("comment"))
-             .when(text.rlike("^\\s*$"), F.lit("blank"))
+    once = F.inline(F.array(F.struct(text.alias("_text"), F.split(text, ",", -1).alias("_fields"))))
+    df = lines.select("*", once)
+    kind = (F.when(F.col("_text").startswith("|"), F.lit("comment"))
+             .when(F.col("_text").rlike("^\\s*$"), F.lit("blank"))
              .otherwise(F.lit("record")))
-    return (lines.withColumn("_text", text).withColumn("_kind", kind)
-                 .withColumn("_fields", F.split(F.col("_text"), ",", -1)))
+    return df.withColumn("_kind", kind)
 
 
 def _reject_reason(names: Sequence[str], int_columns: Sequence[str]):
