@@ -41,7 +41,7 @@ QUERIES = {
     "stage_raw_inputs": inputs.stage_raw_inputs,
 }
 
-SCALES = ["sf0.01", "odd"]
+SCALES = ["sf0.001", "sf0.01", "odd"]
 
 
 @pytest.mark.parametrize("scale", SCALES)
