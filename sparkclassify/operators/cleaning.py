@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkclassify.functions.columns import any_missing, missing_names
+from sparkclassify.sources.scratch import materialize
 
 
 def lookup_by_key(df: DataFrame, key: str, value) -> DataFrame:
@@ -124,29 +125,33 @@ def validate_labeled_rows(df: DataFrame, id_col: str, labels: Sequence[str],
                    .when(any_missing(df, labels, include_nan=False), F.lit("missing_label"))
                    .when(F.exists(F.array(*[~F.col(c).isin(0, 1) for c in labels]), lambda x: x),
                          F.lit("bad_label")))
-    # One row per distinct content; the row-local reason depends on content only.
+    # One row per distinct content; the row-local reason depends on content only,
+    # so it is a grouping key. Written once: every branch below reads this copy.
     contents = (df.withColumn("_row_reason", row_reason)
-                  .groupBy(*cols).agg(F.count(F.lit(1)).alias("n_rows"),
-                                      F.first("_row_reason").alias("_row_reason")))
+                  .groupBy(*cols, "_row_reason").agg(F.count(F.lit(1)).alias("n_rows")))
+    contents = materialize(contents, label="validation_contents")
     row_rejects = (contents.where(F.col("_row_reason").isNotNull())
                            .select(*cols, F.col("_row_reason").alias("reason"), "n_rows"))
     # Distinct contents per id over all rows: another row with this id and other
     # contents (even one rejected above) makes the id conflicting.
     versions = contents.groupBy(id_col).agg(F.count(F.lit(1)).alias("_n_versions"))
-    contents = (contents.where(F.col("_row_reason").isNull())
-                        .join(versions, id_col).select(*cols, "n_rows", "_n_versions"))
-
-    conflicting = (contents.where(F.col("_n_versions") > 1)
-                           .select(*cols, F.lit("conflicting_id").alias("reason"), "n_rows"))
-    repeats = (contents.where((F.col("_n_versions") == 1) & (F.col("n_rows") > 1))
-                       .select(*cols, F.lit("repeat").alias("reason"),
-                               (F.col("n_rows") - 1).alias("n_rows")))
-    valid = contents.where(F.col("_n_versions") == 1).select(*cols)
-
-    quarantine = row_rejects.unionByName(conflicting).unionByName(repeats)
-    summary = (quarantine.select("reason", "n_rows", id_col)
-                         .unionByName(valid.select(F.lit("valid").alias("reason"),
-                                                   F.lit(1).cast("long").alias("n_rows"), id_col))
-                         .groupBy("reason")
-                         .agg(F.sum("n_rows").alias("n_rows"), F.count_distinct(id_col).alias("n_ids")))
+    candidates = contents.where(F.col("_row_reason").isNull()).join(versions, id_col)
+
+    def entry(reason, n):
+        return F.struct(F.lit(reason).alias("reason"), n.cast("long").alias("n_rows"))
+
+    # A conflicting content is quarantined whole; otherwise one copy is valid and
+    # the other copies are repeats.
+    entries = (F.when(F.col("_n_versions") > 1, F.array(entry("conflicting_id", F.col("n_rows"))))
+                .when(F.col("n_rows") > 1, F.array(entry("valid", F.lit(1)),
+                                                   entry("repeat", F.col("n_rows") - 1)))
+                .otherwise(F.array(entry("valid", F.lit(1)))))
+    decided = (candidates.select(*cols, F.explode(entries).alias("_e"))
+                         .select(*cols, "_e.reason", "_e.n_rows"))
+    labeled = row_rejects.unionByName(decided)
+
+    quarantine = labeled.where(F.col("reason") != "valid")
+    valid = labeled.where(F.col("reason") == "valid").select(*cols)
+    summary = (labeled.groupBy("reason")
+                      .agg(F.sum("n_rows").alias("n_rows"), F.count_distinct(id_col).alias("n_ids")))
     return Validation(valid=valid, quarantine=quarantine, summary=summary)
