@@ -199,10 +199,10 @@ def _audit(spark: SparkSession, p: Prepared, out: str, data_dir: str) -> None:
     """NULL and '?' audit of both files, and the quarantined holdout lines."""
     datasets = {"census_train": census_train(spark, data_dir),
                 "census_test": read_census_test_lines(spark, data_dir).drop("line_no")}
-    profiling.profile_datasets(datasets).write.mode("overwrite").parquet(f"{out}/null_audit")
-    profiling.placeholder_counts(datasets, CENSUS_STRINGS, "?").write.mode("overwrite").parquet(
+    profiling.profile_datasets(datasets).write.mode("errorifexists").parquet(f"{out}/null_audit")
+    profiling.placeholder_counts(datasets, CENSUS_STRINGS, "?").write.mode("errorifexists").parquet(
         f"{out}/placeholder_audit")
-    census_line_quarantine(spark, data_dir).write.mode("overwrite").parquet(f"{out}/quarantined_lines")
+    census_line_quarantine(spark, data_dir).write.mode("errorifexists").parquet(f"{out}/quarantined_lines")
 
 
 def income_logistic_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -218,7 +218,7 @@ def income_logistic_job(spark: SparkSession, data_dir: str, output_dir: str | No
                       p.n_skipped_train.alias("n_skipped_train"),
                       p.n_bad_test_lines.alias("n_bad_test_lines"),
                       "accuracy", "weighted_f1", "weighted_precision", "weighted_recall")
-    result.write.mode("overwrite").parquet(f"{out}/metrics")
+    result.write.mode("errorifexists").parquet(f"{out}/metrics")
     return spark.read.parquet(f"{out}/metrics")
 
 
@@ -232,5 +232,5 @@ def income_tree_comparison_job(spark: SparkSession, data_dir: str, output_dir: s
     m = metrics.compare_models({"random_forest": forest.transform(e.test),
                                 "decision_tree": tree.transform(e.test)})
     m.select("model", F.col("n").alias("n_test"), "accuracy", "weighted_f1", "weighted_precision",
-             "weighted_recall").write.mode("overwrite").parquet(f"{out}/metrics")
+             "weighted_recall").write.mode("errorifexists").parquet(f"{out}/metrics")
     return spark.read.parquet(f"{out}/metrics")

@@ -228,12 +228,12 @@ def comment_toxicity_job(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     out = output_dir or fresh_folder(spark, "comment_toxicity_job")
     v = validation(spark, data_dir)
-    v.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    label_hierarchy_violations(spark, data_dir).write.mode("overwrite").parquet(f"{out}/hierarchy_violations")
+    v.quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    label_hierarchy_violations(spark, data_dir).write.mode("errorifexists").parquet(f"{out}/hierarchy_violations")
     valid = materialize(v.valid, f"{out}/valid")
     tm = fit_text_models(valid, work_dir=f"{out}/work")
-    text.idf_table(spark.read.parquet(f"{out}/work/tf")).write.mode("overwrite").parquet(f"{out}/idf_weights")
-    tm.score(valid, actual=True).write.mode("overwrite").parquet(f"{out}/scores")
+    text.idf_table(spark.read.parquet(f"{out}/work/tf")).write.mode("errorifexists").parquet(f"{out}/idf_weights")
+    tm.score(valid, actual=True).write.mode("errorifexists").parquet(f"{out}/scores")
     return spark.read.parquet(f"{out}/scores")
 
 
@@ -248,7 +248,7 @@ def queue_scoring_job(spark: SparkSession, data_dir: str, output_dir: str | None
     out = output_dir or fresh_folder(spark, "queue_scoring_job")
     valid = materialize(valid_comments(spark, data_dir), f"{out}/valid")
     tm = fit_text_models(valid, work_dir=f"{out}/work")
-    score_queue(tm, comment_queue(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/scores")
+    score_queue(tm, comment_queue(spark, data_dir)).write.mode("errorifexists").parquet(f"{out}/scores")
     return spark.read.parquet(f"{out}/scores")
 
 

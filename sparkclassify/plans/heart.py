@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sparkclassify.operators import cleaning, metrics, models, profiling, sampling
 from sparkclassify.operators.features import assemble
 from sparkclassify.functions.vectors import vector_entries
-from sparkclassify.sources.scratch import fresh_folder, materialize
+from sparkclassify.sources.scratch import fresh_folder, materialize, spread
 from sparkclassify.sources.tables import (CHECKUP_FEATURES, CHECKUP_GAPPY, CHECKUP_KEY, CHECKUP_LABEL,
                                           read_table)
 
@@ -96,7 +96,7 @@ def fit_risk_model(complete: DataFrame, max_iter: int = 200, tol: float = 1e-12)
 
 
 def _risk_fit(spark: SparkSession, data_dir: str) -> RiskFit:
-    return fit_risk_model(cleaning.drop_incomplete(checkups(spark, data_dir)))
+    return fit_risk_model(spread(cleaning.drop_incomplete(checkups(spark, data_dir))))
 
 
 def logistic_checkups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,15 +134,15 @@ def heart_risk_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     out = output_dir or fresh_folder(spark, "heart_risk_job")
     raw = checkups(spark, data_dir)
     audit = profiling.column_null_counts(raw, "heart_checkups")
-    audit.write.mode("overwrite").parquet(f"{out}/null_audit")
+    audit.write.mode("errorifexists").parquet(f"{out}/null_audit")
     audit = spark.read.parquet(f"{out}/null_audit")
-    profiling.complete_case_retention(raw).write.mode("overwrite").parquet(f"{out}/retention")
+    profiling.complete_case_retention(raw).write.mode("errorifexists").parquet(f"{out}/retention")
     retention = spark.read.parquet(f"{out}/retention")
 
-    complete = materialize(cleaning.drop_incomplete(raw), f"{out}/complete")
+    complete = materialize(spread(cleaning.drop_incomplete(raw)), f"{out}/complete")
     fit = fit_risk_model(complete)
     models.coefficient_ranking(spark, fit.model, CHECKUP_FEATURES) \
-        .write.mode("overwrite").parquet(f"{out}/coefficients")
+        .write.mode("errorifexists").parquet(f"{out}/coefficients")
 
     scored = fit.model.transform(fit.test)
     m = metrics.classification_metrics(scored, "label", "prediction")
@@ -153,5 +153,5 @@ def heart_risk_job(spark: SparkSession, data_dir: str, output_dir: str | None =
                       n_complete.alias("n_complete"), n_train.alias("n_train"),
                       (n_complete - n_train).alias("n_test"),
                       "accuracy", "weighted_f1", "weighted_precision", "weighted_recall")
-    result.write.mode("overwrite").parquet(f"{out}/metrics")
+    result.write.mode("errorifexists").parquet(f"{out}/metrics")
     return spark.read.parquet(f"{out}/metrics")
