@@ -182,7 +182,7 @@ def _scored_rows(model, test: DataFrame) -> DataFrame:
 def logistic_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """(line_no, label, probability, prediction) from unregularized logistic regression."""
     e = encode_survey(spark, data_dir)
-    return _scored_rows(models.logistic(reg=0.0, max_iter=100, tol=1e-8).fit(e.train), e.test)
+    return _scored_rows(models.logistic(reg=0.0, max_iter=100, tol=1e-6).fit(e.train), e.test)
 
 
 def decision_tree_income(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +211,7 @@ def income_logistic_job(spark: SparkSession, data_dir: str, output_dir: str | No
     e = encode_survey(spark, data_dir, f"{out}/encoded")
     p = e.prepared
     _audit(spark, p, out, data_dir)
-    model = models.logistic(reg=0.0, max_iter=100, tol=1e-8).fit(e.train)
+    model = models.logistic(reg=0.0, max_iter=100, tol=1e-6).fit(e.train)
     m = metrics.classification_metrics(model.transform(e.test), "label", "prediction")
     result = m.select(e.train.select(F.count(F.lit(1))).scalar().alias("n_train"),
                       F.col("n").alias("n_test"),
@@ -234,3 +234,41 @@ def income_tree_comparison_job(spark: SparkSession, data_dir: str, output_dir: s
     m.select("model", F.col("n").alias("n_test"), "accuracy", "weighted_f1", "weighted_precision",
              "weighted_recall").write.mode("errorifexists").parquet(f"{out}/metrics")
     return spark.read.parquet(f"{out}/metrics")
+
+
+def income_model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Logistic regression, random forest and decision tree measured on one encoded holdout.
+
+    All three models are fitted on the same encoded training rows and scored on the
+    same test rows; one confusion group-by yields the metrics of all three.
+    """
+    out = output_dir or fresh_folder(spark, "income_model_comparison")
+    e = encode_survey(spark, data_dir, f"{out}/encoded")
+    fitted = {"logistic_regression": models.logistic(reg=0.0, max_iter=100, tol=1e-6).fit(e.train),
+              "random_forest": models.random_forest().fit(e.train),
+              "decision_tree": models.decision_tree().fit(e.train)}
+    m = metrics.compare_models({name: model.transform(e.test) for name, model in fitted.items()})
+    m.select("model", F.col("n").alias("n_test"), "accuracy", "weighted_f1", "weighted_precision",
+             "weighted_recall").write.mode("errorifexists").parquet(f"{out}/metrics")
+    return spark.read.parquet(f"{out}/metrics")
+
+
+def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(slot, name, source_column, importance, rank): the forest's Gini importance per named slot.
+
+    Importances are the forest's normalized impurity decrease per feature (they sum
+    to 1); names come from the training dictionaries, so a one-hot slot reads as
+    'column=category'. Rank 1 is the most important; ties go by name.
+    """
+    from pyspark.sql import Window
+
+    e = encode_survey(spark, data_dir)
+    forest = models.random_forest().fit(e.train)
+    weights = forest.featureImportances.toArray()
+    rows = [(slot, name, source, float(weights[slot])) for slot, name, source in e.prepared.encoder.slot_names()]
+    schema = T.StructType([T.StructField("slot", T.IntegerType()), T.StructField("name", T.StringType()),
+                           T.StructField("source_column", T.StringType()),
+                           T.StructField("importance", T.DoubleType())])
+    table = spark.createDataFrame(rows, schema)
+    order = Window.orderBy(F.col("importance").desc(), F.col("name").asc())
+    return table.withColumn("rank", F.row_number().over(order).cast("int"))

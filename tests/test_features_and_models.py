@@ -1,5 +1,7 @@
 """Tokens, hashed counts, IDF, encoding, and the fitted models' optimality and quality."""
 
+import contextlib
+import io
 import math
 import os
 
@@ -134,7 +136,11 @@ def test_plans_stay_in_the_jvm(spark, small_dir):
     """No Python UDF evaluation in the physical plans of the heavy queries."""
     for q in [comments.tokenize_comments, comments.term_bucket_counts, comments.idf_weights,
               census.census_feature_vectors, heart.keyed_train_test_split]:
-        plan = q(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            q(spark, small_dir).explain(mode="formatted")
+        plan = buf.getvalue()
+        assert "Scan parquet" in plan
         assert "EvalPython" not in plan and "PythonUDF" not in plan, q.__name__
 
 
@@ -146,3 +152,19 @@ def test_staging_refuses_targets_inside_sources(spark, small_dir, tmp_path):
     first = inputs.stage_raw_inputs(spark, small_dir, {"heart_checkups": target}).first()
     again = inputs.stage_raw_inputs(spark, small_dir, {"heart_checkups": target}).first()
     assert first == again and first["n_rows"] == spark.read.parquet(target).count()
+
+
+def test_model_comparison_and_forest_importance(spark, small_dir):
+    comp = census.income_model_comparison(spark, small_dir).collect()
+    assert sorted(r["model"] for r in comp) == ["decision_tree", "logistic_regression", "random_forest"]
+    test = census.encode_survey(spark, small_dir).test
+    majority = test.groupBy("label").count().agg(F.max("count")).first()[0] / test.count()
+    for r in comp:
+        assert r["n_test"] == test.count() and r["accuracy"] > majority
+        assert math.isclose(r["weighted_recall"], r["accuracy"])
+    imp = census.forest_feature_importance(spark, small_dir).cache()
+    names = census.feature_slot_names(spark, small_dir)
+    assert imp.count() == names.count()
+    assert math.isclose(imp.agg(F.sum("importance")).first()[0], 1.0, rel_tol=1e-9)
+    assert sorted(r["rank"] for r in imp.collect()) == list(range(1, names.count() + 1))
+    assert imp.select("slot", "name", "source_column").exceptAll(names).count() == 0
