@@ -21,7 +21,7 @@ from sparkclassify.operators import cleaning, metrics, models, profiling, sampli
 from sparkclassify.operators.features import (TabularEncoder, category_dictionary, fit_tabular_encoder,
                                               label_dictionary)
 from sparkclassify.sources.csv import parse_record_lines, quarantine_lines
-from sparkclassify.sources.scratch import fresh_folder, materialize, spread
+from sparkclassify.sources.scratch import fresh_folder, materialize, spread, write_tables
 from sparkclassify.sources.tables import (CENSUS_CATEGORICAL, CENSUS_COLUMNS, CENSUS_LABEL, CENSUS_NUMERIC,
                                           CENSUS_STRINGS, read_table)
 
@@ -100,16 +100,17 @@ class Prepared:
 
 
 def prepare_survey(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> Prepared:
-    """Prepared train and test rows, written once and spread over the cluster, and the encoder.
+    """Prepared train and test rows and the encoder fitted on train.
 
-    Dictionaries, label classes and both encodings are then computed from the
-    written copies, so the raw files are parsed and cleaned exactly once.
+    The prepared training rows are written once, spread over the cluster, and the
+    dictionaries, label classes and the training encoding are computed from that
+    copy. Test rows stay lazy: they are parsed once, when they are encoded.
     """
     work = work_dir or fresh_folder(spark, "census_prepared")
     raw_train = census_train(spark, data_dir)
     lines = census_lines(spark, data_dir)
     train = materialize(spread(prepare(raw_train)), f"{work}/prepared_train")
-    test = materialize(spread(prepare(parse_record_lines(lines))), f"{work}/prepared_test")
+    test = prepare(parse_record_lines(lines))
     encoder = fit_tabular_encoder(train, CENSUS_CATEGORICAL, CENSUS_NUMERIC, CENSUS_LABEL)
     skipped = raw_train.select(F.count_if(cleaning.any_missing(raw_train, CENSUS_COLUMNS))).scalar()
     bad = quarantine_lines(lines).where(F.col("reason") == "field_count").select(F.count(F.lit(1))).scalar()
@@ -199,10 +200,9 @@ def _audit(spark: SparkSession, p: Prepared, out: str, data_dir: str) -> None:
     """NULL and '?' audit of both files, and the quarantined holdout lines."""
     datasets = {"census_train": census_train(spark, data_dir),
                 "census_test": read_census_test_lines(spark, data_dir).drop("line_no")}
-    profiling.profile_datasets(datasets).write.mode("errorifexists").parquet(f"{out}/null_audit")
-    profiling.placeholder_counts(datasets, CENSUS_STRINGS, "?").write.mode("errorifexists").parquet(
-        f"{out}/placeholder_audit")
-    census_line_quarantine(spark, data_dir).write.mode("errorifexists").parquet(f"{out}/quarantined_lines")
+    write_tables({f"{out}/null_audit": profiling.profile_datasets(datasets),
+                  f"{out}/placeholder_audit": profiling.placeholder_counts(datasets, CENSUS_STRINGS, "?"),
+                  f"{out}/quarantined_lines": census_line_quarantine(spark, data_dir)})
 
 
 def income_logistic_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sparkclassify.operators import cleaning, metrics, models, profiling, sampling
 from sparkclassify.operators.features import assemble
 from sparkclassify.functions.vectors import vector_entries
-from sparkclassify.sources.scratch import fresh_folder, materialize, spread
+from sparkclassify.sources.scratch import fresh_folder, spread, write_tables
 from sparkclassify.sources.tables import (CHECKUP_FEATURES, CHECKUP_GAPPY, CHECKUP_KEY, CHECKUP_LABEL,
                                           read_table)
 
@@ -133,13 +133,12 @@ def heart_risk_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     out = output_dir or fresh_folder(spark, "heart_risk_job")
     raw = checkups(spark, data_dir)
-    audit = profiling.column_null_counts(raw, "heart_checkups")
-    audit.write.mode("errorifexists").parquet(f"{out}/null_audit")
+    write_tables({f"{out}/null_audit": profiling.column_null_counts(raw, "heart_checkups"),
+                  f"{out}/retention": profiling.complete_case_retention(raw),
+                  f"{out}/complete": spread(cleaning.drop_incomplete(raw))})
     audit = spark.read.parquet(f"{out}/null_audit")
-    profiling.complete_case_retention(raw).write.mode("errorifexists").parquet(f"{out}/retention")
     retention = spark.read.parquet(f"{out}/retention")
-
-    complete = materialize(spread(cleaning.drop_incomplete(raw)), f"{out}/complete")
+    complete = spark.read.parquet(f"{out}/complete")
     fit = fit_risk_model(complete)
     models.coefficient_ranking(spark, fit.model, CHECKUP_FEATURES) \
         .write.mode("errorifexists").parquet(f"{out}/coefficients")

@@ -53,3 +53,20 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def write_tables(tables: dict[str, DataFrame], max_parallel: int = 4) -> None:
+    """Write independent tables (path -> DataFrame) as Parquet, several jobs at a time.
+
+    Each write is its own Spark job; submitting them from a few threads lets the
+    scheduler overlap small jobs instead of running them one after another.
+    Existing paths are never overwritten.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(item):
+        path, df = item
+        df.write.mode("errorifexists").parquet(path)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(tables)))) as pool:
+        list(pool.map(write, tables.items()))
