@@ -12,6 +12,16 @@ from sparkclassify.functions.columns import any_missing, missing_names
 from sparkclassify.sources.scratch import materialize
 
 
+def select_columns(df: DataFrame, keep: Sequence[str] | None = None, exclude: Sequence[str] = ()) -> DataFrame:
+    """Named columns in the given order, or every column but the excluded ones, in table order."""
+    if keep is not None:
+        return df.select(*keep)
+    missing = [c for c in exclude if c not in df.columns]
+    if missing:
+        raise ValueError(f"cannot exclude unknown columns {missing}")
+    return df.select(*[c for c in df.columns if c not in set(exclude)])
+
+
 def lookup_by_key(df: DataFrame, key: str, value) -> DataFrame:
     """Rows whose ``key`` equals ``value`` exactly (no trimming or case folding)."""
     return df.where(F.col(key) == F.lit(value))

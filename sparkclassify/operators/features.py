@@ -85,9 +85,14 @@ class TabularEncoder:
             df = model.transform(df)
         return df
 
-    def label_indexer(self, output_col: str = "label") -> StringIndexerModel:
-        return StringIndexerModel.from_labels(self.label_classes, inputCol=self.label_col,
-                                              outputCol=output_col, handleInvalid="error")
+    def label_indexer(self, output_col: str = "label", keep_unseen_label: bool = False) -> StringIndexerModel:
+        """Label classes 0..k-1; an unseen value is an error, or class k with ``keep_unseen_label``.
+
+        Keeping unseen labels adds an empty extra class, which turns a two-class
+        problem into a three-class one for every model fitted on it.
+        """
+        return StringIndexerModel.from_labels(self.label_classes, inputCol=self.label_col, outputCol=output_col,
+                                              handleInvalid="keep" if keep_unseen_label else "error")
 
     def transform(self, df: DataFrame, with_label: bool = True, label_output: str = "label") -> DataFrame:
         indexed = self.index(df)

@@ -39,6 +39,10 @@ def read_multiline_csv(spark: SparkSession, path: str, schema: T.StructType | No
     field as NULL (the NULL marker is set to a control character no text holds,
     which keeps Spark from also reading '""' as NULL). With ``schema`` no
     inference pass is made.
+
+    Line breaks inside quoted values are kept byte for byte when records end in LF
+    (as Spark's CSV writer produces). For files whose records end in CR LF the
+    parser detects that separator and reads a quoted CR LF as LF.
     """
     reader = (spark.read.option("header", True).option("multiLine", True)
               .option("quote", '"').option("escape", '"').option("nullValue", UNQUOTED_EMPTY_MARKER)

@@ -188,3 +188,11 @@ def test_preview_orders_nulls_first(spark):
 def test_missing_column_raises(spark):
     with pytest.raises(AnalysisException):
         cleaning.lookup_by_key(spark.createDataFrame([Row(a=1)]), "b", 1).collect()
+
+
+def test_select_columns_keeps_order_or_drops(spark):
+    df = spark.createDataFrame([(1, 2, 3)], "a int, b int, label int")
+    assert cleaning.select_columns(df, exclude=["label"]).columns == ["a", "b"]
+    assert cleaning.select_columns(df, keep=["label", "a"]).columns == ["label", "a"]
+    with pytest.raises(ValueError):
+        cleaning.select_columns(df, exclude=["nope"])
