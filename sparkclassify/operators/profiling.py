@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkclassify.functions.columns import any_missing, is_missing, null_safe_double
@@ -115,35 +115,70 @@ def placeholder_counts(datasets: Mapping[str, DataFrame], cols: Sequence[str],
 QUARTILES = [0.25, 0.5, 0.75]
 
 
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float] = QUARTILES) -> DataFrame:
+    """(column_name, q0, q1, ...): linearly interpolated quantiles at position p * (count - 1).
+
+    NULL and NaN are skipped. Values are first counted per (column, value) with
+    map-side partial aggregation; a running count over each column's sorted
+    distinct values then locates the two values around every position. Each
+    column's distinct values are sorted in one task, which spills to disk as
+    needed, so memory is not bound to the number of rows or distinct values.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), null_safe_double(df, c).alias("v")) for c in cols])
+    counts = (df.select(F.explode(cells).alias("_c")).select("_c.*").where(F.col("v").isNotNull())
+                .groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("c")))
+    running = Window.partitionBy("column_name").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("column_name")
+    ranked = (counts.withColumn("upto", F.sum("c").over(running))
+                    .withColumn("n", F.sum("c").over(whole)))
+    aggs = []
+    for i, p in enumerate(probs):
+        pos = F.lit(p) * (F.col("n") - 1)
+        # The value at 0-based rank r is the smallest v whose running count exceeds r.
+        aggs += [F.min(F.when(F.col("upto") > F.floor(pos), F.col("v"))).alias(f"lo{i}"),
+                 F.min(F.when(F.col("upto") > F.ceil(pos), F.col("v"))).alias(f"hi{i}"),
+                 F.first(pos - F.floor(pos)).alias(f"frac{i}")]
+    wide = ranked.groupBy("column_name").agg(*aggs)
+    return wide.select("column_name", *[
+        (F.col(f"lo{i}") + F.col(f"frac{i}") * (F.col(f"hi{i}") - F.col(f"lo{i}"))).alias(f"q{i}")
+        for i in range(len(probs))])
+
+
 def describe_numeric(df: DataFrame, cols: Sequence[str], exact: bool = True,
                      accuracy: int = 10000) -> DataFrame:
     """(column_name, count, mean, stddev, min, q1, median, q3, max) per column.
 
     NULL and NaN are missing and skipped. ``stddev`` is the sample deviation.
     With ``exact`` the quartiles interpolate linearly between sorted values at
-    position p * (count - 1); otherwise ``percentile_approx`` returns values of
-    the column whose rank is within count / ``accuracy`` of the exact one, in
-    bounded memory for columns with very many distinct values.
+    position p * (count - 1) (``exact_quantiles``); otherwise ``percentile_approx``
+    returns values of the column whose rank is within count / ``accuracy`` of the
+    exact one, in one pass with bounded memory.
     """
     aggs = []
     for i, c in enumerate(cols):
         v = null_safe_double(df, c)
-        q = (F.percentile(v, F.array(*[F.lit(p) for p in QUARTILES])) if exact
-             else F.percentile_approx(v, QUARTILES, accuracy))
         aggs += [F.count(v).alias(f"c{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}"),
-                 F.min(v).alias(f"lo{i}"), q.alias(f"q{i}"), F.max(v).alias(f"hi{i}")]
+                 F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
+        if not exact:
+            aggs.append(F.percentile_approx(v, QUARTILES, accuracy).alias(f"q{i}"))
     wide = df.agg(*aggs)
-    return _rows_from_wide(wide, [{
+    stats = _rows_from_wide(wide, [{
         "column_name": F.lit(c),
         "count": F.col(f"c{i}"),
         "mean": F.col(f"m{i}"),
         "stddev": F.col(f"s{i}"),
         "min": F.col(f"lo{i}"),
-        "q1": F.col(f"q{i}")[0].cast("double"),
-        "median": F.col(f"q{i}")[1].cast("double"),
-        "q3": F.col(f"q{i}")[2].cast("double"),
+        "q1": F.col(f"q{i}")[0].cast("double") if not exact else F.lit(None).cast("double"),
+        "median": F.col(f"q{i}")[1].cast("double") if not exact else F.lit(None).cast("double"),
+        "q3": F.col(f"q{i}")[2].cast("double") if not exact else F.lit(None).cast("double"),
         "max": F.col(f"hi{i}"),
     } for i, c in enumerate(cols)])
+    if not exact:
+        return stats
+    quartiles = exact_quantiles(df, cols, QUARTILES)
+    return (stats.drop("q1", "median", "q3").join(quartiles, "column_name", "left")
+                 .select("column_name", "count", "mean", "stddev", "min", F.col("q0").alias("q1"),
+                         F.col("q1").alias("median"), F.col("q2").alias("q3"), "max"))
 
 
 def positive_rates(df: DataFrame, dataset: str, labels: Sequence[str],
