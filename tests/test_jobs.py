@@ -71,3 +71,19 @@ def test_scores_need_no_refit_for_repeats(spark, small_dir):
     assert scored.join(train_ids, "patient_id").count() == 0
     assert scored.where((F.col("probability") > 0.5) != (F.col("prediction") == 1.0)).count() == 0
     assert scored.where(F.abs(F.col("probability") - F.col("positive_probability")) > 1e-6).count() == 0
+
+
+def test_queue_auc_equals_pairwise_count(spark, small_dir):
+    """The distributed AUC equals a brute-force count over all (positive, negative) pairs."""
+    scores = comments.queue_scoring_job(spark, small_dir)
+    truth = comments.rated_labels(comments.queue_labels(spark, small_dir), comments.comment_queue(spark, small_dir))
+    got = {r["label"]: r["auc"] for r in comments.label_metrics(scores, truth).collect()}
+    joined = scores.join(truth, ["id", "label"]).select("label", "probability", "actual").collect()
+    for label in COMMENT_LABELS:
+        pos = [r["probability"] for r in joined if r["label"] == label and r["actual"] == 1]
+        neg = [r["probability"] for r in joined if r["label"] == label and r["actual"] == 0]
+        if not pos or not neg:
+            assert got[label] is None
+            continue
+        want = sum((a > b) + 0.5 * (a == b) for a in pos for b in neg) / (len(pos) * len(neg))
+        assert math.isclose(got[label], want, rel_tol=1e-12), label
