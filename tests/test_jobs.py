@@ -87,3 +87,61 @@ def test_queue_auc_equals_pairwise_count(spark, small_dir):
             continue
         want = sum((a > b) + 0.5 * (a == b) for a in pos for b in neg) / (len(pos) * len(neg))
         assert math.isclose(got[label], want, rel_tol=1e-12), label
+
+
+def test_random_split_query_bounds(spark, small_dir):
+    from sparkclassify.plans import census
+    counts = {r["fold"]: r["n_rows"] for r in census.random_split_unkeyed(spark, small_dir).collect()}
+    n = census.census_train(spark, small_dir).count()
+    assert set(counts) == {"train", "validation"} and sum(counts.values()) == n
+    assert abs(counts["validation"] - 0.2 * n) <= 4 * math.sqrt(0.16 * n) + 1
+
+
+def test_approx_quartiles_have_near_exact_ranks(spark, small_dir):
+    approx = {r["column_name"]: r for r in heart.describe_checkups_approx(spark, small_dir).collect()}
+    exact = {r["column_name"]: r for r in heart.describe_checkups(spark, small_dir).collect()}
+    raw = heart.checkups(spark, small_dir)
+    assert set(approx) == set(exact)
+    for name, row in approx.items():
+        assert row["count"] == exact[name]["count"]
+        for stat in ["mean", "stddev", "min", "max"]:
+            assert math.isclose(row[stat], exact[name][stat], rel_tol=1e-9), (name, stat)
+        values = sorted(v for (v,) in raw.select(F.col(name).cast("double")).collect()
+                        if v is not None and v == v)
+        n = len(values)
+        for p, q in [(0.25, row["q1"]), (0.5, row["median"]), (0.75, row["q3"])]:
+            assert q in values
+            ranks = [i + 1 for i, v in enumerate(values) if v == q]
+            assert min(abs(r - p * n) for r in ranks) <= 0.001 * n + 1, (name, p)
+
+
+def test_income_jobs_counts_and_quality(spark, small_dir):
+    from sparkclassify.plans import census
+    from sparkclassify.sources.csv import parse_record_lines, quarantine_lines
+    row = census.income_logistic_job(spark, small_dir).first()
+    raw = census.census_train(spark, small_dir)
+    assert row["n_train"] + row["n_skipped_train"] == raw.count()
+    assert row["n_test"] == census.prepare(parse_record_lines(census.census_lines(spark, small_dir))).count()
+    assert row["n_bad_test_lines"] == quarantine_lines(census.census_lines(spark, small_dir)) \
+        .where(F.col("reason") == "field_count").count()
+    test = census.encode_survey(spark, small_dir).test
+    majority = test.groupBy("label").count().agg(F.max("count")).first()[0] / test.count()
+    assert row["accuracy"] > majority
+    trees = {r["model"]: r for r in census.income_tree_comparison_job(spark, small_dir).collect()}
+    assert set(trees) == {"random_forest", "decision_tree"}
+    for r in trees.values():
+        assert r["n_test"] == row["n_test"] and r["accuracy"] >= majority
+        assert math.isclose(r["weighted_recall"], r["accuracy"])
+
+
+def test_standardized_ranking_uses_fit_row_deviation(spark, small_dir):
+    ranking = {r["feature"]: r for r in heart.standardized_coefficient_ranking(spark, small_dir).collect()}
+    coefs = {r["feature"]: r["coefficient"] for r in heart.logistic_checkups(spark, small_dir).collect()}
+    fit = heart.fit_risk_model(cleaning.drop_incomplete(heart.checkups(spark, small_dir)))
+    for name, r in ranking.items():
+        std = fit.train.agg(F.stddev_samp(F.col(name).cast("double"))).first()[0]
+        assert math.isclose(r["std"], std, rel_tol=1e-12)
+        assert math.isclose(r["coefficient"], coefs[name], rel_tol=1e-9)
+        assert math.isclose(r["importance"], abs(r["coefficient"]) * std, rel_tol=1e-12)
+    ordered = sorted(ranking.values(), key=lambda r: r["rank"])
+    assert all(a["importance"] >= b["importance"] for a, b in zip(ordered, ordered[1:]))
