@@ -168,3 +168,42 @@ def test_model_comparison_and_forest_importance(spark, small_dir):
     assert math.isclose(imp.agg(F.sum("importance")).first()[0], 1.0, rel_tol=1e-9)
     assert sorted(r["rank"] for r in imp.collect()) == list(range(1, names.count() + 1))
     assert imp.select("slot", "name", "source_column").exceptAll(names).count() == 0
+
+
+def test_depth_one_tree_matches_exhaustive_gini_search(spark, small_dir):
+    """The root split of a depth-1 tree is the best Gini split over every feature and threshold."""
+    import re
+    from sparkclassify.operators import models as model_ops
+    from sparkclassify.operators.features import assemble
+
+    feats = ["age", "education", "male", "prevalentHyp", "currentSmoker", "diabetes"]
+    complete = cleaning.drop_incomplete(heart.checkups(spark, small_dir))
+    # A balanced label derived from the rows: older patients plus a key-based offset.
+    data = complete.select(*[F.col(c).cast("double").alias(c) for c in feats],
+                           ((F.col("age") + F.col("patient_id") % 17) > 58).cast("double").alias("label"))
+    tree = model_ops.decision_tree(max_depth=1, max_bins=64).fit(assemble(data, feats))
+    found = re.search(r"If \(feature (\d+) <= ([-0-9.E]+)\)", tree.toDebugString)
+    assert found, tree.toDebugString
+    spark_feature, spark_threshold = int(found.group(1)), float(found.group(2))
+
+    rows = np.array(data.select(*feats, "label").collect(), dtype=float)
+    X, y = rows[:, :-1], rows[:, -1]
+
+    def gini(labels):
+        if len(labels) == 0:
+            return 0.0
+        p = labels.mean()
+        return 1 - p * p - (1 - p) * (1 - p)
+
+    best = (-1.0, None, None)
+    for j in range(X.shape[1]):
+        for t in np.unique(X[:, j])[:-1]:
+            left = X[:, j] <= t
+            gain = gini(y) - left.mean() * gini(y[left]) - (1 - left.mean()) * gini(y[~left])
+            if gain > best[0] + 1e-12:
+                best = (gain, j, t)
+    gain, j, t = best
+    left_spark = X[:, spark_feature] <= spark_threshold
+    spark_gain = gini(y) - left_spark.mean() * gini(y[left_spark]) - (1 - left_spark.mean()) * gini(y[~left_spark])
+    assert math.isclose(spark_gain, gain, rel_tol=1e-9)
+    assert spark_feature == j and np.array_equal(left_spark, X[:, j] <= t)
