@@ -95,9 +95,6 @@ def dedupe_copies(df: DataFrame, key: str, count_col: str = "n_copies") -> DataF
 
 HEX_ID_PATTERN = "^[0-9a-f]{16}$"
 
-# Quarantine reasons, in the order they are tested.
-REASONS = ["bad_id", "missing_label", "bad_label", "conflicting_id", "repeat", "valid"]
-
 
 @dataclass
 class Validation:

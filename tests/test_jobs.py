@@ -5,7 +5,7 @@ import math
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
-from sparkclassify.operators import cleaning, metrics
+from sparkclassify.operators import cleaning
 from sparkclassify.plans import comments, heart
 from sparkclassify.sources.scratch import fresh_folder
 from sparkclassify.sources.tables import COMMENT_LABELS

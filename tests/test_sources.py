@@ -1,9 +1,7 @@
 """CSV dialects and raw-line parsing on small files the tests write themselves."""
 
-import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from sparkclassify.sources import csv
 from sparkclassify.sources.tables import CENSUS_COLUMNS, CHECKUPS_SCHEMA
