@@ -9,12 +9,20 @@ Nothing is ever deleted or overwritten: each attempt writes a fresh folder.
 
 Writes cost O(batch). Upserted views ("one row per key") are computed when read,
 by reducing the committed rows per key with partial aggregation.
+
+``compact`` writes the reduced rows of every batch up to a given id as one
+snapshot and commits it; readers then start from the latest snapshot and add
+only the batches after it, so the folders a read lists stay bounded by the
+compaction interval instead of growing with the stream's age. Batch ids are
+deterministic under replay, so a snapshot and a replayed batch it covers hold
+the same rows.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,13 +31,17 @@ from pyspark.sql import types as T
 
 _COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
                                T.StructField("path", T.StringType()),
-                               T.StructField("committed_ms", T.LongType())])
+                               T.StructField("committed_ms", T.LongType()),
+                               T.StructField("kind", T.StringType())])
 
 
 class BatchLog:
-    def __init__(self, root: str, schema: T.StructType):
+    def __init__(self, root: str, schema: T.StructType,
+                 reduce: Callable[[DataFrame], DataFrame] | None = None):
+        """``reduce`` turns committed rows into their compacted form (default: unchanged)."""
         self.root = root.rstrip("/")
         self.schema = schema
+        self.reduce = reduce
 
     @property
     def commits_path(self) -> str:
@@ -42,19 +54,33 @@ class BatchLog:
             return None
 
     def committed_paths(self, spark: SparkSession, before: int | None = None) -> list[str]:
-        """Latest committed attempt of every batch (below ``before`` when given).
+        """Folders holding every committed row of batches below ``before`` (all when None).
 
-        One row per micro-batch reaches the driver: the log is bounded by the
-        number of batches, not by the data.
+        The latest snapshot covering those batches, then the latest attempt of each
+        later batch. One row per commit reaches the driver: the log is bounded by
+        the number of batches, not by the data.
         """
         commits = self._commits(spark)
         if commits is None:
             return []
         if before is not None:
             commits = commits.where(F.col("batch_id") < before)
-        latest = commits.groupBy("batch_id").agg(
-            F.max_by("path", F.struct("committed_ms", "path")).alias("path"))
-        return [r["path"] for r in latest.collect()]
+        rows = commits.collect()
+        snapshots = [r for r in rows if r["kind"] == "snapshot"]
+        covered = max((r["batch_id"] for r in snapshots), default=-1)
+        paths = []
+        if snapshots:
+            latest = max((r for r in snapshots if r["batch_id"] == covered),
+                         key=lambda r: (r["committed_ms"], r["path"]))
+            paths.append(latest["path"])
+        attempts: dict[int, tuple] = {}
+        for r in rows:
+            if r["kind"] == "batch" and r["batch_id"] > covered:
+                key = (r["committed_ms"], r["path"])
+                if r["batch_id"] not in attempts or key > attempts[r["batch_id"]]:
+                    attempts[r["batch_id"]] = key
+        paths += [attempts[b][1] for b in sorted(attempts)]
+        return paths
 
     def rows(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """All committed rows (of batches below ``before``)."""
@@ -63,11 +89,28 @@ class BatchLog:
             return spark.createDataFrame([], self.schema)
         return spark.read.schema(self.schema).parquet(*paths).select(*self.schema.fieldNames())
 
+    def _commit(self, spark: SparkSession, batch_id: int, path: str, kind: str) -> None:
+        commit = spark.createDataFrame([(int(batch_id), path, int(time.time() * 1000), kind)], _COMMIT_SCHEMA)
+        commit.coalesce(1).write.mode("append").parquet(self.commits_path)
+
     def write_batch(self, df: DataFrame, batch_id: int) -> str:
         """Write one attempt of ``batch_id`` to a fresh folder, then commit it."""
-        spark = df.sparkSession
         path = f"{self.root}/data/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
-        commit = spark.createDataFrame([(int(batch_id), path, int(time.time() * 1000))], _COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("append").parquet(self.commits_path)
+        self._commit(df.sparkSession, batch_id, path, "batch")
         return path
+
+    def compact(self, spark: SparkSession, upto: int) -> str:
+        """Write the (reduced) rows of batches up to ``upto`` as one snapshot and commit it."""
+        current = self.rows(spark, before=upto + 1)
+        if self.reduce is not None:
+            current = self.reduce(current)
+        path = f"{self.root}/snapshots/upto-{upto:012d}-{uuid.uuid4().hex[:8]}"
+        current.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
+        self._commit(spark, upto, path, "snapshot")
+        return path
+
+    def maybe_compact(self, spark: SparkSession, batch_id: int, every: int | None) -> None:
+        """Compact after every ``every``-th batch (never when ``every`` is None)."""
+        if every and (batch_id + 1) % every == 0:
+            self.compact(spark, batch_id)

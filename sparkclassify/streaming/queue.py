@@ -86,6 +86,39 @@ def _seen_ids(log: BatchLog, spark: SparkSession, batch_id: int, first_arrival:
     return prev.where(F.col("received_at") >= floor).select("id").distinct()
 
 
+def sum_volume_by_hour(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy("window_start")
+                .agg(F.sum("n_comments").alias("n_comments"), F.sum("n_deliveries").alias("n_deliveries"),
+                     F.sum("n_late").alias("n_late")))
+
+
+def sum_flags_by_hour(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy("window_start")
+                .agg(F.sum("n_comments").alias("n_comments"), F.sum("n_flagged").alias("n_flagged")))
+
+
+def latest_score_per_key(rows: DataFrame) -> DataFrame:
+    """One row per (id, label): the scores of the latest arrival."""
+    latest = F.max_by(F.struct("posted_at", "probability", "prediction"), "received_at")
+    return (rows.groupBy("id", "label")
+                .agg(latest.alias("s"), F.max("received_at").alias("received_at"))
+                .select("id", "label", "s.posted_at", "received_at", "s.probability", "s.prediction"))
+
+
+def merge_comment_rows(rows: DataFrame) -> DataFrame:
+    """One row per id: text and posting time of the latest delivery, first arrival, delivery count."""
+    latest = F.struct(F.col("last_received_at").alias("received_at"), "comment_text", "posted_at")
+    return (rows.groupBy("id")
+                .agg(F.max(latest).alias("r"),
+                     F.min("first_received_at").alias("first_received_at"),
+                     F.sum("n_deliveries").alias("n_deliveries"))
+                .select("id", "r.comment_text", "r.posted_at", "first_received_at",
+                        F.col("r.received_at").alias("last_received_at"), "n_deliveries"))
+
+
+# Batches between compactions of a stream table.
+COMPACT_EVERY = 25
+
 FIRST_SCHEMA = QUEUE_SCHEMA
 VOLUME_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
                               T.StructField("n_comments", T.LongType()),
@@ -96,10 +129,12 @@ VOLUME_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
 class FirstDeliveries:
     """Emit each comment once at its first delivery; count deliveries per posting hour."""
 
-    def __init__(self, out_root: str, window_seconds: int = REDELIVERY_WINDOW_SECONDS):
+    def __init__(self, out_root: str, window_seconds: int = REDELIVERY_WINDOW_SECONDS,
+                 compact_every: int | None = COMPACT_EVERY):
         self.window_seconds = window_seconds
+        self.compact_every = compact_every
         self.first = BatchLog(f"{out_root}/first_deliveries", FIRST_SCHEMA)
-        self.volume = BatchLog(f"{out_root}/hourly_volume", VOLUME_SCHEMA)
+        self.volume = BatchLog(f"{out_root}/hourly_volume", VOLUME_SCHEMA, sum_volume_by_hour)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -122,6 +157,8 @@ class FirstDeliveries:
             delta = (deliveries.join(comments, "window_start", "full")
                      .fillna(0, ["n_comments", "n_deliveries", "n_late"]))
             self.volume.write_batch(delta, batch_id)
+            self.first.maybe_compact(spark, batch_id, self.compact_every)
+            self.volume.maybe_compact(spark, batch_id, self.compact_every)
         finally:
             batch.unpersist()
 
@@ -131,9 +168,7 @@ class FirstDeliveries:
 
     def hourly_volume(self, spark: SparkSession) -> DataFrame:
         """(window_start, n_comments, n_deliveries, n_late) per posting hour."""
-        return (self.volume.rows(spark).groupBy("window_start")
-                .agg(F.sum("n_comments").alias("n_comments"), F.sum("n_deliveries").alias("n_deliveries"),
-                     F.sum("n_late").alias("n_late")))
+        return sum_volume_by_hour(self.volume.rows(spark))
 
 
 SCORE_SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructField("label", T.StringType()),
@@ -154,12 +189,13 @@ class StreamScoring:
     """
 
     def __init__(self, models, out_root: str, flag_label: str = "toxic",
-                 window_seconds: int = REDELIVERY_WINDOW_SECONDS):
+                 window_seconds: int = REDELIVERY_WINDOW_SECONDS, compact_every: int | None = COMPACT_EVERY):
         self.models = models
         self.window_seconds = window_seconds
+        self.compact_every = compact_every
         self.flag_label = flag_label
-        self.scores = BatchLog(f"{out_root}/scores", SCORE_SCHEMA)
-        self.flags = BatchLog(f"{out_root}/hourly_flags", FLAG_SCHEMA)
+        self.scores = BatchLog(f"{out_root}/scores", SCORE_SCHEMA, latest_score_per_key)
+        self.flags = BatchLog(f"{out_root}/hourly_flags", FLAG_SCHEMA, sum_flags_by_hour)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -180,20 +216,18 @@ class StreamScoring:
                      .agg(F.count(F.lit(1)).alias("n_comments"),
                           F.count_if(F.col("prediction") == 1.0).alias("n_flagged")))
             self.flags.write_batch(delta, batch_id)
+            self.scores.maybe_compact(spark, batch_id, self.compact_every)
+            self.flags.maybe_compact(spark, batch_id, self.compact_every)
         finally:
             batch.unpersist()
 
     def current_scores(self, spark: SparkSession) -> DataFrame:
         """One row per (id, label) with the latest arrival time."""
-        latest = F.max_by(F.struct("posted_at", "probability", "prediction"), "received_at")
-        return (self.scores.rows(spark).groupBy("id", "label")
-                .agg(latest.alias("s"), F.max("received_at").alias("received_at"))
-                .select("id", "label", "s.posted_at", "received_at", "s.probability", "s.prediction"))
+        return latest_score_per_key(self.scores.rows(spark))
 
     def hourly_flags(self, spark: SparkSession) -> DataFrame:
         """(window_start, n_comments, n_flagged, flagged_share) per posting hour."""
-        return (self.flags.rows(spark).groupBy("window_start")
-                .agg(F.sum("n_comments").alias("n_comments"), F.sum("n_flagged").alias("n_flagged"))
+        return (sum_flags_by_hour(self.flags.rows(spark))
                 .withColumn("flagged_share", F.col("n_flagged") / F.col("n_comments")))
 
 
@@ -213,8 +247,9 @@ class LatestComments:
     on batch boundaries or order.
     """
 
-    def __init__(self, out_root: str):
-        self.log = BatchLog(f"{out_root}/latest_comments", LATEST_SCHEMA)
+    def __init__(self, out_root: str, compact_every: int | None = COMPACT_EVERY):
+        self.compact_every = compact_every
+        self.log = BatchLog(f"{out_root}/latest_comments", LATEST_SCHEMA, merge_comment_rows)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         per_id = (batch.groupBy("id")
@@ -224,13 +259,8 @@ class LatestComments:
                   .select("id", "r.comment_text", "r.posted_at", "first_received_at",
                           F.col("r.received_at").alias("last_received_at"), "n_deliveries"))
         self.log.write_batch(per_id, batch_id)
+        self.log.maybe_compact(batch.sparkSession, batch_id, self.compact_every)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """One row per id; text and posting time come from its latest delivery."""
-        latest = F.struct(F.col("last_received_at").alias("received_at"), "comment_text", "posted_at")
-        return (self.log.rows(spark).groupBy("id")
-                .agg(F.max(latest).alias("r"),
-                     F.min("first_received_at").alias("first_received_at"),
-                     F.sum("n_deliveries").alias("n_deliveries"))
-                .select("id", "r.comment_text", "r.posted_at", "first_received_at",
-                        F.col("r.received_at").alias("last_received_at"), "n_deliveries"))
+        return merge_comment_rows(self.log.rows(spark))
