@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sparkclassify.functions import text
 from sparkclassify.functions.vectors import positive_probability, vector_entries
 from sparkclassify.operators import cleaning, metrics, models, profiling, sampling
-from sparkclassify.sources.scratch import fresh_folder, materialize
+from sparkclassify.sources.scratch import fresh_folder, materialize, write_tables
 from sparkclassify.sources.tables import CHILD_LABELS, COMMENT_LABELS, PARENT_LABEL, read_table
 
 TEXT_REG = 1.0
@@ -152,12 +152,17 @@ class TextModels:
 
     def score(self, df: DataFrame, keep=("id",), actual: bool = False,
               text_col: str = "comment_text") -> DataFrame:
-        """One row per input row and label: keep..., label, [actual], probability, prediction.
+        """One row per input row and label: keep..., label, [actual], probability, prediction."""
+        return self.score_vectors(self.features(df, text_col), keep, actual)
 
-        The features are computed once; each label's model adds its own columns to
-        the same rows, then the six results are stacked.
-        """
-        out = self.features(df, text_col)
+    def score_term_counts(self, tf_df: DataFrame, keep=("id",), actual: bool = False) -> DataFrame:
+        """As ``score``, for rows that already carry their term counts (``tf``)."""
+        return self.score_vectors(self.idf.transform(tf_df), keep, actual)
+
+    def score_vectors(self, featured: DataFrame, keep=("id",), actual: bool = False) -> DataFrame:
+        """Score rows carrying ``tfidf``: each label's model adds its columns to the same rows,
+        then the six results are stacked."""
+        out = featured
         for label, model in self.models.items():
             m = model.copy()
             m.setProbabilityCol(f"{label}__p").setRawPredictionCol(f"{label}__raw").setPredictionCol(f"{label}__y")
@@ -232,8 +237,9 @@ def comment_toxicity_job(spark: SparkSession, data_dir: str, output_dir: str | N
     label_hierarchy_violations(spark, data_dir).write.mode("errorifexists").parquet(f"{out}/hierarchy_violations")
     valid = materialize(v.valid, f"{out}/valid")
     tm = fit_text_models(valid, work_dir=f"{out}/work")
-    text.idf_table(spark.read.parquet(f"{out}/work/tf")).write.mode("errorifexists").parquet(f"{out}/idf_weights")
-    tm.score(valid, actual=True).write.mode("errorifexists").parquet(f"{out}/scores")
+    term_counts = spark.read.parquet(f"{out}/work/tf")
+    write_tables({f"{out}/idf_weights": text.idf_table(term_counts),
+                  f"{out}/scores": tm.score_term_counts(term_counts, actual=True)})
     return spark.read.parquet(f"{out}/scores")
 
 
