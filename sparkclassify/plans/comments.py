@@ -145,7 +145,6 @@ class TextModels:
     idf: IDFModel
     models: dict[str, LogisticRegressionModel]
     n_buckets: int
-    n_docs: int
 
     def features(self, df: DataFrame, text_col: str = "comment_text") -> DataFrame:
         return self.idf.transform(featurize(df, self.n_buckets, text_col))
@@ -190,7 +189,6 @@ def fit_text_models(valid: DataFrame, labels=COMMENT_LABELS, n_cap: int | None =
     work = work_dir or fresh_folder(spark, "text_models")
     tf = materialize(featurize(valid, n_buckets).select("id", *labels, "tf"), f"{work}/tf")
     idf = text.fit_idf(tf)
-    n_docs = tf.count()
     capped = sampling.cap_rows(tf.select("id"), "id", n_cap, seed).select("id")
     fit_rows = idf.transform(tf.join(capped, "id")).select(
         "id", "tfidf", *[F.col(c).cast("double").alias(f"{c}__y") for c in labels])
@@ -202,7 +200,7 @@ def fit_text_models(valid: DataFrame, labels=COMMENT_LABELS, n_cap: int | None =
 
     with ThreadPoolExecutor(max_workers=min(6, len(labels))) as pool:
         fitted = dict(pool.map(fit_one, labels))
-    return TextModels(idf, {l: fitted[l] for l in labels}, n_buckets, n_docs)
+    return TextModels(idf, {l: fitted[l] for l in labels}, n_buckets)
 
 
 def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
