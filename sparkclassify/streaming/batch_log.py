@@ -1,10 +1,11 @@
 """Exactly-once tables fed by ``foreachBatch``.
 
 A ``BatchLog`` is a folder of Parquet data, one sub-folder per micro-batch
-attempt, plus a commit log (``_commits``) of (batch_id, path) rows appended after
-the attempt's data is fully written. Readers only see committed attempts and,
-for a batch written more than once (a replay after a restart), only its latest
-attempt, so a replayed batch replaces its own rows instead of adding to them.
+attempt, plus a commit log (``_commits``, filed by epochs of batch ids) of
+(batch_id, path) rows appended after the attempt's data is fully written.
+Readers only see committed attempts and, for a batch written more than once (a
+replay after a restart), only its latest attempt, so a replayed batch replaces
+its own rows instead of adding to them.
 Nothing is ever deleted or overwritten: each attempt writes a fresh folder.
 
 Writes cost O(batch). Upserted views ("one row per key") are computed when read,
@@ -26,7 +27,6 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
@@ -37,45 +37,61 @@ _COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
 
 class BatchLog:
     def __init__(self, root: str, schema: T.StructType,
-                 reduce: Callable[[DataFrame], DataFrame] | None = None):
-        """``reduce`` turns committed rows into their compacted form (default: unchanged)."""
+                 reduce: Callable[[DataFrame], DataFrame] | None = None, epoch_size: int = 100):
+        """``reduce`` turns committed rows into their compacted form (default: unchanged).
+
+        Batch commits are filed by epoch (``epoch_size`` consecutive batch ids) and
+        snapshot commits in a log of their own, so a read lists only the snapshot
+        log and the epochs after the latest snapshot.
+        """
         self.root = root.rstrip("/")
         self.schema = schema
         self.reduce = reduce
+        self.epoch_size = epoch_size
 
     @property
     def commits_path(self) -> str:
         return f"{self.root}/_commits"
 
-    def _commits(self, spark: SparkSession) -> DataFrame | None:
+    @property
+    def snapshots_path(self) -> str:
+        return f"{self.root}/_snapshots"
+
+    def _epoch_path(self, batch_id: int) -> str:
+        return f"{self.commits_path}/epoch-{batch_id // self.epoch_size:08d}"
+
+    def _read_commits(self, spark: SparkSession, path: str) -> list:
         try:
-            return spark.read.schema(_COMMIT_SCHEMA).parquet(self.commits_path)
+            return spark.read.schema(_COMMIT_SCHEMA).parquet(path).collect()
         except AnalysisException:
-            return None
+            return []
 
     def committed_paths(self, spark: SparkSession, before: int | None = None) -> list[str]:
         """Folders holding every committed row of batches below ``before`` (all when None).
 
         The latest snapshot covering those batches, then the latest attempt of each
-        later batch. One row per commit reaches the driver: the log is bounded by
-        the number of batches, not by the data.
+        later batch. Only commit rows reach the driver, and only those of the
+        snapshot log and of the epochs after the latest snapshot.
         """
-        commits = self._commits(spark)
-        if commits is None:
-            return []
-        if before is not None:
-            commits = commits.where(F.col("batch_id") < before)
-        rows = commits.collect()
-        snapshots = [r for r in rows if r["kind"] == "snapshot"]
+        snapshots = [r for r in self._read_commits(spark, self.snapshots_path)
+                     if before is None or r["batch_id"] < before]
         covered = max((r["batch_id"] for r in snapshots), default=-1)
         paths = []
         if snapshots:
             latest = max((r for r in snapshots if r["batch_id"] == covered),
                          key=lambda r: (r["committed_ms"], r["path"]))
             paths.append(latest["path"])
+        first_epoch = (covered + 1) // self.epoch_size
+        if before is None:
+            pattern = f"{self.commits_path}/epoch-*"
+        else:
+            if before <= covered + 1:
+                return paths
+            epochs = range(first_epoch, (before - 1) // self.epoch_size + 1)
+            pattern = f"{self.commits_path}/epoch-{{{','.join(f'{e:08d}' for e in epochs)}}}"
         attempts: dict[int, tuple] = {}
-        for r in rows:
-            if r["kind"] == "batch" and r["batch_id"] > covered:
+        for r in self._read_commits(spark, pattern):
+            if covered < r["batch_id"] and (before is None or r["batch_id"] < before):
                 key = (r["committed_ms"], r["path"])
                 if r["batch_id"] not in attempts or key > attempts[r["batch_id"]]:
                     attempts[r["batch_id"]] = key
@@ -91,7 +107,8 @@ class BatchLog:
 
     def _commit(self, spark: SparkSession, batch_id: int, path: str, kind: str) -> None:
         commit = spark.createDataFrame([(int(batch_id), path, int(time.time() * 1000), kind)], _COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("append").parquet(self.commits_path)
+        target = self.snapshots_path if kind == "snapshot" else self._epoch_path(batch_id)
+        commit.coalesce(1).write.mode("append").parquet(target)
 
     def write_batch(self, df: DataFrame, batch_id: int) -> str:
         """Write one attempt of ``batch_id`` to a fresh folder, then commit it."""

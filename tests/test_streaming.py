@@ -78,3 +78,29 @@ def test_stream_over_a_folder_resumes_from_its_checkpoint(spark):
     run_stream(read_queue_stream(spark, src), LatestComments(out), f"{out}/_checkpoint")
     got = {r["id"]: r["n_deliveries"] for r in LatestComments(out).current(spark).collect()}
     assert got == {"a": 3, "b": 1, "c": 2, "d": 1, "e": 1, "f": 1}
+
+
+def test_batch_log_reads_across_epochs_and_snapshots(spark):
+    from pyspark.sql import types as T
+    from sparkclassify.streaming.batch_log import BatchLog
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+
+    def summed(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    log = BatchLog(fresh_folder(spark, "epochs"), schema, summed, epoch_size=2)
+    for b in range(7):
+        log.write_batch(spark.createDataFrame([("x", b), ("y", 1)], schema), b)
+        log.maybe_compact(spark, b, 3)
+    log.write_batch(spark.createDataFrame([("x", 4), ("y", 1)], schema), 4)  # replay, same rows
+
+    def totals(before=None):
+        return {r["k"]: r["n"] for r in summed(log.rows(spark, before)).collect()}
+
+    assert totals() == {"x": sum(range(7)), "y": 7}
+    assert totals(before=5) == {"x": sum(range(5)), "y": 5}
+    assert totals(before=6) == {"x": sum(range(6)), "y": 6}
+    assert totals(before=0) == {}
+    paths = log.committed_paths(spark)
+    assert "/snapshots/upto-000000000005-" in paths[0] and len(paths) == 2
