@@ -62,10 +62,18 @@ def clean_income_label(spark: SparkSession, data_dir: str) -> DataFrame:
                 .groupBy("dataset", "income").agg(F.count(F.lit(1)).alias("n_rows")))
 
 
-def random_split_unkeyed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(fold, n_rows) of a seeded 80/20 train/validation split of rows with no key."""
+def random_split_unkeyed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """(fold, n_rows) of a seeded 80/20 train/validation split of rows with no key.
+
+    The rows are written once with their fold, partitioned by it, so each fold is
+    its own table (``<output_dir>/folds/fold=train`` and ``fold=validation``) and
+    no later reader can draw a different split.
+    """
+    out = output_dir or fresh_folder(spark, "census_random_split")
     labeled, _ = sampling.random_split(census_train(spark, data_dir), (0.8, 0.2), ("train", "validation"), SEED)
-    return labeled.groupBy("fold").agg(F.count(F.lit(1)).alias("n_rows"))
+    labeled.write.mode("errorifexists").partitionBy("fold").parquet(f"{out}/folds")
+    return (spark.read.parquet(f"{out}/folds").groupBy("fold")
+                 .agg(F.count(F.lit(1)).alias("n_rows")))
 
 
 def placeholder_counts(spark: SparkSession, data_dir: str) -> DataFrame:
