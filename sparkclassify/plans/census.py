@@ -36,11 +36,23 @@ def census_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "census_test_lines")
 
 
-def read_census_test_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(line_no, 15 named fields) for every well-formed record line of the holdout."""
+def census_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(line_no, 15 named fields) for every well-formed record line of the holdout (lazy)."""
     return parse_record_lines(census_lines(spark, data_dir))
 
 
+def read_census_test_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Parse the holdout: parsed records and quarantined malformed lines written as tables.
+
+    Returns the parsed records read back from ``<output_dir>/records``; the rejected
+    lines and their reasons are in ``<output_dir>/quarantined_lines``.
+    """
+    out = output_dir or fresh_folder(spark, "census_test_lines")
+    lines = census_lines(spark, data_dir)
+    write_tables({f"{out}/records": parse_record_lines(lines), f"{out}/quarantined_lines": quarantine_lines(lines)})
+    return spark.read.parquet(f"{out}/records")
+
+
 def census_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """(line_no, line, n_fields, reason) for malformed holdout record lines."""
     return quarantine_lines(census_lines(spark, data_dir))
@@ -56,7 +68,7 @@ def prepare(df: DataFrame) -> DataFrame:
 def clean_income_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """(dataset, income, n_rows) per cleaned label value, NULL a value of its own."""
     train = census_train(spark, data_dir).select(F.lit("train").alias("dataset"), CENSUS_LABEL)
-    test = read_census_test_lines(spark, data_dir).select(F.lit("test").alias("dataset"), CENSUS_LABEL)
+    test = census_test(spark, data_dir).select(F.lit("test").alias("dataset"), CENSUS_LABEL)
     both = train.unionByName(test)
     return (both.select("dataset", cleaning.clean_label_text(F.col(CENSUS_LABEL)).alias("income"))
                 .groupBy("dataset", "income").agg(F.count(F.lit(1)).alias("n_rows")))
@@ -78,13 +90,13 @@ def random_split_unkeyed(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def placeholder_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.placeholder_counts(
-        {"train": census_train(spark, data_dir), "test": read_census_test_lines(spark, data_dir)},
+        {"train": census_train(spark, data_dir), "test": census_test(spark, data_dir)},
         CENSUS_STRINGS, "?")
 
 
 def unseen_test_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     train = cleaning.trim_strings(census_train(spark, data_dir), CENSUS_STRINGS)
-    return profiling.unseen_categories(train, read_census_test_lines(spark, data_dir), CENSUS_CATEGORICAL)
+    return profiling.unseen_categories(train, census_test(spark, data_dir), CENSUS_CATEGORICAL)
 
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,7 +219,7 @@ def random_forest_income(spark: SparkSession, data_dir: str) -> DataFrame:
 def _audit(spark: SparkSession, p: Prepared, out: str, data_dir: str) -> None:
     """NULL and '?' audit of both files, and the quarantined holdout lines."""
     datasets = {"census_train": census_train(spark, data_dir),
-                "census_test": read_census_test_lines(spark, data_dir).drop("line_no")}
+                "census_test": census_test(spark, data_dir).drop("line_no")}
     write_tables({f"{out}/null_audit": profiling.profile_datasets(datasets),
                   f"{out}/placeholder_audit": profiling.placeholder_counts(datasets, CENSUS_STRINGS, "?"),
                   f"{out}/quarantined_lines": census_line_quarantine(spark, data_dir)})

@@ -60,9 +60,16 @@ def validation(spark: SparkSession, data_dir: str) -> cleaning.Validation:
     return cleaning.validate_labeled_rows(talk_comments(spark, data_dir), "id", COMMENT_LABELS)
 
 
-def validate_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(reason, n_rows, n_ids) for every quarantine reason that occurs, and 'valid'."""
-    return validation(spark, data_dir).summary
+def validate_comments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """(reason, n_rows, n_ids) for every quarantine reason that occurs, and 'valid'.
+
+    The quarantined rows, with their reason and the number of input rows each
+    stands for, and the valid rows are written under ``output_dir``.
+    """
+    out = output_dir or fresh_folder(spark, "validate_comments")
+    v = validation(spark, data_dir)
+    write_tables({f"{out}/quarantine": v.quarantine, f"{out}/valid": v.valid})
+    return v.summary
 
 
 def valid_comments(spark: SparkSession, data_dir: str) -> DataFrame:
