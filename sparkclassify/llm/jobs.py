@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkclassify.llm import (byte_bpe, decontaminate, exact_dedup, language, licenses, piece_counts, quality,
+from sparkclassify.llm import (byte_bpe, decontaminate, exact_dedup, language, licenses, piece_counts, quality, repeats,
                                simhash, toxicity)
 from sparkclassify.llm.words import held_out
 from sparkclassify.sources.tables import read_table
@@ -100,3 +100,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"), "contaminated")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document that belong to a 400-byte passage found elsewhere too, and
+    the digest of what is left without them."""
+    cut = repeats.remove_repeats(read_table(spark, data_dir, "documents"), least=400)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
