@@ -31,16 +31,16 @@ from sparkclassify.llm.words import word_list
 
 BUCKETS = 1 << 18
 CACHED_WORDS = 1 << 18
-STEM_BYTES = 5
+STEM_BYTES = (5, 7, 9)
 
 
 class _WordBuckets(dict):
-    """Buckets of a word and of its beginning, which inflected forms share; kept up to a bound."""
+    """Buckets of a word and of its beginnings, which inflected forms share; kept up to a bound."""
 
     def __missing__(self, word: bytes) -> tuple[int, ...]:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        forms = (word, b"^" + word[:STEM_BYTES]) if len(word) > STEM_BYTES else (word,)
+        forms = [word, *(b"^" + word[:n] for n in STEM_BYTES if len(word) > n)]
         value = self[word] = tuple(zlib.crc32(form) & (BUCKETS - 1) for form in forms)
         return value
 
@@ -82,14 +82,14 @@ class ToxicityModel:
 
 
 def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
-        steps: int = 200, rate: float = 0.5, sparsity: float = 2e-3,
+        steps: int = 200, rate: float = 0.5, sparsity: float = 0.04,
         min_documents: int = 4) -> ToxicityModel:
     """Minimise the non-negative risk twice by adaptive gradient steps: once with soft
     thresholding to find the telling words, then without it on those words alone.
 
     ``toxic`` and ``unlabelled`` hold the distinct word buckets per document. Buckets
     seen in fewer than ``min_documents`` toxic documents keep weight zero, and the
-    threshold ``sparsity`` drops words that carry little, so that long clean texts do
+    threshold ``sparsity``, divided by the root of their number, drops words that carry little, so that long clean texts do
     not add up to a toxic score. Without toxic examples every score is near zero.
     """
     weights = np.zeros(BUCKETS, dtype=np.float32)
@@ -119,6 +119,7 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
         return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
     positive, other = matrix(toxic), matrix(unlabelled or [np.zeros(0, np.int64)])
+
     def minimise(allowed, penalty):
         """Weights of the allowed slots; the last slot is the bias, which has no penalty."""
         w, mean, square = np.zeros((3, len(kept) + 1))
@@ -135,7 +136,7 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
             w[:-1] = np.sign(w[:-1]) * np.maximum(np.abs(w[:-1]) - pace[:-1] * penalty, 0)
         return w
 
-    telling = minimise(np.full(len(kept) + 1, True), sparsity) != 0
+    telling = minimise(np.full(len(kept) + 1, True), sparsity / len(toxic) ** 0.5) != 0
     telling[-1] = True
     w = minimise(telling, 0.0)
     weights[kept], bias = w[:-1], float(w[-1])
