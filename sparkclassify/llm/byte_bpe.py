@@ -17,6 +17,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark.sql import Column, SparkSession
@@ -123,6 +124,6 @@ def decode_ids(spark: SparkSession, ids: Column, ranks: bytes) -> Column:
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = _codec(shared.value)
         for lists in batches:
-            yield lists.map(lambda i: codec.decode(i.tolist()) if i is not None else b"")
+            yield lists.map(lambda i: codec.decode(np.asarray(i).tolist()) if i is not None else b"")
 
     return decode(ids)
