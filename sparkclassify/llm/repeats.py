@@ -28,7 +28,6 @@ from sparkclassify.sources.scratch import materialize
 BLOCK_BYTES = 1 << 18
 STRETCH_STARTS = 1024
 SHARD_BYTES = 2 << 20
-BROADCAST_ROWS = 200_000
 BOUNDARY = 0xFF  # never part of UTF-8 text
 _BYTE_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -195,10 +194,8 @@ def _settle(documents: DataFrame, unclear: DataFrame, least: int) -> DataFrame:
         unclear.groupBy("key", "content").agg(F.count("*").alias("copies"),
                                               F.min(F.struct("doc_id", "start", "n_starts")).alias("at"))
         .select("key", "content", "copies", "at.*"), label="stretch-samples")
-    size = samples.agg(F.count("*").alias("n"), F.sum(F.col("n_starts") + least - 1).alias("bytes")).first()
+    total = samples.agg(F.sum(F.col("n_starts") + least - 1).alias("bytes")).first()["bytes"] or 0
     wanted = samples.groupBy("doc_id").agg(F.collect_list(F.struct("key", "content", "copies", "start", "n_starts")).alias("wanted"))
-    if size["n"] <= BROADCAST_ROWS:  # at most some 10 MB; beyond that both sides are shuffled
-        wanted = F.broadcast(wanted)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -210,7 +207,7 @@ def _settle(documents: DataFrame, unclear: DataFrame, least: int) -> DataFrame:
                     [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
                     ["key", "content", "copies", "bytes"])
 
-    n_shards = 1 + (size["bytes"] or 0) // SHARD_BYTES
+    n_shards = 1 + total // SHARD_BYTES
     pieces = (documents.join(wanted, "doc_id").select("text", "wanted")
               .mapInArrow(cut, "key long, content long, copies long, bytes binary")
               .withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(n_shards))))
