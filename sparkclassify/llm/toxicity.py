@@ -143,7 +143,7 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     return ToxicityModel(weights, bias)
 
 
-def learn(documents: DataFrame, labels: DataFrame, sample: int = 6000, id_col: str = "doc_id",
+def learn(documents: DataFrame, labels: DataFrame, sample: int = 3000, id_col: str = "doc_id",
           text_col: str = "text", label_col: str = "toxic", prior: float | None = None) -> ToxicityModel:
     """Fit the model on at most ``sample`` toxic and ``2 * sample`` unlabelled documents.
 
@@ -165,6 +165,6 @@ def learn(documents: DataFrame, labels: DataFrame, sample: int = 6000, id_col: s
     rows = (documents.select(id_col, F.col(text_col).alias("text")).join(chosen, id_col)
             .select("is_toxic", word_buckets("text").alias("buckets")).toArrow())
     is_toxic = rows["is_toxic"].to_numpy()
-    buckets = [np.asarray(b, dtype=np.int64) for b in rows["buckets"].to_numpy()]
+    buckets = [np.asarray(b) for b in rows["buckets"].to_numpy()]
     return fit([b for b, t in zip(buckets, is_toxic) if t],
                [b for b, t in zip(buckets, is_toxic) if not t], prior)
