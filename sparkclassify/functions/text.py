@@ -23,16 +23,16 @@ from sparkclassify.functions.vectors import vector_entries
 N_BUCKETS = 1 << 18
 
 # The six single whitespace characters that end a token: space, tab, LF, VT, FF, CR.
-SEPARATOR_CLASS = "[ \\t\\n\\x0B\\f\\r]"
+SEPARATORS = " \t\n\x0b\f\r"
 
 
 def tokens(text: Column) -> Column:
     """Lowercase tokens of ``text`` split at single whitespace characters."""
     lowered = F.lower(F.coalesce(text, F.lit("")))
-    stripped = F.regexp_replace(lowered, SEPARATOR_CLASS + "+$", "")
+    stripped = F.rtrim(lowered, F.lit(SEPARATORS))
     return (F.when(lowered == "", F.array(F.lit("")))
              .when(stripped == "", F.array().cast("array<string>"))
-             .otherwise(F.split(stripped, SEPARATOR_CLASS, -1)))
+             .otherwise(F.split(stripped, f"[{SEPARATORS}]", -1)))
 
 
 def add_tokens(df: DataFrame, text_col: str = "comment_text", out_col: str = "tokens") -> DataFrame:

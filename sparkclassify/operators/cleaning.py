@@ -93,7 +93,7 @@ def dedupe_copies(df: DataFrame, key: str, count_col: str = "n_copies") -> DataF
 # Validation of labeled comments
 # ---------------------------------------------------------------------------
 
-HEX_ID_PATTERN = "^[0-9a-f]{16}$"
+HEX_ID_PATTERN = r"^[0-9a-f]{16}\z"
 
 
 @dataclass

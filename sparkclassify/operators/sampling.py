@@ -34,12 +34,12 @@ def cap_rows(df: DataFrame, key: str, n: int | None = 5000, seed: int = DEFAULT_
     """At most n rows chosen by the smallest md5('<seed>:<key>'), then the key.
 
     The choice depends only on the keys, never on file order or partitioning.
-    ``n=None`` keeps every row. The capped rows are spread back over the
+    ``n=None`` returns all rows as they are, unranked. The capped rows are spread back over the
     default parallelism so a later fit does not run in one task.
     """
     h = seeded_md5(F.col(key), seed)
     if n is None:
-        return df.withColumn(rank_col, F.row_number().over(Window.orderBy(h, F.col(key))).cast("int"))
+        return df
     order = [h, F.col(key)]
     capped = top_n_ranked(df, order, n, rank_col)
     return capped.repartition(df.sparkSession.sparkContext.defaultParallelism)

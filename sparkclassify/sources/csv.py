@@ -66,9 +66,13 @@ def read_null_token_csv(spark: SparkSession, path: str, null_token: str = "NA",
 
 def read_headerless_csv(spark: SparkSession, path: str, names: Sequence[str] = CENSUS_COLUMNS,
                         int_columns: Sequence[str] = CENSUS_NUMERIC, trim: bool = True,
-                        comment: str | None = None) -> DataFrame:
+                        comment: str | None = None, schema: T.StructType | None = None) -> DataFrame:
     """Headerless CSV named by position; fields trimmed; ``int_columns`` cast to int.
 
+    ``schema`` gives names and types instead of ``names`` and ``int_columns``, so that
+    fractional and long numbers arrive as numbers. A record with more or fewer fields
+    than names is an error, whichever columns are read.
+
     Every field is read as a string first, so padded numbers (' 39') never turn a
     column into double, and the name list is checked against the field count.
     ``comment`` skips lines starting with that character. ``trim=False`` keeps
@@ -78,13 +82,16 @@ def read_headerless_csv(spark: SparkSession, path: str, names: Sequence[str] = C
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if comment:
         reader = reader.option("comment", comment)
-    raw = rename_columns(reader.csv(path), names)
-    ints = set(int_columns)
+    types = ({f.name: f.dataType for f in schema.fields} if schema is not None
+             else {n: T.IntegerType() if n in set(int_columns) else T.StringType() for n in names})
+    names = list(types)
+    strings = rename_columns(reader.csv(path), names).schema
+    raw = reader.option("mode", "FAILFAST").option("columnPruning", False).schema(strings).csv(path)
     cols = []
     for n in names:
         c = F.trim(F.col(n)) if trim else F.col(n)
         c = F.when(c == "", F.lit(None)).otherwise(c)
-        cols.append((c.cast("int") if n in ints else c).alias(n))
+        cols.append(c.cast(types[n]).alias(n))
     return raw.select(*cols)
 
 
@@ -102,7 +109,7 @@ def _line_fields(lines: DataFrame, line_col: str) -> DataFrame:
     later filters on the fields cannot be pushed below it and re-split the line
     once per field they test: every line is split exactly once.
     """
-    text = F.regexp_replace(F.col(line_col), "\r$", "")
+    text = F.regexp_replace(F.col(line_col), r"\r\z", "")
     once = F.inline(F.array(F.struct(text.alias("_text"), F.split(text, ",", -1).alias("_fields"))))
     df = lines.select("*", once)
     kind = (F.when(F.col("_text").startswith("|"), F.lit("comment"))

@@ -18,15 +18,14 @@ from pyspark.sql import functions as F
 
 
 def _normalize(path: str) -> str:
-    """Comparable form of a path: local paths absolute, 'file:' prefixes dropped."""
-    if path.startswith("file://"):
-        path = path[len("file://"):]
-    elif path.startswith("file:"):
-        path = path[len("file:"):]
-    scheme, sep, rest = path.partition("://")
-    if sep:
-        return f"{scheme}://{posixpath.normpath(rest)}"
-    return posixpath.normpath(posixpath.join(os.getcwd(), path))
+    """Comparable form of a path: qualified by its file system, local links resolved."""
+    spark = SparkSession.active()
+    given = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = given.getFileSystem(spark._jsc.hadoopConfiguration())
+    whole = store.makeQualified(given).toUri()
+    if whole.getScheme() == "file":
+        return "file:" + os.path.realpath(whole.getPath())
+    return f"{whole.getScheme()}://{whole.getAuthority() or ''}{posixpath.normpath(whole.getPath())}"
 
 
 def _inside(child: str, parent: str) -> bool:
@@ -69,10 +68,3 @@ def stage_tables(spark: SparkSession, sources: Mapping[str, str], targets: Mappi
         report = row if report is None else report.unionByName(row)
     return report
 
-
-def stage_frame(df: DataFrame, target: str, source_paths=()) -> DataFrame:
-    """Write one DataFrame to ``target`` as Parquet, refusing targets that overlap its sources."""
-    paths = list(source_paths) or list(df.inputFiles())
-    check_targets({f"source{i}": p for i, p in enumerate(paths)}, {"target": target})
-    df.write.mode("overwrite").parquet(target)
-    return df.sparkSession.read.parquet(target)

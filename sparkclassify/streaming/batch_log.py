@@ -63,7 +63,9 @@ class BatchLog:
     def _read_commits(self, spark: SparkSession, path: str) -> list:
         try:
             return spark.read.schema(_COMMIT_SCHEMA).parquet(path).collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
 
     def committed_paths(self, spark: SparkSession, before: int | None = None) -> list[str]:

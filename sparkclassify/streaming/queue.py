@@ -30,9 +30,6 @@ from sparkclassify.sources.tables import QUEUE_SCHEMA
 from sparkclassify.streaming.batch_log import BatchLog
 
 LATE_AFTER_SECONDS = 3600
-# All deliveries of one comment arrive within 3 days 10 minutes of its posting; one
-# more hour of margin. A redelivery is recognized against rows from this window.
-REDELIVERY_WINDOW_SECONDS = (3 * 24 * 60 + 10 + 60) * 60
 
 
 def read_queue_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -65,25 +62,11 @@ def delivery_order() -> Column:
     return F.struct("received_at", "comment_text", "posted_at")
 
 
-def _first_arrival(batch: DataFrame):
-    """Earliest arrival in the batch, in epoch microseconds (free of time-zone shifts); None if empty."""
-    return batch.agg(F.min(F.unix_micros("received_at"))).first()[0]
-
-
-def _seen_ids(log: BatchLog, spark: SparkSession, batch_id: int, first_arrival: int,
-              window_seconds: int, where: Column | None = None) -> DataFrame:
-    """Ids committed by earlier batches that may be redelivered in this one.
-
-    All deliveries of an id arrive within ``window_seconds`` of its posting, so an
-    earlier delivery of an id in this batch arrived no earlier than the batch's
-    first arrival minus that window. Older rows are skipped with Parquet min/max
-    statistics, which keeps the check proportional to the window, not the table.
-    """
+def _seen_ids(log: BatchLog, spark: SparkSession, batch_id: int, where: Column | None = None) -> DataFrame:
+    """Ids committed by earlier batches, however long ago: a delivery at any delay is
+    recognized as a repeat. Only the id column of the log is read."""
     prev = log.rows(spark, before=batch_id)
-    if where is not None:
-        prev = prev.where(where)
-    floor = F.timestamp_micros(F.lit(first_arrival - window_seconds * 1_000_000))
-    return prev.where(F.col("received_at") >= floor).select("id").distinct()
+    return (prev if where is None else prev.where(where)).select("id").distinct()
 
 
 def sum_volume_by_hour(rows: DataFrame) -> DataFrame:
@@ -129,9 +112,7 @@ VOLUME_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
 class FirstDeliveries:
     """Emit each comment once at its first delivery; count deliveries per posting hour."""
 
-    def __init__(self, out_root: str, window_seconds: int = REDELIVERY_WINDOW_SECONDS,
-                 compact_every: int | None = COMPACT_EVERY):
-        self.window_seconds = window_seconds
+    def __init__(self, out_root: str, compact_every: int | None = COMPACT_EVERY):
         self.compact_every = compact_every
         self.first = BatchLog(f"{out_root}/first_deliveries", FIRST_SCHEMA)
         self.volume = BatchLog(f"{out_root}/hourly_volume", VOLUME_SCHEMA, sum_volume_by_hour)
@@ -140,12 +121,11 @@ class FirstDeliveries:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            first_arrival = _first_arrival(batch)
-            if first_arrival is None:
+            if batch.isEmpty():
                 return
             earliest = (batch.groupBy("id").agg(F.min(delivery_order()).alias("r"))
                         .select("id", "r.comment_text", "r.posted_at", "r.received_at"))
-            seen = _seen_ids(self.first, spark, batch_id, first_arrival, self.window_seconds)
+            seen = _seen_ids(self.first, spark, batch_id)
             new = earliest.join(seen, "id", "left_anti")
             path = self.first.write_batch(new, batch_id)
             new = spark.read.parquet(path)
@@ -189,9 +169,8 @@ class StreamScoring:
     """
 
     def __init__(self, models, out_root: str, flag_label: str = "toxic",
-                 window_seconds: int = REDELIVERY_WINDOW_SECONDS, compact_every: int | None = COMPACT_EVERY):
+                 compact_every: int | None = COMPACT_EVERY):
         self.models = models
-        self.window_seconds = window_seconds
         self.compact_every = compact_every
         self.flag_label = flag_label
         self.scores = BatchLog(f"{out_root}/scores", SCORE_SCHEMA, latest_score_per_key)
@@ -201,16 +180,14 @@ class StreamScoring:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            first_arrival = _first_arrival(batch)
-            if first_arrival is None:
+            if batch.isEmpty():
                 return
             per_id = (batch.groupBy("id").agg(F.max(delivery_order()).alias("r"))
                       .select("id", "r.comment_text", "r.posted_at", "r.received_at"))
             scored = self.models.score(per_id, keep=("id", "posted_at", "received_at"))
             path = self.scores.write_batch(scored, batch_id)
             flagged = spark.read.parquet(path).where(F.col("label") == self.flag_label)
-            seen = _seen_ids(self.scores, spark, batch_id, first_arrival, self.window_seconds,
-                             F.col("label") == self.flag_label)
+            seen = _seen_ids(self.scores, spark, batch_id, F.col("label") == self.flag_label)
             new = flagged.join(seen, "id", "left_anti")
             delta = (new.groupBy(utc_hour(F.col("posted_at")).alias("window_start"))
                      .agg(F.count(F.lit(1)).alias("n_comments"),

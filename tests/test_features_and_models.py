@@ -207,3 +207,10 @@ def test_depth_one_tree_matches_exhaustive_gini_search(spark, small_dir):
     spark_gain = gini(y) - left_spark.mean() * gini(y[left_spark]) - (1 - left_spark.mean()) * gini(y[~left_spark])
     assert math.isclose(spark_gain, gain, rel_tol=1e-9)
     assert spark_feature == j and np.array_equal(left_spark, X[:, j] <= t)
+
+
+def test_tokens_split_only_at_the_six_separators_and_in_linear_time(spark):
+    texts = ["a \u0085", "a \u2028", "a\u2029", "x" + " " * 80_000 + "y"]
+    df = spark.createDataFrame(list(enumerate(texts)), "k int, t string")
+    got = {r.k: r.n for r in df.select("k", F.size(text.tokens(F.col("t"))).alias("n")).collect()}
+    assert got == {0: 2, 1: 2, 2: 1, 3: 80_001}

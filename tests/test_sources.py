@@ -2,8 +2,9 @@
 
 
 import pytest
+from pyspark.sql.types import StructType
 
-from sparkclassify.sources import csv
+from sparkclassify.sources import csv, staging
 from sparkclassify.sources.tables import CENSUS_COLUMNS, CHECKUPS_SCHEMA
 
 
@@ -80,3 +81,31 @@ def test_holdout_lines_are_parsed_skipped_or_quarantined(spark):
     assert parsed[5]["age"] is None and parsed[5]["workclass"] is None
     bad = {r["line_no"]: (r["n_fields"], r["reason"]) for r in csv.quarantine_lines(lines).collect()}
     assert bad == {3: (13, "field_count"), 4: (15, "bad_number")}
+
+
+@pytest.mark.parametrize("record", ["1,2,3,4", "1,2"])
+def test_headerless_records_of_another_width_are_an_error(spark, tmp_path, record):
+    path = _write(tmp_path, "ragged.csv", f"1,2,3\n{record}\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        csv.read_headerless_csv(spark, path, names=["a", "b", "c"], int_columns=[]).select("a").collect()
+
+
+def test_headerless_types_can_be_declared(spark, tmp_path):
+    path = _write(tmp_path, "typed.csv", "1.5, 5000000000,x\n")
+    row = csv.read_headerless_csv(spark, path, schema=StructType.fromDDL("a double, b long, c string")).first()
+    assert tuple(row) == (1.5, 5_000_000_000, "x")
+
+
+def test_only_one_trailing_carriage_return_is_removed(spark):
+    lines = spark.createDataFrame([(1, "a\r\r")], "line_no long, line string")
+    assert csv.classify_lines(lines).first()["_text"] == "a\r"
+
+
+def test_staging_refuses_other_names_of_a_source(spark, tmp_path, monkeypatch):
+    source = tmp_path / "source"
+    source.mkdir()
+    (tmp_path / "link").symlink_to(source)
+    monkeypatch.chdir(tmp_path)
+    for target in (tmp_path / "link", f"file:{source}", f"{tmp_path}/x/../source/inner"):
+        with pytest.raises(ValueError, match="overlaps source"):
+            staging.check_targets({"t": str(source)}, {"t": str(target)})

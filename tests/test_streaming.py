@@ -104,3 +104,11 @@ def test_batch_log_reads_across_epochs_and_snapshots(spark):
     assert totals(before=0) == {}
     paths = log.committed_paths(spark)
     assert "/snapshots/upto-000000000005-" in paths[0] and len(paths) == 2
+
+
+def test_a_redelivery_after_weeks_is_still_a_repeat(spark, tmp_path):
+    sink = FirstDeliveries(str(tmp_path / "late"))
+    for batch_id, day in enumerate(("2026-10-01", "2026-12-01")):  # made-up deliveries of one comment
+        sink.apply_batch(spark.sql(f"select 'a' id, 'hi' comment_text, timestamp'2026-10-01' posted_at, "
+                                   f"timestamp'{day}' received_at"), batch_id)
+    assert sink.deliveries(spark).count() == 1
