@@ -163,9 +163,11 @@ def learn(documents: DataFrame, sample: int = 4000, id_col: str = "doc_id", text
     """Fit on at most ``sample`` documents with a known language, taken in the order of a
     hash of the id. Only the sample's piece shares reach the driver."""
     key = F.col(id_col)
-    rows = (documents.where(key.isNotNull() & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-            .select(key.alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-            .orderBy(F.xxhash64("id"), "id").limit(sample)
+    known = documents.where(key.isNotNull() & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
+    # Ids are chosen before texts are read, so that only the sample's texts are cut to pieces.
+    chosen = (known.select(key.alias("id"), F.col(lang_col).alias("lang"))
+              .orderBy(F.xxhash64("id"), "id").limit(sample))
+    rows = (documents.select(key.alias("id"), F.col(text_col).alias("text")).join(chosen, "id")
             .select("id", "lang", piece_shares("text").alias("pieces"))
             .select("id", "lang", "pieces.*").where(F.size("buckets") > 0).toArrow().sort_by("id"))
     return fit([np.asarray(b) for b in rows["buckets"].to_numpy()],
