@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept and the folder
 of tables, and decides on its own input alone. All but the last return the columns of
-documents.
+documents. Every row is judged by itself, also where ids are missing or repeated.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkclassify.llm import byte_bpe, decontaminate, exact_dedup, simhash, toxicity
+from sparkclassify.llm.rows import ROW_ID, document_rows
 from sparkclassify.llm.words import held_out
 from sparkclassify.sources.scratch import materialize
 from sparkclassify.sources.tables import read_table
@@ -23,21 +24,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(model.score(F.col("text")) < 0.5)
 
 
+def _only(rows: DataFrame, chosen: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.join(chosen.select(ROW_ID), ROW_ID, "left_semi").select(*columns)
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with the same text the one with the largest id."""
-    return docs.join(exact_dedup.mark_copies(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    rows = document_rows(docs).documents
+    return _only(rows, exact_dedup.mark_copies(rows, ROW_ID).where("kept"), docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each near-duplicate group the document with the smallest id."""
-    groups = simhash.near_duplicate_groups(docs, shingle_words=3, max_bits=3)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    rows = document_rows(docs).documents
+    groups = simhash.near_duplicate_groups(rows, shingle_words=3, max_bits=3, id_col=ROW_ID)
+    return _only(rows, groups.where(F.col(ROW_ID) == F.col("component_id")), docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any ten-word window of a benchmark item."""
-    found = decontaminate.contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where("not contaminated").select("doc_id"), "doc_id", "left_semi")
+    rows = document_rows(docs).documents
+    found = decontaminate.contamination(rows, read_table(spark, sf_dir, "benchmark"), id_col=ROW_ID)
+    return _only(rows, found.where("not contaminated"), docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

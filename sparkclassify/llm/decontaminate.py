@@ -16,6 +16,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkclassify.llm.rows import ROW_ID, document_rows
 from sparkclassify.sources.scratch import materialize
 
 WINDOW_WORDS = 10
@@ -138,18 +139,21 @@ def contamination(documents: DataFrame, items: DataFrame, window: int = WINDOW_W
     """One row per document: its id, ``n_words``, ``n_hit`` (words under an occurrence of a
     test phrase), ``item_ids`` (sorted strings) and ``contaminated``.
 
-    NULL and empty texts have no words. Repeated items count once by their id, items
-    without an id mark words but are not listed.
+    NULL and empty texts have no words. Documents with a missing or repeated id are each
+    judged by their own text. Repeated items count once by their id, items without an id
+    mark words but are not listed.
     """
+    rows = document_rows(documents, id_col)
+    documents = rows.documents
     phrases = materialize(test_phrases(items, window, item_id_col, item_text_col), label="phrases")
-    postings = build_postings(documents, phrases, id_col, text_col)
+    postings = build_postings(documents, phrases, ROW_ID, text_col)
     rarest = materialize(rarest_terms(postings, phrases), label="rarest")
-    hits = (phrase_matches(documents, postings, phrases, rarest, id_col, text_col).groupBy("doc_id")
+    hits = (phrase_matches(documents, postings, phrases, rarest, ROW_ID, text_col).groupBy("doc_id")
             .agg(F.collect_set(F.struct("start", F.col("n_phrase_words").alias("length"))).alias("spans"),
                  F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids"))
             .select("doc_id", _covered(F.col("spans")).alias("n_hit"), "item_ids"))
     lengths = postings.where("term = ''").select("doc_id", F.col("position").cast("long").alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
-    return lengths.join(hits, "doc_id", "left").select(
+    return rows.restore(lengths.join(hits, "doc_id", "left").select(
         F.col("doc_id").alias(id_col), "n_words", n_hit.alias("n_hit"),
-        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"), (n_hit > 0).alias("contaminated"))
+        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"), (n_hit > 0).alias("contaminated")), id_col)

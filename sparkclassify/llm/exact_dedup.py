@@ -23,6 +23,7 @@ from sparkclassify.sources.scratch import materialize
 SLOTS = 4
 MOST_MOVES = 200
 TEXTS_PER_SHARD = 1000
+NO_ID = -(1 << 63)  # stands for a missing id, so that any other id is larger
 SHARD_SCHEMA = ("shard long, slots binary, digests array<binary>, keep_ids array<long>, "
                 "copies array<long>")
 
@@ -137,7 +138,7 @@ class DigestIndex:
             changes.append(self._sharded(removed.select("digest").distinct()).select(
                 "shard", "digest", F.lit(0).cast("long").alias("doc_id"), F.lit(0).cast("long").alias("copies")))
         if added is not None:
-            changes.append(self._sharded(added.select("digest", "doc_id")).select("shard", "digest", "doc_id")
+            changes.append(self._sharded(added.select("digest", F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"))).select("shard", "digest", "doc_id")
                            .mapInPandas(_combine, "shard long, digest binary, doc_id long, copies long"))
         if not changes:
             return self
@@ -166,13 +167,14 @@ class DigestIndex:
         """Live texts: ``digest``, ``keep_id`` (largest id) and ``group_size`` (copies)."""
         entry = F.explode(F.arrays_zip("digests", "keep_ids", "copies")).alias("entry")
         return self.shards.select(entry).select(
-            F.col("entry.digests").alias("digest"), F.col("entry.keep_ids").alias("keep_id"),
+            F.col("entry.digests").alias("digest"), F.nullif(F.col("entry.keep_ids"), F.lit(NO_ID)).alias("keep_id"),
             F.col("entry.copies").alias("group_size"))
 
 
 def mark_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, ``keep_id`` (largest id with the same text),
-    ``group_size``, ``kept`` and ``text_sha256``. NULL counts as the empty text.
+    ``group_size``, ``kept`` and ``text_sha256``. NULL counts as the empty text, and as the
+    smallest id. Rows that repeat both id and text are kept or dropped together.
 
     Texts are read once; afterwards only digests and ids move. The join of documents with
     live texts is between two written tables, so Spark splits a text with very many copies.
@@ -183,4 +185,4 @@ def mark_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     index = DigestIndex.empty(documents.sparkSession, n_shards).update(added=digests)
     return digests.join(index.texts(), "digest").select(
         F.col("doc_id").alias(id_col), "keep_id", "group_size",
-        (F.col("doc_id") == F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
+        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))

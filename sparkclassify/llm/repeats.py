@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkclassify.llm.rows import ROW_ID, document_rows
 from sparkclassify.sources.scratch import materialize
 
 BLOCK_BYTES = 1 << 18
@@ -247,9 +248,10 @@ def remove_repeats(documents: DataFrame, least: int = 400, id_col: str = "doc_id
 
     One row per document: its id, ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed) and
     ``kept`` (binary). All copies are removed, judged on the texts as given. NULL and short
-    texts lose nothing.
+    texts lose nothing. Rows with a missing or repeated id are documents of their own.
     """
-    texts = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    rows = document_rows(documents, id_col)
+    texts = rows.documents.select(F.col(ROW_ID).alias("doc_id"), F.col(text_col).alias("text"))
     stretches = materialize(find_stretches(texts, least), label="stretches")
     shared = (stretches.groupBy("key").agg(
         F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("mixed"), F.max("inner").alias("inner"))
@@ -277,6 +279,7 @@ def remove_repeats(documents: DataFrame, least: int = 400, id_col: str = "doc_id
             rows.append((len(data), len(data) - len(kept), len(spans), kept))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (texts.join(by_document, "doc_id", "left")
-            .select(F.col("doc_id").alias(id_col), cut_out("text", "runs").alias("cut"))
-            .select(id_col, "cut.*"))
+    cut = (texts.join(by_document, "doc_id", "left")
+           .select(F.col("doc_id").alias(id_col), cut_out("text", "runs").alias("cut"))
+           .select(id_col, "cut.*"))
+    return rows.restore(cut, id_col)

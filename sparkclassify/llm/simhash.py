@@ -155,7 +155,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_bits
     smallest id that it reaches over links of at most ``max_bits`` differing bits.
 
     Texts that are NULL, empty or without words share fingerprint 0 and are linked like any
-    others. Copies meet as one fingerprint, however many there are.
+    others. Copies meet as one fingerprint, however many there are. ``component_id`` is NULL
+    only for a group in which every id is.
     """
     coded = materialize(fingerprints(documents.select(id_col, text_col), shingle_words, id_col, text_col),
                         label="fingerprints")

@@ -20,6 +20,7 @@ def word_list(text: str | None) -> list[bytes]:
 
 def held_out(doc_id: Column | str) -> Column:
     """True for the fifth of documents that no model learns from, chosen by a checksum
-    of the id, so it does not depend on file order or partitioning."""
+    of the id, so it does not depend on file order or partitioning. NULL for a missing id,
+    whose document is scored but never learned from."""
     key = F.col(doc_id) if isinstance(doc_id, str) else doc_id
     return F.crc32(key.cast("string").cast("binary")) % 5 == 0
