@@ -14,11 +14,11 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -107,11 +107,16 @@ def encode_text(spark: SparkSession, text: Column, ranks: bytes) -> Column:
     """Token ids of the whole text, without special tokens; NULL and empty texts have none."""
     shared = spark.sparkContext.broadcast(ranks)  # a vocabulary file of about 1 MB
 
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(shared.value)
         for texts in batches:
-            yield texts.map(lambda t: codec.encode(t) if t else [])
+            ids, ends = array("i"), array("i", [0])
+            for text in texts:
+                ids.extend(codec.encode(text.as_py() or ""))
+                ends.append(len(ids))
+            yield pa.ListArray.from_arrays(*(pa.Array.from_buffers(pa.int32(), len(values), [None, pa.py_buffer(values)])
+                                             for values in (ends, ids)))
 
     return encode(text)
 
@@ -120,10 +125,11 @@ def decode_ids(spark: SparkSession, ids: Column, ranks: bytes) -> Column:
     """The bytes that token ids stand for; NULL has none."""
     shared = spark.sparkContext.broadcast(ranks)
 
-    @F.pandas_udf(T.BinaryType())
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf(T.BinaryType())
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(shared.value)
         for lists in batches:
-            yield lists.map(lambda i: codec.decode(np.asarray(i).tolist()) if i is not None else b"")
+            yield pa.array((codec.decode(one.values.to_numpy().tolist()) if one.is_valid else b"" for one in lists),
+                           pa.binary())
 
     return decode(ids)
