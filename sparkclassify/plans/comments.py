@@ -166,8 +166,15 @@ class TextModels:
         return self.score_vectors(self.idf.transform(tf_df), keep, actual)
 
     def score_vectors(self, featured: DataFrame, keep=("id",), actual: bool = False) -> DataFrame:
-        """Score rows carrying ``tfidf``: each label's model adds its columns to the same rows,
-        then the six results are stacked."""
+        """Score rows carrying ``tfidf``: one row per input row and label."""
+        return self._stack(featured, actual).select(*keep, F.explode("scores").alias("_s")).select(*keep, "_s.*")
+
+    def with_scores(self, df: DataFrame, text_col: str = "comment_text") -> DataFrame:
+        """The rows with the array ``scores`` of (label, probability, prediction)."""
+        return self._stack(self.features(df, text_col), False)
+
+    def _stack(self, featured: DataFrame, actual: bool) -> DataFrame:
+        """Each label's model adds its columns to the same rows, then ``scores`` gathers them."""
         out = featured
         for label, model in self.models.items():
             m = model.copy()
@@ -181,7 +188,18 @@ class TextModels:
             fields += [positive_probability(f"{label}__p").alias("probability"),
                        F.col(f"{label}__y").alias("prediction")]
             entries.append(F.struct(*fields))
-        return out.select(*keep, F.explode(F.array(*entries)).alias("_s")).select(*keep, "_s.*")
+        return out.withColumn("scores", F.array(*entries))
+
+    def save(self, path: str) -> None:
+        """Write the models under ``path``, which must not hold any yet."""
+        self.idf.save(f"{path}/idf")
+        for label, model in self.models.items():
+            model.save(f"{path}/{label}")
+
+    @classmethod
+    def load(cls, path: str, labels=COMMENT_LABELS) -> TextModels:
+        idf = IDFModel.load(f"{path}/idf")
+        return cls(idf, {l: LogisticRegressionModel.load(f"{path}/{l}") for l in labels}, idf.idf.size)
 
 
 def fit_text_models(valid: DataFrame, labels=COMMENT_LABELS, n_cap: int | None = CAP, seed: int = SEED,

@@ -1,42 +1,40 @@
-"""Runnable stream jobs: read a queue folder as a stream and maintain its tables.
+"""Runnable stream jobs: read a queue folder as a stream and append to a table.
 
-Each job takes the folder the queue files arrive in, an output folder for its
-tables and a checkpoint folder for its progress (by default both under the
-session's ``spark.checkpoint.dir``). Calling a job again with the same folders
+Each job takes the folder the queue files arrive in, the folder of its table and a
+checkpoint folder for its progress (by default both new ones under the session's
+``spark.checkpoint.dir``) and returns the table. Calling a job again with the same folders
 resumes from the saved progress and processes only files that arrived since.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from sparkclassify.plans import comments
 from sparkclassify.sources.scratch import fresh_folder, materialize
-from sparkclassify.streaming.queue import (FirstDeliveries, LatestComments, StreamScoring, read_queue_stream,
-                                           run_stream)
+from sparkclassify.sources.tables import QUEUE_SCHEMA
+from sparkclassify.streaming.queue import (SCORED_SCHEMA, append_stream, first_deliveries, read_queue_stream,
+                                           score_deliveries)
 
 
-def _folders(spark: SparkSession, label: str, out_root: str | None, checkpoint_dir: str | None):
-    out = out_root or fresh_folder(spark, label)
-    return out, checkpoint_dir or f"{out}/_checkpoint"
+def _append(rows: DataFrame, schema, table: str | None, checkpoint_dir: str | None) -> DataFrame:
+    spark = rows.sparkSession
+    table = table or fresh_folder(spark, "stream_table")
+    append_stream(rows, table, checkpoint_dir or f"{table.rstrip('/')}_checkpoint")
+    return spark.read.schema(schema).parquet(table)
 
 
-def stream_first_deliveries(spark: SparkSession, source_dir: str, out_root: str | None = None,
-                            checkpoint_dir: str | None = None, files_per_batch: int = 1) -> FirstDeliveries:
-    """Dedupe the queue to first deliveries and keep hourly volume counts."""
-    out, ckpt = _folders(spark, "queue_first_deliveries", out_root, checkpoint_dir)
-    sink = FirstDeliveries(out)
-    run_stream(read_queue_stream(spark, source_dir, files_per_batch), sink, ckpt)
-    return sink
+def stream_deliveries(spark: SparkSession, source_dir: str, table: str | None = None,
+                      checkpoint_dir: str | None = None, files_per_batch: int = 1) -> DataFrame:
+    """Every delivery; reduce it with ``latest_comments`` or ``volume_by_hour``."""
+    return _append(read_queue_stream(spark, source_dir, files_per_batch), QUEUE_SCHEMA, table, checkpoint_dir)
 
 
-def stream_latest_comments(spark: SparkSession, source_dir: str, out_root: str | None = None,
-                           checkpoint_dir: str | None = None, files_per_batch: int = 1) -> LatestComments:
-    """Upsert arriving deliveries into the table keyed by comment id."""
-    out, ckpt = _folders(spark, "queue_latest_comments", out_root, checkpoint_dir)
-    sink = LatestComments(out)
-    run_stream(read_queue_stream(spark, source_dir, files_per_batch), sink, ckpt)
-    return sink
+def stream_first_deliveries(spark: SparkSession, source_dir: str, table: str | None = None,
+                            checkpoint_dir: str | None = None, files_per_batch: int = 1) -> DataFrame:
+    """Every comment once, at its first delivery."""
+    return _append(first_deliveries(read_queue_stream(spark, source_dir, files_per_batch)), QUEUE_SCHEMA,
+                   table, checkpoint_dir)
 
 
 def fit_comment_models(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> comments.TextModels:
@@ -46,11 +44,9 @@ def fit_comment_models(spark: SparkSession, data_dir: str, work_dir: str | None
     return comments.fit_text_models(valid, work_dir=f"{work}/fit")
 
 
-def stream_scores(spark: SparkSession, models: comments.TextModels, source_dir: str,
-                  out_root: str | None = None, checkpoint_dir: str | None = None,
-                  files_per_batch: int = 1) -> StreamScoring:
-    """Score arriving comments with already fitted models, upserting by (id, label)."""
-    out, ckpt = _folders(spark, "queue_stream_scores", out_root, checkpoint_dir)
-    sink = StreamScoring(models, out)
-    run_stream(read_queue_stream(spark, source_dir, files_per_batch), sink, ckpt)
-    return sink
+def stream_scores(spark: SparkSession, models: comments.TextModels, source_dir: str, table: str | None = None,
+                  checkpoint_dir: str | None = None, files_per_batch: int = 1) -> DataFrame:
+    """Every delivery with its scores; reduce it with ``latest_scores``. A new process
+    resumes with the same models by ``TextModels.load``."""
+    return _append(score_deliveries(read_queue_stream(spark, source_dir, files_per_batch), models), SCORED_SCHEMA,
+                   table, checkpoint_dir)

@@ -1,35 +1,27 @@
-"""Stream jobs over the comment queue.
-
-The queue is read as a file stream under a declared schema, one or more files
-per micro-batch in arrival order. Each job is a ``foreachBatch`` sink that writes
-exactly-once ``BatchLog`` tables, and the query's checkpoint saves progress, so a
-stopped job restarted on the same checkpoint resumes where it stopped; a batch
-replayed after a crash replaces its own rows.
-
-* ``FirstDeliveries``: each comment once, at its first delivery, plus per-hour
-  volume deltas (deliveries, new comments, late comments).
-* ``StreamScoring``: six label scores per comment, upserted by (id, label) with
-  the latest arrival time, plus per-hour toxic-flag deltas.
-* ``LatestComments``: one row per comment with first and last arrival and the
-  number of deliveries.
-
-Late rows are never dropped: a comment posted days before it arrives still lands
-in its posting hour. Redeliveries are recognized against committed rows that
-arrived within the redelivery window before the batch, which Parquet min/max
-statistics prune, so the check does not grow with the table.
+"""Stream tables over the comment queue.
+
+The queue is a folder of files read as a stream under a declared schema. Each job is one
+Structured Streaming query that appends to a Parquet table; Spark's checkpoint and its
+Parquet sink see to it that a restarted job neither loses nor repeats a row. Tables with
+one row per comment, score or hour are reduced from the appended rows when they are read,
+so late and repeated deliveries count as soon as they have arrived.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sparkclassify.sources.tables import QUEUE_SCHEMA
-from sparkclassify.streaming.batch_log import BatchLog
 
 LATE_AFTER_SECONDS = 3600
+SCORED_SCHEMA = ("id string, comment_text string, posted_at timestamp, received_at timestamp, "
+                 "scores array<struct<label: string, probability: float, prediction: double>>")
 
 
 def read_queue_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -38,206 +30,81 @@ def read_queue_stream(spark: SparkSession, source_dir: str, files_per_batch: int
             .parquet(source_dir))
 
 
-def utc_hour(c: Column) -> Column:
-    """Start of the UTC hour holding timestamp ``c`` (independent of the session time zone)."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(c) / 3600) * 3600)
-
-
-def run_stream(stream: DataFrame, sink, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Drive ``sink.apply_batch`` over the stream with progress saved at ``checkpoint_dir``.
+def append_stream(rows: DataFrame, table: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Append a stream to the Parquet table with progress saved at ``checkpoint_dir``.
 
     With ``available_now`` the query processes everything present and stops.
     """
-    writer = (stream.writeStream.foreachBatch(sink.apply_batch)
-              .option("checkpointLocation", checkpoint_dir))
+    writer = (rows.writeStream.format("parquet").outputMode("append")
+              .option("path", table).option("checkpointLocation", checkpoint_dir))
     if available_now:
-        q = writer.trigger(availableNow=True).start()
-        q.awaitTermination()
-        return q
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
     return writer.start()
 
 
+def utc_hour(c: Column) -> Column:
+    """Start of the UTC hour holding timestamp ``c`` (independent of the session time zone)."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(c) / 3600) * 3600)
+
+
 def delivery_order() -> Column:
     """Deliveries ordered by arrival, ties by text then posting time: min is the first, max the latest."""
     return F.struct("received_at", "comment_text", "posted_at")
 
 
-def _seen_ids(log: BatchLog, spark: SparkSession, batch_id: int, where: Column | None = None) -> DataFrame:
-    """Ids committed by earlier batches, however long ago: a delivery at any delay is
-    recognized as a repeat. Only the id column of the log is read."""
-    prev = log.rows(spark, before=batch_id)
-    return (prev if where is None else prev.where(where)).select("id").distinct()
-
-
-def sum_volume_by_hour(rows: DataFrame) -> DataFrame:
-    return (rows.groupBy("window_start")
-                .agg(F.sum("n_comments").alias("n_comments"), F.sum("n_deliveries").alias("n_deliveries"),
-                     F.sum("n_late").alias("n_late")))
-
-
-def sum_flags_by_hour(rows: DataFrame) -> DataFrame:
-    return (rows.groupBy("window_start")
-                .agg(F.sum("n_comments").alias("n_comments"), F.sum("n_flagged").alias("n_flagged")))
-
-
-def latest_score_per_key(rows: DataFrame) -> DataFrame:
-    """One row per (id, label): the scores of the latest arrival."""
-    latest = F.max_by(F.struct("posted_at", "probability", "prediction"), "received_at")
-    return (rows.groupBy("id", "label")
-                .agg(latest.alias("s"), F.max("received_at").alias("received_at"))
-                .select("id", "label", "s.posted_at", "received_at", "s.probability", "s.prediction"))
-
-
-def merge_comment_rows(rows: DataFrame) -> DataFrame:
-    """One row per id: text and posting time of the latest delivery, first arrival, delivery count."""
-    latest = F.struct(F.col("last_received_at").alias("received_at"), "comment_text", "posted_at")
-    return (rows.groupBy("id")
-                .agg(F.max(latest).alias("r"),
-                     F.min("first_received_at").alias("first_received_at"),
-                     F.sum("n_deliveries").alias("n_deliveries"))
-                .select("id", "r.comment_text", "r.posted_at", "first_received_at",
-                        F.col("r.received_at").alias("last_received_at"), "n_deliveries"))
-
-
-# Batches between compactions of a stream table.
-COMPACT_EVERY = 25
-
-FIRST_SCHEMA = QUEUE_SCHEMA
-VOLUME_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
-                              T.StructField("n_comments", T.LongType()),
-                              T.StructField("n_deliveries", T.LongType()),
-                              T.StructField("n_late", T.LongType())])
-
-
-class FirstDeliveries:
-    """Emit each comment once at its first delivery; count deliveries per posting hour."""
-
-    def __init__(self, out_root: str, compact_every: int | None = COMPACT_EVERY):
-        self.compact_every = compact_every
-        self.first = BatchLog(f"{out_root}/first_deliveries", FIRST_SCHEMA)
-        self.volume = BatchLog(f"{out_root}/hourly_volume", VOLUME_SCHEMA, sum_volume_by_hour)
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            earliest = (batch.groupBy("id").agg(F.min(delivery_order()).alias("r"))
-                        .select("id", "r.comment_text", "r.posted_at", "r.received_at"))
-            seen = _seen_ids(self.first, spark, batch_id)
-            new = earliest.join(seen, "id", "left_anti")
-            path = self.first.write_batch(new, batch_id)
-            new = spark.read.parquet(path)
-            late = F.unix_seconds(F.col("received_at")) - F.unix_seconds(F.col("posted_at")) > LATE_AFTER_SECONDS
-            comments = (new.groupBy(utc_hour(F.col("posted_at")).alias("window_start"))
-                        .agg(F.count(F.lit(1)).alias("n_comments"), F.count_if(late).alias("n_late")))
-            deliveries = (batch.groupBy(utc_hour(F.col("posted_at")).alias("window_start"))
-                          .agg(F.count(F.lit(1)).alias("n_deliveries")))
-            delta = (deliveries.join(comments, "window_start", "full")
-                     .fillna(0, ["n_comments", "n_deliveries", "n_late"]))
-            self.volume.write_batch(delta, batch_id)
-            self.first.maybe_compact(spark, batch_id, self.compact_every)
-            self.volume.maybe_compact(spark, batch_id, self.compact_every)
-        finally:
-            batch.unpersist()
-
-    def deliveries(self, spark: SparkSession) -> DataFrame:
-        """(id, comment_text, posted_at, received_at): every comment once, first delivery."""
-        return self.first.rows(spark)
-
-    def hourly_volume(self, spark: SparkSession) -> DataFrame:
-        """(window_start, n_comments, n_deliveries, n_late) per posting hour."""
-        return sum_volume_by_hour(self.volume.rows(spark))
-
-
-SCORE_SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructField("label", T.StringType()),
-                             T.StructField("posted_at", T.TimestampType()),
-                             T.StructField("received_at", T.TimestampType()),
-                             T.StructField("probability", T.FloatType()),
-                             T.StructField("prediction", T.DoubleType())])
-FLAG_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
-                            T.StructField("n_comments", T.LongType()),
-                            T.StructField("n_flagged", T.LongType())])
-
-
-class StreamScoring:
-    """Score arriving comments with fitted text models; upsert by (id, label).
-
-    ``models`` is any object with ``score(df, keep=...)`` returning one row per
-    input row and label (for example ``plans.comments.TextModels``).
-    """
+def first_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Stream of every comment once, at its first delivery. The ids seen are the query's
+    state and never expire, so a redelivery is recognized at any delay."""
+
+    def first(key: tuple, batches: Iterator[pd.DataFrame], seen: GroupState) -> Iterator[pd.DataFrame]:
+        if not seen.exists:
+            seen.update((True,))
+            rows = pd.concat(batches)
+            yield rows.sort_values(["received_at", "comment_text", "posted_at"], na_position="first").head(1)
+
+    return deliveries.groupBy("id").applyInPandasWithState(
+        first, QUEUE_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+
+
+def latest_comments(deliveries: DataFrame) -> DataFrame:
+    """One row per id: text and posting time of its latest delivery, first and last arrival
+    and the number of deliveries."""
+    return (deliveries.groupBy("id")
+            .agg(F.max(delivery_order()).alias("r"), F.min("received_at").alias("first_received_at"),
+                 F.count("*").alias("n_deliveries"))
+            .select("id", "r.comment_text", "r.posted_at", "first_received_at",
+                    F.col("r.received_at").alias("last_received_at"), "n_deliveries"))
+
+
+def volume_by_hour(deliveries: DataFrame) -> DataFrame:
+    """Per UTC posting hour: distinct comments posted in it, deliveries, and comments that
+    first arrived over an hour after posting. An id whose deliveries name several posting
+    hours counts in each of them."""
+    per_id = (deliveries.groupBy("id", utc_hour(F.col("posted_at")).alias("window_start"))
+              .agg(F.count("*").alias("n"), F.min("posted_at").alias("posted_at"), F.min("received_at").alias("arrived")))
+    first_arrival = F.min("arrived").over(Window.partitionBy("id"))
+    late = F.unix_seconds(first_arrival) - F.unix_seconds("posted_at") > LATE_AFTER_SECONDS
+    return (per_id.withColumn("late", late).groupBy("window_start")
+            .agg(F.count("*").alias("n_comments"), F.sum("n").alias("n_deliveries"), F.count_if("late").alias("n_late")))
+
+
+def score_deliveries(deliveries: DataFrame, models) -> DataFrame:
+    """Each delivery with the array ``scores`` of fitted text models (``plans.comments.TextModels``)."""
+    return models.with_scores(deliveries).select("id", "comment_text", "posted_at", "received_at", "scores")
+
+
+def latest_scores(scored: DataFrame) -> DataFrame:
+    """One row per id and label: the scores of the latest delivery."""
+    latest = F.max_by(F.struct("posted_at", "received_at", "scores"), delivery_order())
+    return (scored.groupBy("id").agg(latest.alias("r"))
+            .select("id", "r.posted_at", "r.received_at", F.explode("r.scores").alias("s"))
+            .select("id", "s.label", "posted_at", "received_at", "s.probability", "s.prediction"))
 
-    def __init__(self, models, out_root: str, flag_label: str = "toxic",
-                 compact_every: int | None = COMPACT_EVERY):
-        self.models = models
-        self.compact_every = compact_every
-        self.flag_label = flag_label
-        self.scores = BatchLog(f"{out_root}/scores", SCORE_SCHEMA, latest_score_per_key)
-        self.flags = BatchLog(f"{out_root}/hourly_flags", FLAG_SCHEMA, sum_flags_by_hour)
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            per_id = (batch.groupBy("id").agg(F.max(delivery_order()).alias("r"))
-                      .select("id", "r.comment_text", "r.posted_at", "r.received_at"))
-            scored = self.models.score(per_id, keep=("id", "posted_at", "received_at"))
-            path = self.scores.write_batch(scored, batch_id)
-            flagged = spark.read.parquet(path).where(F.col("label") == self.flag_label)
-            seen = _seen_ids(self.scores, spark, batch_id, F.col("label") == self.flag_label)
-            new = flagged.join(seen, "id", "left_anti")
-            delta = (new.groupBy(utc_hour(F.col("posted_at")).alias("window_start"))
-                     .agg(F.count(F.lit(1)).alias("n_comments"),
-                          F.count_if(F.col("prediction") == 1.0).alias("n_flagged")))
-            self.flags.write_batch(delta, batch_id)
-            self.scores.maybe_compact(spark, batch_id, self.compact_every)
-            self.flags.maybe_compact(spark, batch_id, self.compact_every)
-        finally:
-            batch.unpersist()
-
-    def current_scores(self, spark: SparkSession) -> DataFrame:
-        """One row per (id, label) with the latest arrival time."""
-        return latest_score_per_key(self.scores.rows(spark))
-
-    def hourly_flags(self, spark: SparkSession) -> DataFrame:
-        """(window_start, n_comments, n_flagged, flagged_share) per posting hour."""
-        return (sum_flags_by_hour(self.flags.rows(spark))
-                .withColumn("flagged_share", F.col("n_flagged") / F.col("n_comments")))
-
-
-LATEST_SCHEMA = T.StructType([T.StructField("id", T.StringType()),
-                              T.StructField("comment_text", T.StringType()),
-                              T.StructField("posted_at", T.TimestampType()),
-                              T.StructField("first_received_at", T.TimestampType()),
-                              T.StructField("last_received_at", T.TimestampType()),
-                              T.StructField("n_deliveries", T.LongType())])
-
-
-class LatestComments:
-    """A table keyed by comment id, merged from delivery batches.
-
-    Re-applying a batch under the same batch id replaces that batch's rows, so it
-    leaves the table unchanged; the merge (min, max, sum per id) does not depend
-    on batch boundaries or order.
-    """
 
-    def __init__(self, out_root: str, compact_every: int | None = COMPACT_EVERY):
-        self.compact_every = compact_every
-        self.log = BatchLog(f"{out_root}/latest_comments", LATEST_SCHEMA, merge_comment_rows)
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        per_id = (batch.groupBy("id")
-                  .agg(F.max(delivery_order()).alias("r"),
-                       F.min("received_at").alias("first_received_at"),
-                       F.count(F.lit(1)).alias("n_deliveries"))
-                  .select("id", "r.comment_text", "r.posted_at", "first_received_at",
-                          F.col("r.received_at").alias("last_received_at"), "n_deliveries"))
-        self.log.write_batch(per_id, batch_id)
-        self.log.maybe_compact(batch.sparkSession, batch_id, self.compact_every)
-
-    def current(self, spark: SparkSession) -> DataFrame:
-        """One row per id; text and posting time come from its latest delivery."""
-        return merge_comment_rows(self.log.rows(spark))
+def flag_rate_by_hour(scores: DataFrame, label: str = "toxic") -> DataFrame:
+    """Per UTC posting hour the comments, those flagged with the label and their share."""
+    return (scores.where(F.col("label") == label).groupBy(utc_hour(F.col("posted_at")).alias("window_start"))
+            .agg(F.count("*").alias("n_comments"), F.count_if(F.col("prediction") == 1.0).alias("n_flagged"))
+            .withColumn("flagged_share", F.col("n_flagged") / F.col("n_comments")))

@@ -1,114 +1,84 @@
-"""Stream sinks driven batch by batch with small, made-up queue deliveries."""
+"""Stream jobs over small, made-up queue deliveries."""
 
 import datetime as dt
+import os
 
-from pyspark.sql import functions as F
+import pytest
 
+from sparkclassify.plans import comments
 from sparkclassify.sources.scratch import fresh_folder
-from sparkclassify.sources.tables import QUEUE_SCHEMA
-from sparkclassify.streaming.queue import FirstDeliveries, LatestComments, read_queue_stream, run_stream
+from sparkclassify.sources.tables import COMMENT_LABELS, QUEUE_SCHEMA
+from sparkclassify.streaming import jobs, queue
 
 T0 = dt.datetime(2026, 11, 1, 10, 0, 0)
-
-
-def _batch(spark, rows):
-    # Made-up deliveries: (id, text, minutes after T0 posted, minutes after T0 received).
-    data = [(i, t, T0 + dt.timedelta(minutes=p), T0 + dt.timedelta(minutes=r)) for i, t, p, r in rows]
-    return spark.createDataFrame(data, QUEUE_SCHEMA)
-
-
-BATCHES = [
-    [("a", "hello", 0, 1), ("b", "late one", -3000, 2), ("a", "hello", 0, 3)],
+# Made-up deliveries by file: (id, text, minutes after T0 posted, minutes after T0 received).
+FILES = [
+    [("a", "later", 0, 3), ("b", "late one", -3000, 2), ("a", "hello", 0, 1)],
     [("c", "x", 5, 6)],
-    [("a", "hello", 0, 9), ("d", "y", 61, 62)],
+    [("a", "hello again", 60, 9), ("d", "y", 61, 62)],
     [("e", "z", 70, 200)],
-    [("c", "x", 5, 300), ("f", "w", 80, 301)],
+    [("c", "x", 5, 90000), ("f", "w", 80, 90001)],
 ]
 
 
-def _apply(spark, sink, batches):
-    for i, rows in enumerate(batches):
-        sink.apply_batch(_batch(spark, rows), i)
-
-
-def test_latest_comments_same_with_and_without_compaction(spark):
-    plain = LatestComments(fresh_folder(spark, "latest_plain"), compact_every=None)
-    compacted = LatestComments(fresh_folder(spark, "latest_compacted"), compact_every=2)
-    _apply(spark, plain, BATCHES)
-    _apply(spark, compacted, BATCHES)
-    a, b = plain.current(spark), compacted.current(spark)
-    assert sorted(a.collect()) == sorted(b.collect())
-    assert {r["id"]: r["n_deliveries"] for r in a.collect()} == {"a": 3, "b": 1, "c": 2, "d": 1, "e": 1, "f": 1}
-    paths = compacted.log.committed_paths(spark)
-    assert "/snapshots/" in paths[0] and len(paths) == 2
-    compacted.apply_batch(_batch(spark, BATCHES[2]), 2)  # replay of a batch the snapshot covers
-    assert sorted(compacted.current(spark).collect()) == sorted(a.collect())
-
-
-def test_first_deliveries_emit_each_id_once_at_its_earliest_arrival(spark):
-    sink = FirstDeliveries(fresh_folder(spark, "first"), compact_every=2)
-    _apply(spark, sink, BATCHES)
-    first = {r["id"]: r["received_at"] for r in sink.deliveries(spark).collect()}
-    assert first == {"a": T0 + dt.timedelta(minutes=1), "b": T0 + dt.timedelta(minutes=2),
-                     "c": T0 + dt.timedelta(minutes=6), "d": T0 + dt.timedelta(minutes=62),
-                     "e": T0 + dt.timedelta(minutes=200), "f": T0 + dt.timedelta(minutes=301)}
-    volume = sink.hourly_volume(spark)
-    totals = volume.agg(F.sum("n_comments"), F.sum("n_deliveries"), F.sum("n_late")).first()
-    assert tuple(totals) == (6, 9, 3)  # late: b (posted days before), e and f (over an hour)
-    late_hour = volume.where(F.col("window_start") == dt.datetime(2026, 10, 30, 8, 0)).first()
-    assert late_hour["n_comments"] == 1 and late_hour["n_late"] == 1
-
-
-def test_first_delivery_within_a_batch_is_chosen_by_arrival_time(spark):
-    sink = FirstDeliveries(fresh_folder(spark, "first_order"))
-    sink.apply_batch(_batch(spark, [("a", "later", 0, 9), ("a", "earlier", 0, 2)]), 0)
-    row = sink.deliveries(spark).first()
-    assert row["comment_text"] == "earlier" and row["received_at"] == T0 + dt.timedelta(minutes=2)
-
-
-def test_stream_over_a_folder_resumes_from_its_checkpoint(spark):
-    src = fresh_folder(spark, "arrivals")
-    out = fresh_folder(spark, "stream_out")
-    for rows in BATCHES[:2]:
-        _batch(spark, rows).coalesce(1).write.mode("append").parquet(src)
-    sink = LatestComments(out)
-    run_stream(read_queue_stream(spark, src), sink, f"{out}/_checkpoint")
-    for rows in BATCHES[2:]:
-        _batch(spark, rows).coalesce(1).write.mode("append").parquet(src)
-    run_stream(read_queue_stream(spark, src), LatestComments(out), f"{out}/_checkpoint")
-    got = {r["id"]: r["n_deliveries"] for r in LatestComments(out).current(spark).collect()}
-    assert got == {"a": 3, "b": 1, "c": 2, "d": 1, "e": 1, "f": 1}
-
-
-def test_batch_log_reads_across_epochs_and_snapshots(spark):
-    from pyspark.sql import types as T
-    from sparkclassify.streaming.batch_log import BatchLog
-
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
-
-    def summed(rows):
-        return rows.groupBy("k").agg(F.sum("n").alias("n"))
-
-    log = BatchLog(fresh_folder(spark, "epochs"), schema, summed, epoch_size=2)
-    for b in range(7):
-        log.write_batch(spark.createDataFrame([("x", b), ("y", 1)], schema), b)
-        log.maybe_compact(spark, b, 3)
-    log.write_batch(spark.createDataFrame([("x", 4), ("y", 1)], schema), 4)  # replay, same rows
-
-    def totals(before=None):
-        return {r["k"]: r["n"] for r in summed(log.rows(spark, before)).collect()}
-
-    assert totals() == {"x": sum(range(7)), "y": 7}
-    assert totals(before=5) == {"x": sum(range(5)), "y": 5}
-    assert totals(before=6) == {"x": sum(range(6)), "y": 6}
-    assert totals(before=0) == {}
-    paths = log.committed_paths(spark)
-    assert "/snapshots/upto-000000000005-" in paths[0] and len(paths) == 2
-
-
-def test_a_redelivery_after_weeks_is_still_a_repeat(spark, tmp_path):
-    sink = FirstDeliveries(str(tmp_path / "late"))
-    for batch_id, day in enumerate(("2026-10-01", "2026-12-01")):  # made-up deliveries of one comment
-        sink.apply_batch(spark.sql(f"select 'a' id, 'hi' comment_text, timestamp'2026-10-01' posted_at, "
-                                   f"timestamp'{day}' received_at"), batch_id)
-    assert sink.deliveries(spark).count() == 1
+def at(minutes):
+    return T0 + dt.timedelta(minutes=minutes)
+
+
+def arrive(spark, folder, files):
+    for rows in files:
+        data = [(i, t, at(p), at(r)) for i, t, p, r in rows]
+        spark.createDataFrame(data, QUEUE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+
+@pytest.fixture
+def resumed(spark):
+    """Runs a job on the first two files, then again, in place, once the others have arrived."""
+    def run(job, *args):
+        source, table = fresh_folder(spark, "arrivals"), fresh_folder(spark, "table")
+        arrive(spark, source, FILES[:2])
+        job(spark, *args, source, table)
+        arrive(spark, source, FILES[2:])
+        job(spark, *args, source, table)
+        return job(spark, *args, source, table)
+    return run
+
+
+def test_each_comment_is_emitted_once_at_its_first_delivery(resumed):
+    rows = resumed(jobs.stream_first_deliveries).collect()
+    assert sorted((r.id, r.comment_text, r.received_at) for r in rows) == [
+        ("a", "hello", at(1)), ("b", "late one", at(2)), ("c", "x", at(6)), ("d", "y", at(62)), ("e", "z", at(200)),
+        ("f", "w", at(90001))]
+
+
+def test_latest_comments_and_hourly_volume(resumed):
+    deliveries = resumed(jobs.stream_deliveries)
+    latest = {r.id: tuple(r)[1:] for r in queue.latest_comments(deliveries).collect()}
+    assert latest["a"] == ("hello again", at(60), at(1), at(9), 3)
+    assert latest["c"] == ("x", at(5), at(6), at(90000), 2) and len(latest) == 6
+    hours = {r.window_start: tuple(r)[1:] for r in queue.volume_by_hour(deliveries).collect()}
+    # Comment a was posted in two hours by its deliveries; b, e and f first arrived late.
+    assert hours == {at(-3000): (1, 1, 1), at(0): (2, 4, 0), at(60): (4, 4, 2)}
+
+
+@pytest.mark.parametrize("job", [jobs.stream_first_deliveries, jobs.stream_deliveries])
+def test_a_batch_written_but_not_recorded_is_not_repeated(spark, tmp_path, job):
+    source, table = str(tmp_path / "arrivals"), str(tmp_path / "table")
+    arrive(spark, source, FILES)
+    before = sorted(job(spark, source, table).collect())
+    for name in ("4", ".4.crc"):  # as after a crash right after the last file was written
+        os.remove(tmp_path / "table_checkpoint" / "commits" / name)
+    assert sorted(job(spark, source, table).collect()) == before
+
+
+def test_scoring_resumes_with_loaded_models(spark, resumed):
+    labeled = spark.createDataFrame([(f"{k:016x}", "bad words" if k % 3 else "x y z", *[int(k % 3 > 0)] * 6)
+                                     for k in range(30)], ["id", "comment_text", *COMMENT_LABELS])
+    fitted, folder = comments.fit_text_models(labeled), fresh_folder(spark, "models")
+    fitted.save(folder)
+    scores = queue.latest_scores(resumed(lambda s, m, *rest: jobs.stream_scores(s, comments.TextModels.load(m), *rest), folder))
+    latest = queue.latest_comments(resumed(jobs.stream_deliveries)).withColumnRenamed("last_received_at", "received_at")
+    want = fitted.score(latest, keep=("id", "posted_at", "received_at")).select(scores.columns)
+    assert sorted(scores.collect()) == sorted(want.collect()) and scores.count() == 36
+    rates = {r.window_start: r.n_comments for r in queue.flag_rate_by_hour(scores).collect()}
+    assert rates == {at(-3000): 1, at(0): 1, at(60): 4}
