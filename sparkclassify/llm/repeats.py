@@ -5,7 +5,10 @@ Equal strings have the same smallest hash, so they meet under it wherever they s
 Neighbouring starts with one hash form a stretch. Most stretches are settled by counts
 alone: a hash with a single stretch has no repeats, and a stretch that occurs twice as a
 whole is repeated throughout. The rest, where passages begin, end or were edited, is
-gathered in shards of bounded size. There a Burrows-Wheeler transform is searched by
+gathered in shards of bounded size. A hash with more distinct stretches than a shard should
+hold, as under a footer of very many documents, is divided first: its strings are filed anew
+by longer pieces, in the end by the whole string, so that different surroundings part and
+equal strings still meet. In each shard a Burrows-Wheeler transform is searched by
 backward extension, breadth first: strings grow by one byte per round, each round gives
 the places where neighbouring suffixes share exactly that many bytes, and the search stops
 at ``least``. Suffixes without such a place by then share at least ``least`` bytes.
@@ -29,6 +32,7 @@ from sparkclassify.sources.scratch import materialize
 BLOCK_BYTES = 1 << 18
 STRETCH_STARTS = 1024
 SHARD_BYTES = 2 << 20
+KEYS_PER_SHARD = 8  # at least; a hash with more bytes than its part of a shard is divided
 BOUNDARY = 0xFF  # never part of UTF-8 text
 _BYTE_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -64,10 +68,9 @@ def _sliding_least(values: np.ndarray, window: int) -> np.ndarray:
     return np.minimum(least[:len(values) - window + 1], least[window - width:])
 
 
-def _stretches(texts: list[bytes], least: int) -> Iterator[tuple[int, int, int, int, int, bool]]:
+def _stretches(texts: list[bytes], least: int, piece: int) -> Iterator[tuple[int, int, int, int, int, bool]]:
     """Text number, first start, number of starts, smallest hash, hash of the stretch's bytes
     and whether it may repeat within itself, for all stretches of the texts."""
-    piece = least // 2
     window = least - piece + 1
     data = np.frombuffer(b"".join(texts), np.uint8)
     ends = np.cumsum([len(t) for t in texts])
@@ -92,8 +95,8 @@ def _stretches(texts: list[bytes], least: int) -> Iterator[tuple[int, int, int,
                    xxhash.xxh3_64_intdigest(view[begin:begin + count + least - 1]) - (1 << 63), inner)
 
 
-def find_stretches(documents: DataFrame, least: int) -> DataFrame:
-    """All stretches of all texts (columns ``doc_id``, ``text``)."""
+def find_stretches(documents: DataFrame, least: int, piece: int) -> DataFrame:
+    """All stretches of all texts (columns ``doc_id``, ``text``), filed by pieces of ``piece`` bytes."""
     names = ["doc_id", "start", "n_starts", "key", "content", "inner"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +104,7 @@ def find_stretches(documents: DataFrame, least: int) -> DataFrame:
             block, ids, offsets, size = [], [], [], 0
 
             def rows():
-                found = list(_stretches(block, least))
+                found = list(_stretches(block, least, piece))
                 columns = list(zip(*found)) if found else [[]] * 6
                 return pa.RecordBatch.from_arrays([
                     pa.array([ids[k] for k in columns[0]], pa.int64()),
@@ -188,14 +191,8 @@ def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
 SPANS = T.ArrayType(T.StructType([T.StructField("at", T.LongType()), T.StructField("n", T.LongType())]))
 
 
-def _settle(documents: DataFrame, unclear: DataFrame, least: int) -> DataFrame:
-    """Repeated starts of the unclear stretches: ``key``, ``content`` and ``runs``, relative to
-    the stretch. Each distinct stretch is read from one document and searched once."""
-    samples = materialize(
-        unclear.groupBy("key", "content").agg(F.count("*").alias("copies"),
-                                              F.min(F.struct("doc_id", "start", "n_starts")).alias("at"))
-        .select("key", "content", "copies", "at.*"), label="stretch-samples")
-    total = samples.agg(F.sum(F.col("n_starts") + least - 1).alias("bytes")).first()["bytes"] or 0
+def _stretch_bytes(documents: DataFrame, samples: DataFrame, least: int) -> DataFrame:
+    """The sampled stretches read from their documents: ``key``, ``content``, ``copies``, ``bytes``."""
     wanted = samples.groupBy("doc_id").agg(F.collect_list(F.struct("key", "content", "copies", "start", "n_starts")).alias("wanted"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,10 +205,28 @@ def _settle(documents: DataFrame, unclear: DataFrame, least: int) -> DataFrame:
                     [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
                     ["key", "content", "copies", "bytes"])
 
-    n_shards = 1 + total // SHARD_BYTES
-    pieces = (documents.join(wanted, "doc_id").select("text", "wanted")
-              .mapInArrow(cut, "key long, content long, copies long, bytes binary")
-              .withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(n_shards))))
+    return (documents.join(wanted, "doc_id").select("text", "wanted")
+            .mapInArrow(cut, "key long, content long, copies long, bytes binary"))
+
+
+def _settle(documents: DataFrame, unclear: DataFrame, least: int, piece: int) -> DataFrame:
+    """Repeated starts of the unclear stretches: ``key``, ``content`` and ``runs``, relative to
+    the stretch. Each distinct stretch is read from one document and searched once."""
+    samples = materialize(
+        unclear.groupBy("key", "content").agg(F.count("*").alias("copies"),
+                                              F.min(F.struct("doc_id", "start", "n_starts")).alias("at"))
+        .select("key", "content", "copies", "at.*"), label="stretch-samples")
+    sizes = samples.groupBy("key").agg(F.sum(F.col("n_starts") + least - 1).alias("bytes"))
+    # Under the hash of a whole string only runs of a single byte differ, by their lengths.
+    large = F.col("bytes") > (SHARD_BYTES // KEYS_PER_SHARD) if piece < least else F.lit(False)
+    total = sizes.agg(F.sum(F.when(~large, F.col("bytes"))).alias("small"), F.count_if(large).alias("n_large")).first()
+    small = samples
+    if total["n_large"]:
+        large_keys = materialize(sizes.where(large).select("key"), label="large-keys")
+        small = samples.join(large_keys, "key", "left_anti")
+
+    n_shards = 1 + (total["small"] or 0) // SHARD_BYTES
+    pieces = _stretch_bytes(documents, small, least).withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(n_shards)))
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         joined = bytes([BOUNDARY]).join(rows["bytes"]) + bytes([BOUNDARY])
@@ -225,8 +240,51 @@ def _settle(documents: DataFrame, unclear: DataFrame, least: int) -> DataFrame:
 
     schema = T.StructType([T.StructField("key", T.LongType()), T.StructField("content", T.LongType()),
                            T.StructField("runs", SPANS)])
-    return materialize(pieces.groupBy("shard").applyInPandas(search, schema).where(F.size("runs") > 0),
+    runs = materialize(pieces.groupBy("shard").applyInPandas(search, schema).where(F.size("runs") > 0),
                        label="repeated-runs")
+    if not total["n_large"]:
+        return runs
+    divided = _divide(documents, samples.join(large_keys, "key", "left_semi"), least, piece)
+    return runs.unionByName(divided)
+
+
+def _divide(documents: DataFrame, samples: DataFrame, least: int, piece: int) -> DataFrame:
+    """What ``_settle`` returns, for hashes with too many distinct stretches for one shard: the
+    stretches are taken as texts of their own, whose strings are filed by longer pieces."""
+    texts = materialize(_stretch_bytes(documents, samples, least)
+                        .select(F.monotonically_increasing_id().alias("doc_id"), "key", "content", "copies",
+                                F.col("bytes").alias("text")), label="large-stretches")
+    longer = least + 1 - max(1, (least - piece + 1) // 16)
+
+    @F.pandas_udf(SPANS)
+    def joined(runs: pd.Series) -> pd.Series:
+        """Fewest runs over the same bytes."""
+        return pd.Series([[(a, b - a - least + 1) for a, b in _merge(found, least)] for found in runs])
+
+    found = (_repeated_runs(texts.select("doc_id", "text"), least, longer)
+             .groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("runs"))
+             .select("doc_id", joined("runs").alias("runs")))
+    throughout = F.array(F.struct(F.lit(0).cast("long").alias("at"),
+                                  (F.octet_length("text") - (least - 1)).cast("long").alias("n")))
+    return (texts.join(found, "doc_id", "left")
+            .select("key", "content", F.when(F.col("copies") > 1, throughout).otherwise(F.col("runs")).alias("runs"))
+            .where(F.col("runs").isNotNull()))
+
+
+def _repeated_runs(texts: DataFrame, least: int, piece: int) -> DataFrame:
+    """Starts of all strings of ``least`` bytes that have another start in the texts, as runs:
+    ``doc_id``, first start ``at`` and number of starts ``n``."""
+    stretches = materialize(find_stretches(texts, least, piece), label="stretches")
+    shared = (stretches.groupBy("key").agg(
+        F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("mixed"), F.max("inner").alias("inner"))
+        .where("n > 1 or inner").select("key", (F.col("mixed") | F.col("inner")).alias("unclear")))
+    shared = materialize(stretches.join(materialize(shared, label="shared-keys"), "key"), label="shared-stretches")
+    unclear = shared.where("unclear")
+    runs = _settle(texts, unclear, least, piece)
+    return (shared.where("not unclear").select("doc_id", F.col("start").alias("at"), F.col("n_starts").alias("n"))
+            .unionByName(unclear.join(runs, ["key", "content"])
+                         .select("doc_id", "start", F.explode("runs").alias("run"))
+                         .select("doc_id", (F.col("start") + F.col("run.at")).alias("at"), F.col("run.n").alias("n"))))
 
 
 def _merge(runs: list, least: int) -> list[list[int]]:
@@ -252,18 +310,7 @@ def remove_repeats(documents: DataFrame, least: int = 400, id_col: str = "doc_id
     """
     rows = document_rows(documents, id_col)
     texts = rows.documents.select(F.col(ROW_ID).alias("doc_id"), F.col(text_col).alias("text"))
-    stretches = materialize(find_stretches(texts, least), label="stretches")
-    shared = (stretches.groupBy("key").agg(
-        F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("mixed"), F.max("inner").alias("inner"))
-        .where("n > 1 or inner").select("key", (F.col("mixed") | F.col("inner")).alias("unclear")))
-    shared = materialize(stretches.join(materialize(shared, label="shared-keys"), "key"), label="shared-stretches")
-    unclear = shared.where("unclear")
-    runs = _settle(texts, unclear, least)
-    starts = (shared.where("not unclear").select("doc_id", F.col("start").alias("at"), F.col("n_starts").alias("n"))
-              .unionByName(unclear.join(runs, ["key", "content"])
-                           .select("doc_id", "start", F.explode("runs").alias("run"))
-                           .select("doc_id", (F.col("start") + F.col("run.at")).alias("at"), F.col("run.n").alias("n"))))
-    by_document = starts.groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("runs"))
+    by_document = _repeated_runs(texts, least, least // 2).groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("runs"))
 
     result = T.StructType([T.StructField("n_bytes", T.LongType()), T.StructField("n_removed", T.LongType()),
                            T.StructField("n_spans", T.LongType()), T.StructField("kept", T.BinaryType())])

@@ -109,9 +109,8 @@ def test_contamination_and_loose_matches(spark):
     assert decontaminate.contamination(documents(spark, []), items).count() == 0
 
 
-def test_repeated_passages_are_cut(spark, prose):
-    least = 60
-    data = [(t or "").encode() for t in prose]
+def cut_by_counting(texts, least):
+    data = [(t or "").encode() for t in texts]
     seen = Counter(d[k:k + least] for d in data for k in range(len(d) - least + 1))
     want = {}
     for k, d in enumerate(data):
@@ -121,6 +120,33 @@ def test_repeated_passages_are_cut(spark, prose):
                 gone[at:at + least] = True
         runs = int(np.count_nonzero(np.diff(np.r_[0, gone.astype(int)]) == 1))
         want[k] = (len(d), int(gone.sum()), runs, np.frombuffer(d, np.uint8)[~gone].tobytes())
-    rows = repeats.remove_repeats(documents(spark, prose), least).collect()
-    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == want
-    assert repeats.remove_repeats(documents(spark, []), least).count() == 0
+    return want
+
+
+def cut_by_search(spark, texts, least):
+    rows = repeats.remove_repeats(documents(spark, texts), least).collect()
+    return {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows}
+
+
+def test_repeated_passages_are_cut(spark, prose):
+    assert cut_by_search(spark, prose, 60) == cut_by_counting(prose, 60)
+    assert repeats.remove_repeats(documents(spark, []), 60).count() == 0
+
+
+def test_a_passage_of_very_many_documents_is_searched_in_bounded_shards(spark, prose, monkeypatch):
+    search, shard_bytes = repeats.repeated_starts, 16 << 10
+
+    def bounded_search(data, least):
+        assert len(data) <= 4 * shard_bytes, f"{len(data)} bytes in one shard"
+        return search(data, least)
+
+    monkeypatch.setattr(repeats, "SHARD_BYTES", shard_bytes)
+    monkeypatch.setattr(repeats, "repeated_starts", bounded_search)
+    pick = random.Random(5)
+
+    def letters(n):
+        return "".join(pick.choices("abcdefgh", k=n))
+
+    footer = letters(150)  # made up, between letters that differ in every document
+    texts = [letters(70) + footer[pick.choice((0, 0, 9)):] + letters(70) for _ in range(2000)] + prose
+    assert cut_by_search(spark, texts, 60) == cut_by_counting(texts, 60)
