@@ -49,8 +49,8 @@ def test_phrases(items: DataFrame, window: int = WINDOW_WORDS, id_col: str = "it
 
 def _phrase_terms(phrases: DataFrame) -> DataFrame:
     """Index form of every phrase word with its offset."""
-    return phrases.select("phrase", "n_phrase_words",
-                          F.posexplode(F.split(F.lower("phrase"), " ")).alias("offset", "term"))
+    return (phrases.select("phrase", "n_phrase_words", F.posexplode(F.split("phrase", " ")).alias("offset", "term"))
+            .withColumn("term", F.lower("term")))
 
 
 def build_postings(documents: DataFrame, phrases: DataFrame, id_col: str = "doc_id",
@@ -59,13 +59,14 @@ def build_postings(documents: DataFrame, phrases: DataFrame, id_col: str = "doc_
     the phrases use. The posting of the empty term stands at the document's end.
 
     Terms are in lower case throughout, a coarser form than the words compared later, so no
-    phrase is missed.
+    phrase is missed. Each word is lower-cased by itself, as the form of a Greek sigma depends
+    on the characters around it.
     """
     end = documents.sparkSession.createDataFrame([("",)], "term string")
     terms = materialize(_phrase_terms(phrases).select("term").union(end).distinct(), label="terms")
-    words = F.concat(_words(F.lower(F.col(text_col))), F.array(F.lit("")))
+    words = F.concat(_words(F.col(text_col)), F.array(F.lit("")))
     return materialize(documents.select(F.col(id_col).alias("doc_id"), F.posexplode(words).alias("position", "term"))
-                       .join(terms, "term").select("doc_id", "position", "term"), label="postings")
+                       .withColumn("term", F.lower("term")).join(terms, "term").select("doc_id", "position", "term"), label="postings")
 
 
 def rarest_terms(postings: DataFrame, phrases: DataFrame, rare: int = RARE_WORDS) -> DataFrame:

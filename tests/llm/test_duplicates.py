@@ -109,6 +109,13 @@ def test_contamination_and_loose_matches(spark):
     assert decontaminate.contamination(documents(spark, []), items).count() == 0
 
 
+def test_copies_of_greek_capitals_are_found(spark):
+    texts = ["ΟΔΟΣ.ΑΒ", "Α.Σ. ΑΒ", "ΟΔΟΣ"]
+    items = spark.createDataFrame([(1, texts[0]), (2, texts[1])], "item_id long, text string")
+    found = decontaminate.contamination(documents(spark, texts), items).collect()
+    assert {r.doc_id: r.item_ids for r in found} == {0: ["1"], 1: ["2"], 2: []}
+
+
 def cut_by_counting(texts, least):
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[k:k + least] for d in data for k in range(len(d) - least + 1))
