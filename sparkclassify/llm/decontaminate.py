@@ -85,15 +85,14 @@ def rarest_terms(postings: DataFrame, phrases: DataFrame, rare: int = RARE_WORDS
 def _placed(postings: DataFrame, rarest: DataFrame) -> DataFrame:
     """Postings of the rare words, moved back to where their phrase would start."""
     lists = rarest.select("term", "offset", "rarity", "n_lists", "n_phrase_words", F.xxhash64("phrase").alias("phrase_key"))
-    return (postings.join(lists, "term").withColumn("start", F.col("position") - F.col("offset"))
-            .where("start >= 0"))
+    return postings.join(lists, "term").withColumn("start", F.col("position") - F.col("offset"))
 
 
 def phrase_matches(documents: DataFrame, postings: DataFrame, phrases: DataFrame, rarest: DataFrame,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every exact occurrence: ``doc_id``, ``start`` (word position from 0),
     ``n_phrase_words``, ``phrase`` and ``items``."""
-    starts = (_placed(postings, rarest).groupBy("doc_id", "start", "phrase_key", "n_phrase_words", "n_lists")
+    starts = (_placed(postings, rarest).where("start >= 0").groupBy("doc_id", "start", "phrase_key", "n_phrase_words", "n_lists")
               .agg(F.count("*").alias("n")).where("n >= n_lists")
               .groupBy("doc_id").agg(F.collect_set(F.struct("start", "n_phrase_words")).alias("starts")))
     texts = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
@@ -109,7 +108,8 @@ def phrase_matches(documents: DataFrame, postings: DataFrame, phrases: DataFrame
 def proximity_matches(postings: DataFrame, phrases: DataFrame, rarest: DataFrame, slack: int = 5) -> DataFrame:
     """Loose occurrences: the rare words of a phrase all stand within ``slack`` words of
     their place relative to the rarest one. Columns ``doc_id``, ``start``, ``phrase``,
-    ``items``; exact occurrences are included."""
+    ``items``; exact occurrences are included. A document that begins in mid-phrase has a
+    negative ``start``."""
     placed = _placed(postings, rarest).select("doc_id", "start", "phrase_key", "rarity", "n_lists",
                                               F.floor(F.col("start") / (slack + 1)).alias("band"))
     lead = placed.where("rarity = 1").select(

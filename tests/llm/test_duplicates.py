@@ -116,6 +116,14 @@ def test_copies_of_greek_capitals_are_found(spark):
     assert {r.doc_id: r.item_ids for r in found} == {0: ["1"], 1: ["2"], 2: []}
 
 
+def test_loose_matches_at_the_start_of_a_document(spark):
+    docs = documents(spark, ["b c d e f", "a a a a"])
+    phrases = decontaminate.test_phrases(spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string"))
+    postings = decontaminate.build_postings(docs, phrases)
+    near = decontaminate.proximity_matches(postings, phrases, decontaminate.rarest_terms(postings, phrases))
+    assert [(r.doc_id, r.start) for r in near.collect()] == [(0, -1)]
+
+
 def cut_by_counting(texts, least):
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[k:k + least] for d in data for k in range(len(d) - least + 1))
