@@ -290,13 +290,16 @@ def rated_labels(labels: DataFrame, queue: DataFrame) -> DataFrame:
 
 
 def label_metrics(scores: DataFrame, truth: DataFrame) -> DataFrame:
-    """(label, n_rated, n_positive, auc, accuracy, weighted_*) of scores against ratings."""
+    """(label, n_rated, n_positive, auc, accuracy, weighted_*) of scores against ratings, one row
+    per comment label; without any rating its counts are 0 and its metrics NULL."""
     joined = scores.join(truth, ["id", "label"]).withColumnRenamed("label", "label_name")
     auc = metrics.roc_auc(joined, "actual", "probability", by=["label_name"])
     m = metrics.classification_metrics(joined, "actual", "prediction", by=["label_name"])
-    return (auc.join(m, "label_name")
-               .select(F.col("label_name").alias("label"), F.col("n").alias("n_rated"), F.col("n_pos").alias("n_positive"), "auc",
-                       "accuracy", "weighted_f1", "weighted_precision", "weighted_recall"))
+    labels = scores.sparkSession.createDataFrame([(c,) for c in COMMENT_LABELS], "label_name string")
+    none = F.lit(0).cast("long")
+    return (labels.join(auc.join(m, "label_name"), "label_name", "left")
+               .select(F.col("label_name").alias("label"), F.coalesce("n", none).alias("n_rated"),
+                       F.coalesce("n_pos", none).alias("n_positive"), "auc", "accuracy", "weighted_f1", "weighted_precision", "weighted_recall"))
 
 
 def queue_label_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

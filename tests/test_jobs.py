@@ -89,6 +89,16 @@ def test_queue_auc_equals_pairwise_count(spark, small_dir):
         assert math.isclose(got[label], want, rel_tol=1e-12), label
 
 
+def test_a_label_without_ratings_keeps_its_row(spark):
+    scores = spark.createDataFrame([("a", c, 0.9, 1.0) for c in COMMENT_LABELS],
+                                   "id string, label string, probability double, prediction double")
+    ratings = spark.createDataFrame([("a", *[-1 if c == "threat" else 1 for c in COMMENT_LABELS])],
+                                    "id string, " + ", ".join(f"{c} int" for c in COMMENT_LABELS))
+    rows = comments.label_metrics(scores, comments.rated_labels(ratings, scores)).collect()
+    assert {r.label: (r.n_rated, r.n_positive, r.accuracy) for r in rows} == {
+        c: (0, 0, None) if c == "threat" else (1, 1, 1.0) for c in COMMENT_LABELS}
+
+
 def test_random_split_query_bounds(spark, small_dir):
     from sparkclassify.plans import census
     counts = {r["fold"]: r["n_rows"] for r in census.random_split_unkeyed(spark, small_dir).collect()}
