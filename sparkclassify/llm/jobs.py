@@ -1,6 +1,6 @@
-"""Jobs over a folder of tables: ``documents``, ``labels`` and ``benchmark``.
+"""Jobs over a folder of tables: ``documents``, ``labels``, ``benchmark`` and ``embeddings``.
 
-Each takes the session and the folder and returns one row per document.
+Each takes the session and the folder and returns one row per document unless it says otherwise.
 """
 
 from __future__ import annotations
@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkclassify.llm import (byte_bpe, decontaminate, exact_dedup, language, licenses, piece_counts, quality, repeats,
-                               simhash, toxicity)
+from sparkclassify.llm import (byte_bpe, decontaminate, exact_dedup, language, licenses, packing, piece_counts, quality,
+                               ranked_search, repeats, simhash, toxicity, whitening)
 from sparkclassify.llm.words import held_out
 from sparkclassify.sources.tables import read_table
 
@@ -107,3 +107,23 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     the digest of what is left without them."""
     cut = repeats.remove_repeats(read_table(spark, data_dir, "documents"), least=400)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four strongest components of the distinct embeddings, scaled to
+    unit variance: one row per vector and component."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"), components=4)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best: one row per item and rank."""
+    index = ranked_search.build_index(read_table(spark, data_dir, "documents"))
+    return ranked_search.search_index(index, read_table(spark, data_dir, "benchmark"), k=10)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens in training sequences of 2048: one row per piece, with a
+    checksum of its ids."""
+    packed = packing.pack(read_table(spark, data_dir, "documents"), byte_bpe.read_ranks(), end_id=1, tokens=2048)
+    return packed.select("doc_id", "start", "length", F.crc32("token_bytes").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")

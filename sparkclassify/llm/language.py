@@ -9,19 +9,19 @@ row's contribution to every language is worked out once before scoring.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import regex
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BUCKETS = 1 << 16
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 # ASCII letters in lower case, bytes of other characters as they are, the rest spaces.
 _LETTER_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else 32
                       for c in range(256))
@@ -48,10 +48,8 @@ def _blocks(text: str) -> Iterator[np.ndarray]:
     """Pieces of the whole text, a bounded block of it at a time."""
     words = b" ".join(text.lower().encode("utf-8", "replace").translate(_LETTER_BYTES).split())
     data = np.frombuffer(b" " + words + b" ", dtype=np.uint8)
-    for start in range(0, len(data) - 3, BLOCK_BYTES):
-        block = data[start:start + BLOCK_BYTES + 3]
-        if len(block) > 3:
-            yield _pieces(block)
+    for start in range(0, max(len(data) - 3, 1) if words else 0, BLOCK_BYTES):
+        yield _pieces(data[start:start + BLOCK_BYTES + 3])
 
 
 def _has_letter(text: str | None) -> bool:
@@ -158,17 +156,26 @@ def fit(buckets: list[np.ndarray], shares: list[np.ndarray], languages: list[str
     return LanguageModel(names, contributions, bias, sharpness, least)
 
 
-def learn(documents: DataFrame, sample: int = 4000, id_col: str = "doc_id", text_col: str = "text",
+def learn(documents: DataFrame, sample: int = 4000, least: int = 50, id_col: str = "doc_id", text_col: str = "text",
           lang_col: str = "lang") -> LanguageModel:
-    """Fit on at most ``sample`` documents with a known language, taken in the order of a
-    hash of the id. Only the sample's piece shares reach the driver."""
+    """Fit on a bounded sample of the documents with a known language: every language gets the
+    same share of ``sample``, and ``least`` documents at least, so that rare ones are learned too.
+
+    Within a language, documents are taken in the order of a hash of the id. Those without an
+    id or letters are not learned from, those with a repeated id all are, and other columns are
+    ignored. Only the sample's piece shares reach the driver."""
     key = F.col(id_col)
-    known = documents.where(key.isNotNull() & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
+    known = (documents.where(key.isNotNull() & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
+             .select(key.alias("id"), F.col(lang_col).alias("lang")))
+    n_languages = known.agg(F.count_distinct("lang")).first()[0]
+    share = max(least, sample // max(n_languages, 1))
     # Ids are chosen before texts are read, so that only the sample's texts are cut to pieces.
-    chosen = (known.select(key.alias("id"), F.col(lang_col).alias("lang"))
-              .orderBy(F.xxhash64("id"), "id").limit(sample))
-    rows = (documents.select(key.alias("id"), F.col(text_col).alias("text")).join(chosen, "id")
+    # No filter may follow on the pieces: Spark would move it, and the cutting, to every text.
+    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
+    chosen = known.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= share).select("id", "lang")
+    rows = (documents.select(key.alias("id"), F.col(text_col).alias("text")).join(chosen.distinct(), "id")
             .select("id", "lang", piece_shares("text").alias("pieces"))
-            .select("id", "lang", "pieces.*").where(F.size("buckets") > 0).toArrow().sort_by("id"))
-    return fit([np.asarray(b) for b in rows["buckets"].to_numpy()],
-               [np.asarray(s) for s in rows["shares"].to_numpy()], rows["lang"].to_pylist())
+            .select("id", "lang", "pieces.*").toArrow().sort_by([("id", "ascending"), ("lang", "ascending")]))
+    examples = [(np.asarray(b), np.asarray(s), lang) for b, s, lang in zip(
+        rows["buckets"].to_numpy(), rows["shares"].to_numpy(), rows["lang"].to_pylist()) if len(b)]
+    return fit(*map(list, zip(*examples))) if examples else fit([], [], [])

@@ -34,7 +34,7 @@ class _WordCodes(dict):
             self.clear()
         plain = word[:-1] if word[-1] in SENTENCE_MARKS else word
         if not plain.isalnum():
-            form = "<symbols>" + _SYMBOLS.sub("w", word)[:16]
+            form = "<symbols>" + _SYMBOLS.sub("w", word)
         elif len(plain) > 2 and plain.isupper():
             form = "<capitals>"
         else:
@@ -114,7 +114,7 @@ def fit(examples: list[np.ndarray], labels: np.ndarray, passes: int = 2, alpha:
     return QualityModel(w[:-1].astype(np.float32), float(w[-1]))
 
 
-def learn(documents: DataFrame, labels: DataFrame, sample: int = 6000, id_col: str = "doc_id",
+def learn(documents: DataFrame, labels: DataFrame, sample: int = 12000, id_col: str = "doc_id",
           text_col: str = "text", label_col: str = "quality") -> QualityModel:
     """Fit on at most ``sample`` labelled documents, taken in the order of a hash of the id.
 
@@ -127,5 +127,5 @@ def learn(documents: DataFrame, labels: DataFrame, sample: int = 6000, id_col: s
     rows = (documents.select(id_col, F.col(text_col).alias("text")).join(chosen, id_col)
             .select(F.xxhash64(key).alias("place"), key.alias("id"), "label", ngram_buckets("text").alias("buckets"))
             .toArrow().sort_by([("place", "ascending"), ("id", "ascending")]))
-    examples = [np.asarray(b, dtype=np.int64) for b in rows["buckets"].to_numpy()]
+    examples = [np.asarray(b) for b in rows["buckets"].to_numpy()]
     return fit(examples, rows["label"].to_numpy())

@@ -98,14 +98,15 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     prior = min(max(prior, 1e-4), 0.9)
     seen = np.bincount(np.concatenate(toxic), minlength=BUCKETS)
     kept = np.flatnonzero(seen >= min(min_documents, len(toxic)))
-    slot = np.full(BUCKETS, -1, dtype=np.int64)
+    slot = np.full(BUCKETS, -1, dtype=np.int32)
     slot[kept] = np.arange(len(kept))
 
     def matrix(documents):
-        counts = np.array([len(d) for d in documents], dtype=np.int64)
-        columns = slot[np.concatenate(documents)] if counts.sum() else np.zeros(0, np.int64)
-        rows = np.repeat(np.arange(len(documents)), counts)
-        return rows[columns >= 0], columns[columns >= 0], len(documents)
+        """Row and column numbers of the entries, document by document, so that buckets
+        without a slot take no room."""
+        columns = [found[found >= 0] for found in (slot[d] for d in documents)]
+        rows = np.repeat(np.arange(len(documents), dtype=np.int32), [len(c) for c in columns])
+        return rows, np.concatenate(columns), len(documents)
 
     def logits(data, w):
         rows, columns, n = data
@@ -118,7 +119,7 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     def sigmoid(x):
         return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
-    positive, other = matrix(toxic), matrix(unlabelled or [np.zeros(0, np.int64)])
+    positive, other = matrix(toxic), matrix(unlabelled or [np.zeros(0, np.int32)])
 
     def minimise(allowed, penalty):
         """Weights of the allowed slots; the last slot is the bias, which has no penalty."""
@@ -143,7 +144,7 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     return ToxicityModel(weights, bias)
 
 
-def learn(documents: DataFrame, labels: DataFrame, sample: int = 3000, id_col: str = "doc_id",
+def learn(documents: DataFrame, labels: DataFrame, sample: int = 6000, id_col: str = "doc_id",
           text_col: str = "text", label_col: str = "toxic", prior: float | None = None) -> ToxicityModel:
     """Fit the model on at most ``sample`` toxic and ``2 * sample`` unlabelled documents.
 
