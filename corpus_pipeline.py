@@ -24,28 +24,29 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(model.score(F.col("text")) < 0.5)
 
 
-def _only(rows: DataFrame, chosen: DataFrame, columns: list[str]) -> DataFrame:
-    return rows.join(chosen.select(ROW_ID), ROW_ID, "left_semi").select(*columns)
+def _without(rows: DataFrame, dropped: DataFrame, columns: list[str]) -> DataFrame:
+    """Few rows are dropped as a rule, so their ids are what is sent around, not the texts."""
+    return rows.join(dropped.select(ROW_ID), ROW_ID, "left_anti").select(*columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with the same text the one with the largest id."""
     rows = document_rows(docs).documents
-    return _only(rows, exact_dedup.mark_copies(rows, ROW_ID).where("kept"), docs.columns)
+    return _without(rows, exact_dedup.mark_copies(rows, ROW_ID).where("not kept"), docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each near-duplicate group the document with the smallest id."""
     rows = document_rows(docs).documents
     groups = simhash.near_duplicate_groups(rows, shingle_words=3, max_bits=3, id_col=ROW_ID)
-    return _only(rows, groups.where(F.col(ROW_ID) == F.col("component_id")), docs.columns)
+    return _without(rows, groups.where(F.col(ROW_ID) != F.col("component_id")), docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any ten-word window of a benchmark item."""
     rows = document_rows(docs).documents
     found = decontaminate.contamination(rows, read_table(spark, sf_dir, "benchmark"), id_col=ROW_ID)
-    return _only(rows, found.where("not contaminated"), docs.columns)
+    return _without(rows, found.where("contaminated"), docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
