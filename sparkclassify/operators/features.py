@@ -2,11 +2,11 @@
 
 Category dictionaries are computed as a distributed count per (column, value)
 with map-side partial aggregation, numbered by falling training frequency with
-ties by ascending binary string order. Only the dictionaries (bounded by the
-number of distinct categories, checked against ``max_categories``) reach the
-driver, where they become MLlib ``StringIndexerModel``s. Encoding itself is the
-standard MLlib chain (indexer, one-hot encoder, vector assembler), so every row
-is transformed inside the JVM.
+ties by ascending binary string order. Only the dictionaries reach the driver: they
+have one entry per coefficient of a model fitted on them, which stands there as well.
+Encoding is the standard MLlib chain (one string indexer for all columns, one-hot encoder,
+vector assembler), which numbers categories in the same way, so every row is transformed
+inside the JVM.
 
 Unseen values and NULL index to k (one past the last category); the one-hot
 encoder drops that last slot, so an unseen category is an all-zero block while
@@ -18,14 +18,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkclassify.operators.profiling import category_cells
 
-MAX_CATEGORIES = 100_000
-
 
 def category_dictionary(train: DataFrame, cols: Sequence[str]) -> DataFrame:
     """(column_name, category, n_train, category_index, n_categories) from training rows.
@@ -41,19 +39,6 @@ def category_dictionary(train: DataFrame, cols: Sequence[str]) -> DataFrame:
                               .cast("int")))
 
 
-def collect_dictionaries(dictionary: DataFrame, cols: Sequence[str],
-                         max_categories: int = MAX_CATEGORIES) -> dict[str, list[str]]:
-    """Category lists per column, in index order; refuses implausibly large dictionaries."""
-    rows = dictionary.select("column_name", "category", "category_index").limit(max_categories + 1).collect()
-    if len(rows) > max_categories:
-        raise ValueError(f"more than max_categories={max_categories} categories in total; "
-                         "these columns look like identifiers, not categories")
-    out: dict[str, list[str]] = {c: [] for c in cols}
-    for r in sorted(rows, key=lambda r: (r["column_name"], r["category_index"])):
-        out[r["column_name"]].append(r["category"])
-    return out
-
-
 @dataclass
 class TabularEncoder:
     """Fitted encoding state: category lists, label classes and the MLlib chain."""
@@ -61,6 +46,7 @@ class TabularEncoder:
     categorical: list[str]
     numeric: list[str]
     categories: dict[str, list[str]]
+    indexer: StringIndexerModel | None = None
     label_col: str | None = None
     label_classes: list[str] = field(default_factory=list)
     features_col: str = "features"
@@ -74,16 +60,9 @@ class TabularEncoder:
     def widths(self) -> dict[str, int]:
         return {c: len(self.categories[c]) for c in self.categorical}
 
-    def indexers(self) -> list[StringIndexerModel]:
-        """One indexer per column (unseen and NULL map to k)."""
-        return [StringIndexerModel.from_labels(self.categories[c], inputCol=c, outputCol=o,
-                                               handleInvalid="keep")
-                for c, o in zip(self.categorical, self.index_cols())]
-
     def index(self, df: DataFrame) -> DataFrame:
-        for model in self.indexers():
-            df = model.transform(df)
-        return df
+        """Adds each column's category index; unseen values and NULL map to k."""
+        return self.indexer.transform(df) if self.categorical else df
 
     def label_indexer(self, output_col: str = "label", keep_unseen_label: bool = False) -> StringIndexerModel:
         """Label classes 0..k-1; an unseen value is an error, or class k with ``keep_unseen_label``.
@@ -126,16 +105,16 @@ def label_dictionary(train: DataFrame, label_col: str) -> DataFrame:
 
 
 def fit_tabular_encoder(train: DataFrame, categorical: Sequence[str], numeric: Sequence[str],
-                        label_col: str | None = None, max_categories: int = MAX_CATEGORIES) -> TabularEncoder:
+                        label_col: str | None = None) -> TabularEncoder:
     """Fit dictionaries (and label classes) on training rows only."""
-    categories = collect_dictionaries(category_dictionary(train, categorical), categorical, max_categories)
-    classes: list[str] = []
+    encoder = TabularEncoder(list(categorical), list(numeric), {}, label_col=label_col)
+    if categorical:
+        encoder.indexer = StringIndexer(inputCols=encoder.categorical, outputCols=encoder.index_cols(),
+                                        stringOrderType="frequencyDesc", handleInvalid="keep").fit(train)
+        encoder.categories = dict(zip(encoder.categorical, map(list, encoder.indexer.labelsArray)))
     if label_col:
-        rows = label_dictionary(train, label_col).orderBy("label_index").limit(max_categories + 1).collect()
-        if len(rows) > max_categories:
-            raise ValueError("label has too many classes")
-        classes = [r[label_col] for r in rows]
-    return TabularEncoder(list(categorical), list(numeric), categories, label_col, classes)
+        encoder.label_classes = list(StringIndexer(inputCol=label_col, outputCol="label").fit(train).labels)
+    return encoder
 
 
 def assemble(df: DataFrame, cols: Sequence[str], out_col: str = "features") -> DataFrame:

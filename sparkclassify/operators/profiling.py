@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkclassify.functions.columns import any_missing, is_missing, null_safe_double
+from sparkclassify.operators.running import running_totals
 
 
 def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -119,18 +120,15 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float] =
     """(column_name, q0, q1, ...): linearly interpolated quantiles at position p * (count - 1).
 
     NULL and NaN are skipped. Values are first counted per (column, value) with
-    map-side partial aggregation; a running count over each column's sorted
-    distinct values then locates the two values around every position. Each
-    column's distinct values are sorted in one task, which spills to disk as
-    needed, so memory is not bound to the number of rows or distinct values.
+    map-side partial aggregation; a running count over each column's distinct values,
+    shared by tasks that each take a range of values, then locates the two values
+    around every position.
     """
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), null_safe_double(df, c).alias("v")) for c in cols])
     counts = (df.select(F.explode(cells).alias("_c")).select("_c.*").where(F.col("v").isNotNull())
                 .groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("c")))
-    running = Window.partitionBy("column_name").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("column_name")
-    ranked = (counts.withColumn("upto", F.sum("c").over(running))
-                    .withColumn("n", F.sum("c").over(whole)))
+    summed = running_totals(counts, ["v"], ["c"], by=["column_name"]).withColumnRenamed("c_upto", "upto")
+    ranked = summed.join(summed.groupBy("column_name").agg(F.max("upto").alias("n")), "column_name")
     aggs = []
     for i, p in enumerate(probs):
         pos = F.lit(p) * (F.col("n") - 1)

@@ -89,3 +89,19 @@ def random_split(df: DataFrame, weights=(0.8, 0.2), names=("train", "validation"
     """
     labeled = df.withColumn(fold_col, random_fold(weights, names, seed))
     return labeled, [labeled.where(F.col(fold_col) == n).drop(fold_col) for n in names]
+
+
+def fit_partitions(df: DataFrame, n_rows: int) -> DataFrame:
+    """The rows in an arrangement that depends on their content alone, for models that draw
+    samples per partition: the same rows then give the same model on any cluster and for any
+    layout of the files.
+
+    Equal rows are counted before they are moved and then dealt out evenly, so that a row that
+    makes up much of the table does not fill one partition. The number of partitions follows
+    from ``n_rows``: 40,000 rows each, and a million each in large tables.
+    """
+    cols = df.columns
+    copies = (df.groupBy(*cols).agg(F.count("*").alias("_copies"))
+              .select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias("_copy")))
+    n = max(4, min(n_rows // 40_000, 64 + n_rows // 1_000_000))
+    return copies.repartition(n, *cols, "_copy").sortWithinPartitions(*cols, "_copy").drop("_copy")

@@ -20,8 +20,8 @@ from sparkclassify.functions.vectors import vector_entries
 from sparkclassify.operators import cleaning, metrics, models, profiling, sampling
 from sparkclassify.operators.features import (TabularEncoder, category_dictionary, fit_tabular_encoder,
                                               label_dictionary)
-from sparkclassify.sources.csv import parse_record_lines, quarantine_lines
-from sparkclassify.sources.scratch import fresh_folder, materialize, spread, write_tables
+from sparkclassify.sources.csv import parse_lines, parse_record_lines, quarantine_lines, records_of, rejects_of
+from sparkclassify.sources.scratch import fresh_folder, materialize, write_tables
 from sparkclassify.sources.tables import (CENSUS_CATEGORICAL, CENSUS_COLUMNS, CENSUS_LABEL, CENSUS_NUMERIC,
                                           CENSUS_STRINGS, read_table)
 
@@ -48,8 +48,8 @@ def read_census_test_lines(spark: SparkSession, data_dir: str, output_dir: str |
     lines and their reasons are in ``<output_dir>/quarantined_lines``.
     """
     out = output_dir or fresh_folder(spark, "census_test_lines")
-    lines = census_lines(spark, data_dir)
-    write_tables({f"{out}/records": parse_record_lines(lines), f"{out}/quarantined_lines": quarantine_lines(lines)})
+    parsed = materialize(parse_lines(census_lines(spark, data_dir)), f"{out}/parsed_lines")
+    write_tables({f"{out}/records": records_of(parsed), f"{out}/quarantined_lines": rejects_of(parsed)})
     return spark.read.parquet(f"{out}/records")
 
 
@@ -110,31 +110,41 @@ def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class Prepared:
-    """Prepared train and test rows and the encoder fitted on train."""
+    """Prepared train and test rows and the encoder fitted on train.
+
+    ``raw_train`` and ``parsed`` are both files before preparation: the training rows as
+    read and every holdout line with its fields or the reason why it was rejected."""
 
+    raw_train: DataFrame
+    parsed: DataFrame
     train: DataFrame
     test: DataFrame
     encoder: TabularEncoder
-    n_skipped_train: object = None
-    n_bad_test_lines: object = None
+    n_train: int
+    n_skipped_train: int
 
+    @property
+    def n_bad_test_lines(self) -> int:
+        return self.parsed.where(F.col("reason") == "field_count").count()
 
-def prepare_survey(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> Prepared:
-    """Prepared train and test rows and the encoder fitted on train.
 
-    The prepared training rows are written once, spread over the cluster, and the
-    dictionaries, label classes and the training encoding are computed from that
-    copy. Test rows stay lazy: they are parsed once, when they are encoded.
+def prepare_frames(raw_train: DataFrame, lines: DataFrame, work_dir: str) -> Prepared:
+    """Prepares the training rows and the holdout lines (column ``line``, other columns are kept).
+
+    Both are written once: the dictionaries, label classes, audits and encodings all start
+    from those copies, so no line is parsed twice.
     """
-    work = work_dir or fresh_folder(spark, "census_prepared")
-    raw_train = census_train(spark, data_dir)
-    lines = census_lines(spark, data_dir)
-    train = materialize(spread(prepare(raw_train)), f"{work}/prepared_train")
-    test = prepare(parse_record_lines(lines))
+    parsed = materialize(parse_lines(lines), f"{work_dir}/parsed_lines")
+    train = materialize(prepare(raw_train), f"{work_dir}/prepared_train")
+    test = prepare(records_of(parsed, keep=[c for c in lines.columns if c != "line"]))
     encoder = fit_tabular_encoder(train, CENSUS_CATEGORICAL, CENSUS_NUMERIC, CENSUS_LABEL)
-    skipped = raw_train.select(F.count_if(cleaning.any_missing(raw_train, CENSUS_COLUMNS))).scalar()
-    bad = quarantine_lines(lines).where(F.col("reason") == "field_count").select(F.count(F.lit(1))).scalar()
-    return Prepared(train, test, encoder, skipped, bad)
+    n_train = train.count()
+    return Prepared(raw_train, parsed, train, test, encoder, n_train, raw_train.count() - n_train)
+
+
+def prepare_survey(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> Prepared:
+    return prepare_frames(census_train(spark, data_dir), census_lines(spark, data_dir),
+                          work_dir or fresh_folder(spark, "census_prepared"))
 
 
 def index_income_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,14 +196,22 @@ class Encoded:
     test: DataFrame
 
 
+def encode(p: Prepared, work_dir: str) -> Encoded:
+    """Train and test rows with ``features`` and ``label``; the test rows keep their other columns.
+
+    Training rows are arranged by content before they are encoded (``sampling.fit_partitions``)."""
+    train = p.encoder.transform(sampling.fit_partitions(p.train, p.n_train)).select("features", "label")
+    test = materialize(p.encoder.transform(p.test).select(*p.test.columns, "features", "label"), f"{work_dir}/test")
+    return Encoded(p, train, test)
+
+
 def encode_survey(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> Encoded:
-    """Encoded train and test (features, label), written once and shared by every model."""
     work = work_dir or fresh_folder(spark, "census_encoded")
-    p = prepare_survey(spark, data_dir, f"{work}/prepared")
-    keep = ["features", "label"]
-    train = materialize(p.encoder.transform(p.train).select(*keep), f"{work}/train")
-    test = materialize(p.encoder.transform(p.test).select("line_no", *keep), f"{work}/test")
-    return Encoded(p, train, test)
+    return encode(prepare_survey(spark, data_dir, f"{work}/prepared"), work)
+
+
+def income_logistic() -> models.LogisticRegression:
+    return models.logistic(reg=0.0, max_iter=100, tol=1e-6)
 
 
 def _scored_rows(model, test: DataFrame) -> DataFrame:
@@ -203,7 +221,7 @@ def _scored_rows(model, test: DataFrame) -> DataFrame:
 def logistic_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """(line_no, label, probability, prediction) from unregularized logistic regression."""
     e = encode_survey(spark, data_dir)
-    return _scored_rows(models.logistic(reg=0.0, max_iter=100, tol=1e-6).fit(e.train), e.test)
+    return _scored_rows(income_logistic().fit(e.train), e.test)
 
 
 def decision_tree_income(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,13 +234,20 @@ def random_forest_income(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored_rows(models.random_forest().fit(e.train), e.test)
 
 
-def _audit(spark: SparkSession, p: Prepared, out: str, data_dir: str) -> None:
+def audit(p: Prepared, out: str) -> None:
     """NULL and '?' audit of both files, and the quarantined holdout lines."""
-    datasets = {"census_train": census_train(spark, data_dir),
-                "census_test": census_test(spark, data_dir).drop("line_no")}
+    datasets = {"census_train": p.raw_train, "census_test": records_of(p.parsed, keep=())}
     write_tables({f"{out}/null_audit": profiling.profile_datasets(datasets),
                   f"{out}/placeholder_audit": profiling.placeholder_counts(datasets, CENSUS_STRINGS, "?"),
-                  f"{out}/quarantined_lines": census_line_quarantine(spark, data_dir)})
+                  f"{out}/quarantined_lines": rejects_of(
+                      p.parsed, keep=[c for c in p.parsed.columns if c == "line_no"])})
+
+
+def compare_on_holdout(e: Encoded, estimators: dict) -> DataFrame:
+    """(model, n_test, accuracy, weighted_f1, weighted_precision, weighted_recall) of each named
+    estimator, fitted on the encoded training rows: one confusion group-by measures them all."""
+    m = metrics.compare_models({name: estimator.fit(e.train).transform(e.test) for name, estimator in estimators.items()})
+    return m.select("model", F.col("n").alias("n_test"), "accuracy", "weighted_f1", "weighted_precision", "weighted_recall")
 
 
 def income_logistic_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -230,47 +255,31 @@ def income_logistic_job(spark: SparkSession, data_dir: str, output_dir: str | No
     out = output_dir or fresh_folder(spark, "income_logistic_job")
     e = encode_survey(spark, data_dir, f"{out}/encoded")
     p = e.prepared
-    _audit(spark, p, out, data_dir)
-    model = models.logistic(reg=0.0, max_iter=100, tol=1e-6).fit(e.train)
-    m = metrics.classification_metrics(model.transform(e.test), "label", "prediction")
-    result = m.select(e.train.select(F.count(F.lit(1))).scalar().alias("n_train"),
-                      F.col("n").alias("n_test"),
-                      p.n_skipped_train.alias("n_skipped_train"),
-                      p.n_bad_test_lines.alias("n_bad_test_lines"),
-                      "accuracy", "weighted_f1", "weighted_precision", "weighted_recall")
-    result.write.mode("errorifexists").parquet(f"{out}/metrics")
-    return spark.read.parquet(f"{out}/metrics")
+    audit(p, out)
+    result = compare_on_holdout(e, {"income_logistic": income_logistic()}).select(
+        F.lit(p.n_train).cast("long").alias("n_train"), "n_test",
+        F.lit(p.n_skipped_train).cast("long").alias("n_skipped_train"),
+        F.lit(p.n_bad_test_lines).cast("long").alias("n_bad_test_lines"),
+        "accuracy", "weighted_f1", "weighted_precision", "weighted_recall")
+    return materialize(result, f"{out}/metrics")
 
 
 def income_tree_comparison_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forest against tree on features encoded once; metrics per model written as a table."""
     out = output_dir or fresh_folder(spark, "income_tree_comparison_job")
     e = encode_survey(spark, data_dir, f"{out}/encoded")
-    _audit(spark, e.prepared, out, data_dir)
-    forest = models.random_forest().fit(e.train)
-    tree = models.decision_tree().fit(e.train)
-    m = metrics.compare_models({"random_forest": forest.transform(e.test),
-                                "decision_tree": tree.transform(e.test)})
-    m.select("model", F.col("n").alias("n_test"), "accuracy", "weighted_f1", "weighted_precision",
-             "weighted_recall").write.mode("errorifexists").parquet(f"{out}/metrics")
-    return spark.read.parquet(f"{out}/metrics")
+    audit(e.prepared, out)
+    return materialize(compare_on_holdout(e, {"random_forest": models.random_forest(),
+                                              "decision_tree": models.decision_tree()}), f"{out}/metrics")
 
 
 def income_model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Logistic regression, random forest and decision tree measured on one encoded holdout.
-
-    All three models are fitted on the same encoded training rows and scored on the
-    same test rows; one confusion group-by yields the metrics of all three.
-    """
+    """Logistic regression, random forest and decision tree measured on one encoded holdout."""
     out = output_dir or fresh_folder(spark, "income_model_comparison")
     e = encode_survey(spark, data_dir, f"{out}/encoded")
-    fitted = {"logistic_regression": models.logistic(reg=0.0, max_iter=100, tol=1e-6).fit(e.train),
-              "random_forest": models.random_forest().fit(e.train),
-              "decision_tree": models.decision_tree().fit(e.train)}
-    m = metrics.compare_models({name: model.transform(e.test) for name, model in fitted.items()})
-    m.select("model", F.col("n").alias("n_test"), "accuracy", "weighted_f1", "weighted_precision",
-             "weighted_recall").write.mode("errorifexists").parquet(f"{out}/metrics")
-    return spark.read.parquet(f"{out}/metrics")
+    return materialize(compare_on_holdout(e, {"logistic_regression": income_logistic(),
+                                              "random_forest": models.random_forest(),
+                                              "decision_tree": models.decision_tree()}), f"{out}/metrics")
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from sparkclassify.sources.tables import CHILD_LABELS, COMMENT_LABELS, PARENT_LA
 
 TEXT_REG = 1.0
 CAP = 5000
+FITS_AT_ONCE = 3
 SEED = sampling.DEFAULT_SEED
 
 
@@ -173,6 +174,11 @@ class TextModels:
         """The rows with the array ``scores`` of (label, probability, prediction)."""
         return self._stack(self.features(df, text_col), False)
 
+    def wide_scores(self, df: DataFrame, keep=("id",), text_col: str = "comment_text") -> DataFrame:
+        """The ``keep`` columns and one column per label with its positive-class probability."""
+        return self.with_scores(df, text_col).select(
+            *keep, *[F.col("scores")[i]["probability"].alias(label) for i, label in enumerate(self.models)])
+
     def _stack(self, featured: DataFrame, actual: bool) -> DataFrame:
         """Each label's model adds its columns to the same rows, then ``scores`` gathers them."""
         out = featured
@@ -205,17 +211,18 @@ class TextModels:
 def fit_text_models(valid: DataFrame, labels=COMMENT_LABELS, n_cap: int | None = CAP, seed: int = SEED,
                     reg: float = TEXT_REG, n_buckets: int = text.N_BUCKETS, work_dir: str | None = None,
                     max_iter: int = 200, tol: float = 1e-9) -> TextModels:
-    """IDF on all valid rows, then one logistic model per label on the capped rows.
+    """IDF on all valid rows, then one logistic model per label on the capped rows (on all
+    rows with ``n_cap=None``).
 
-    The capped, featurized rows are written once and shared by every label's fit;
-    the fits run concurrently as separate Spark jobs.
+    The featurized rows are written once and shared by every label's fit. A few fits run at
+    a time as separate Spark jobs: each holds some fifty megabytes of gradients on the driver.
     """
     spark = valid.sparkSession
     work = work_dir or fresh_folder(spark, "text_models")
     tf = materialize(featurize(valid, n_buckets).select("id", *labels, "tf"), f"{work}/tf")
     idf = text.fit_idf(tf)
-    capped = sampling.cap_rows(tf.select("id"), "id", n_cap, seed).select("id")
-    fit_rows = idf.transform(tf.join(capped, "id")).select(
+    chosen = tf if n_cap is None else tf.join(sampling.cap_rows(tf.select("id"), "id", n_cap, seed).select("id"), "id")
+    fit_rows = idf.transform(chosen).select(
         "id", "tfidf", *[F.col(c).cast("double").alias(f"{c}__y") for c in labels])
     fit_rows = materialize(fit_rows, f"{work}/fit_rows")
 
@@ -223,7 +230,7 @@ def fit_text_models(valid: DataFrame, labels=COMMENT_LABELS, n_cap: int | None =
         est = models.logistic(reg=reg, max_iter=max_iter, tol=tol, features_col="tfidf", label_col=f"{label}__y")
         return label, est.fit(fit_rows)
 
-    with ThreadPoolExecutor(max_workers=min(6, len(labels))) as pool:
+    with ThreadPoolExecutor(max_workers=min(FITS_AT_ONCE, len(labels))) as pool:
         fitted = dict(pool.map(fit_one, labels))
     return TextModels(idf, {l: fitted[l] for l in labels}, n_buckets)
 

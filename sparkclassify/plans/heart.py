@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sparkclassify.operators import cleaning, metrics, models, profiling, sampling
 from sparkclassify.operators.features import assemble
 from sparkclassify.functions.vectors import vector_entries
-from sparkclassify.sources.scratch import fresh_folder, spread, write_tables
+from sparkclassify.sources.scratch import fresh_folder, materialize, write_tables
 from sparkclassify.sources.tables import (CHECKUP_FEATURES, CHECKUP_GAPPY, CHECKUP_KEY, CHECKUP_LABEL,
                                           read_table)
 
@@ -49,13 +49,13 @@ def dedupe_checkups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_checkups(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = checkups(spark, data_dir)
-    return profiling.describe_numeric(df, [c for c in df.columns if c != CHECKUP_KEY], exact=True)
+    measures = cleaning.select_columns(checkups(spark, data_dir), exclude=[CHECKUP_KEY])
+    return profiling.describe_numeric(measures, measures.columns, exact=True)
 
 
 def describe_checkups_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = checkups(spark, data_dir)
-    return profiling.describe_numeric(df, [c for c in df.columns if c != CHECKUP_KEY], exact=False)
+    measures = cleaning.select_columns(checkups(spark, data_dir), exclude=[CHECKUP_KEY])
+    return profiling.describe_numeric(measures, measures.columns, exact=False)
 
 
 def keyed_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +95,13 @@ def fit_risk_model(complete: DataFrame, max_iter: int = 200, tol: float = 1e-12)
     return RiskFit(model, train, test)
 
 
+def complete_rows(raw: DataFrame) -> DataFrame:
+    """Complete checkups, arranged so that a fit uses every core however few files there are."""
+    return sampling.fit_partitions(cleaning.drop_incomplete(raw), raw.count())
+
+
 def _risk_fit(spark: SparkSession, data_dir: str) -> RiskFit:
-    return fit_risk_model(spread(cleaning.drop_incomplete(checkups(spark, data_dir))))
+    return fit_risk_model(complete_rows(checkups(spark, data_dir)))
 
 
 def logistic_checkups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,16 +131,20 @@ def standardized_coefficient_ranking(spark: SparkSession, data_dir: str) -> Data
 
 
 def heart_risk_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Audit, clean, split, fit and evaluate; side tables written under ``output_dir``.
+    """Audit, clean, split, fit and evaluate; side tables written under ``output_dir``."""
+    return risk_report(checkups(spark, data_dir), output_dir or fresh_folder(spark, "heart_risk_job"))
+
+
+def risk_report(raw: DataFrame, out: str) -> DataFrame:
+    """The risk job over checkups from any source.
 
     Writes ``null_audit`` (per-column NULL counts), ``retention``, ``coefficients``
     (ranking) and ``metrics``; returns the metrics row read back from storage.
     """
-    out = output_dir or fresh_folder(spark, "heart_risk_job")
-    raw = checkups(spark, data_dir)
+    spark = raw.sparkSession
     write_tables({f"{out}/null_audit": profiling.column_null_counts(raw, "heart_checkups"),
                   f"{out}/retention": profiling.complete_case_retention(raw),
-                  f"{out}/complete": spread(cleaning.drop_incomplete(raw))})
+                  f"{out}/complete": complete_rows(raw)})
     audit = spark.read.parquet(f"{out}/null_audit")
     retention = spark.read.parquet(f"{out}/retention")
     complete = spark.read.parquet(f"{out}/complete")
@@ -147,10 +156,7 @@ def heart_risk_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     m = metrics.classification_metrics(scored, "label", "prediction")
     n_complete = retention.select("n_complete").scalar()
     n_train = complete.select(F.count_if(sampling.keyed_fold(F.col(CHECKUP_KEY), SEED) == "train")).scalar()
-    result = m.select(retention.select("n_rows").scalar().alias("n_rows"),
-                      audit.select(F.sum("n_null")).scalar().cast("long").alias("n_null_cells"),
-                      n_complete.alias("n_complete"), n_train.alias("n_train"),
-                      (n_complete - n_train).alias("n_test"),
-                      "accuracy", "weighted_f1", "weighted_precision", "weighted_recall")
-    result.write.mode("errorifexists").parquet(f"{out}/metrics")
-    return spark.read.parquet(f"{out}/metrics")
+    return materialize(m.select(
+        retention.select("n_rows").scalar().alias("n_rows"), audit.select(F.sum("n_null")).scalar().cast("long").alias("n_null_cells"),
+        n_complete.alias("n_complete"), n_train.alias("n_train"), (n_complete - n_train).alias("n_test"),
+        "accuracy", "weighted_f1", "weighted_precision", "weighted_recall"), f"{out}/metrics")

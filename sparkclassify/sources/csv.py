@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,6 +95,48 @@ def read_headerless_csv(spark: SparkSession, path: str, names: Sequence[str] = C
     return raw.select(*cols)
 
 
+# How a number may be written: digits with an optional sign, and for fractions a point and an exponent.
+WHOLE_PATTERN = r"^[+-]?[0-9]+\z"
+FRACTION_PATTERN = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\z"
+
+
+def _misfit(name: str, kind: T.DataType, null_token: str) -> Column:
+    """What is wrong with a text field that should be a ``kind``; NULL for nothing."""
+    text = F.coalesce(F.col(name), F.lit(""))
+    fits = F.lit(True) if isinstance(kind, T.StringType) else text.try_cast(kind).isNotNull()
+    if isinstance(kind, T.IntegralType):
+        fits = fits & text.rlike(WHOLE_PATTERN)
+    elif isinstance(kind, T.FractionalType):
+        fits = fits & text.rlike(FRACTION_PATTERN)
+    return F.when((text != null_token) & ~fits, F.concat(
+        F.lit(f"column {name} is declared {kind.simpleString()}, but a record holds '"), text, F.lit("'")))
+
+
+def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, null_token: str = "NA",
+                   header: bool = False) -> DataFrame:
+    """CSV under declared column names and types, refusing anything that does not fit them.
+
+    ``null_token`` is NULL and ``NaN`` a floating-point NaN. A record with more or fewer
+    fields than the schema has, or with a value that is not written as its type, makes the
+    read fail, also when only some columns or the number of rows are asked for: every field
+    takes part in a filter, which Spark cannot leave out. Nothing is trimmed.
+    """
+    strings = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    raw = (spark.read.schema(strings).option("header", header).option("mode", "FAILFAST").option("columnPruning", False)
+           .option("escape", '"').option("nullValue", UNQUOTED_EMPTY_MARKER)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    misfit = F.coalesce(*[_misfit(f.name, f.dataType, null_token) for f in schema.fields])
+    checked = raw.where(F.when(misfit.isNull(), F.lit(True)).otherwise(F.raise_error(misfit).cast("boolean")))
+    text = {f.name: F.coalesce(F.col(f.name), F.lit("")) for f in schema.fields}
+    return checked.select(*[F.when(text[f.name] != null_token, text[f.name].try_cast(f.dataType)).alias(f.name)
+                            for f in schema.fields])
+
+
+def read_record_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A text file's lines in the column ``line``, a carriage return at the end kept."""
+    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+
+
 # ---------------------------------------------------------------------------
 # Raw holdout lines
 # ---------------------------------------------------------------------------
@@ -137,30 +179,48 @@ def classify_lines(lines: DataFrame, line_col: str = "line", names: Sequence[str
     return df.withColumn("kind", F.col("_kind")).withColumn("reason", reason)
 
 
+def parse_lines(lines: DataFrame, line_col: str = "line", names: Sequence[str] = CENSUS_COLUMNS,
+                int_columns: Sequence[str] = CENSUS_NUMERIC) -> DataFrame:
+    """Every line with its other columns, ``kind``, ``n_fields``, ``reason`` and the named, trimmed,
+    typed fields, which are NULL unless the line is a well-formed record.
+
+    Write this table to use records, rejects and counts without parsing again. A field that is
+    empty after trimming is NULL.
+    """
+    ints = set(int_columns)
+    df = classify_lines(lines, line_col, names, int_columns)
+    good = (F.col("kind") == "record") & F.col("reason").isNull()
+    cols = []
+    for i, n in enumerate(names):
+        v = F.trim(F.get(F.col("_fields"), i))
+        v = F.when(good & (v != ""), v)
+        cols.append((v.try_cast("int") if n in ints else v).alias(n))
+    return df.select(*lines.columns, "kind", F.size("_fields").cast("int").alias("n_fields"), "reason", *cols)
+
+
+def records_of(parsed: DataFrame, keep: Sequence[str] = ("line_no",), names: Sequence[str] = CENSUS_COLUMNS) -> DataFrame:
+    """The well-formed records of ``parse_lines``."""
+    return parsed.where((F.col("kind") == "record") & F.col("reason").isNull()).select(*keep, *names)
+
+
+def rejects_of(parsed: DataFrame, keep: Sequence[str] = ("line_no",), line_col: str = "line") -> DataFrame:
+    """The malformed record lines of ``parse_lines`` as stored, with ``n_fields`` and ``reason``."""
+    return parsed.where(F.col("reason").isNotNull()).select(*keep, line_col, "n_fields", "reason")
+
+
 def parse_record_lines(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ("line_no",),
                        names: Sequence[str] = CENSUS_COLUMNS,
                        int_columns: Sequence[str] = CENSUS_NUMERIC) -> DataFrame:
     """Well-formed record lines split into named, trimmed, typed fields.
 
     Comment lines ('|') and blank lines are skipped; lines with another field count
-    or a non-integer numeric field are left out (see ``quarantine_lines``). A
-    field empty after trimming is NULL.
+    or a non-integer numeric field are left out (see ``quarantine_lines``).
     """
-    ints = set(int_columns)
-    df = classify_lines(lines, line_col, names, int_columns)
-    ok = df.where((F.col("kind") == "record") & F.col("reason").isNull())
-    cols = []
-    for i, n in enumerate(names):
-        v = F.trim(F.col("_fields")[i])
-        v = F.when(v == "", F.lit(None)).otherwise(v)
-        cols.append((v.cast("int") if n in ints else v).alias(n))
-    return ok.select(*keep, *cols)
+    return records_of(parse_lines(lines, line_col, names, int_columns), keep, names)
 
 
 def quarantine_lines(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ("line_no",),
                      names: Sequence[str] = CENSUS_COLUMNS,
                      int_columns: Sequence[str] = CENSUS_NUMERIC) -> DataFrame:
     """Malformed record lines: keep..., the line as stored, n_fields and reason."""
-    df = classify_lines(lines, line_col, names, int_columns)
-    return (df.where(F.col("reason").isNotNull())
-              .select(*keep, F.col(line_col), F.size("_fields").cast("int").alias("n_fields"), "reason"))
+    return rejects_of(parse_lines(lines, line_col, names, int_columns), keep, line_col)

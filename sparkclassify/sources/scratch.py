@@ -43,20 +43,6 @@ def materialize(df: DataFrame, path: str | None = None, label: str = "stage") ->
     return spark.read.parquet(path)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least the cluster's default parallelism.
-
-    Only applies when the input arrived in fewer partitions (for example one
-    large Parquet row group); an input that is already split keeps its
-    partitioning and costs no shuffle. Iterative learners then use every core.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def write_tables(tables: dict[str, DataFrame], max_parallel: int = 4) -> None:
     """Write independent tables (path -> DataFrame) as Parquet, several jobs at a time.
 

@@ -33,6 +33,10 @@ COMMENTS_SCHEMA = T.StructType(
     [T.StructField("id", T.StringType()), T.StructField("comment_text", T.StringType())]
     + [T.StructField(c, T.IntegerType()) for c in COMMENT_LABELS])
 
+NEW_COMMENTS_SCHEMA = T.StructType(COMMENTS_SCHEMA.fields[:2])
+SUBMISSION_SCHEMA = T.StructType(
+    [T.StructField("id", T.StringType())] + [T.StructField(c, T.FloatType()) for c in COMMENT_LABELS])
+
 QUEUE_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("comment_text", T.StringType()),
     T.StructField("posted_at", T.TimestampType()), T.StructField("received_at", T.TimestampType())])

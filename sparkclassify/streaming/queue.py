@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sparkclassify.sources.tables import QUEUE_SCHEMA
 
-LATE_AFTER_SECONDS = 3600
+LATE_AFTER_MICROS = 3600 * 1_000_000
 SCORED_SCHEMA = ("id string, comment_text string, posted_at timestamp, received_at timestamp, "
                  "scores array<struct<label: string, probability: float, prediction: double>>")
 
@@ -56,16 +56,27 @@ def delivery_order() -> Column:
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
     """Stream of every comment once, at its first delivery. The ids seen are the query's
-    state and never expire, so a redelivery is recognized at any delay."""
+    state and never expire, so a redelivery is recognized at any delay.
 
-    def first(key: tuple, batches: Iterator[pd.DataFrame], seen: GroupState) -> Iterator[pd.DataFrame]:
-        if not seen.exists:
-            seen.update((True,))
-            rows = pd.concat(batches)
-            yield rows.sort_values(["received_at", "comment_text", "posted_at"], na_position="first").head(1)
+    Times travel as microseconds, which no time zone changes. Of the deliveries of one id only
+    the earliest so far is kept while they are read."""
+    order = ["received_at", "comment_text", "posted_at"]
 
-    return deliveries.groupBy("id").applyInPandasWithState(
-        first, QUEUE_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    def first(key: tuple, batches: Iterator[pd.DataFrame], seen: GroupState) -> Iterator[pd.DataFrame]:
+        if seen.exists:
+            return
+        seen.update((True,))
+        earliest = None
+        for rows in batches:
+            rows = rows if earliest is None else pd.concat([earliest, rows])
+            earliest = rows.sort_values(order, na_position="first").head(1)
+        yield earliest
+
+    micros = [F.unix_micros(c).alias(c) for c in ("posted_at", "received_at")]
+    found = deliveries.select("id", "comment_text", *micros).groupBy("id").applyInPandasWithState(
+        first, "id string, comment_text string, posted_at long, received_at long", "seen boolean", "append",
+        GroupStateTimeout.NoTimeout)
+    return found.select("id", "comment_text", *[F.timestamp_micros(c).alias(c) for c in ("posted_at", "received_at")])
 
 
 def latest_comments(deliveries: DataFrame) -> DataFrame:
@@ -85,7 +96,7 @@ def volume_by_hour(deliveries: DataFrame) -> DataFrame:
     per_id = (deliveries.groupBy("id", utc_hour(F.col("posted_at")).alias("window_start"))
               .agg(F.count("*").alias("n"), F.min("posted_at").alias("posted_at"), F.min("received_at").alias("arrived")))
     first_arrival = F.min("arrived").over(Window.partitionBy("id"))
-    late = F.unix_seconds(first_arrival) - F.unix_seconds("posted_at") > LATE_AFTER_SECONDS
+    late = F.unix_micros(first_arrival) - F.unix_micros("posted_at") > LATE_AFTER_MICROS
     return (per_id.withColumn("late", late).groupBy("window_start")
             .agg(F.count("*").alias("n_comments"), F.sum("n").alias("n_deliveries"), F.count_if("late").alias("n_late")))
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from sparkclassify.plans import census, comments, heart, inputs
+from sparkclassify.plans import census, comments, heart, inputs, risk, survey, wording
 from sparkclassify.plans.reference_sql import available, load_sql
 
 QUERIES = {
@@ -42,6 +42,11 @@ QUERIES = {
     "null_summary": inputs.null_summary,
     "profile_datasets": inputs.profile_datasets,
     "stage_raw_inputs": inputs.stage_raw_inputs,
+    "weighted_income_rates": survey.weighted_income_rates,
+    "survey_drift_report": survey.survey_drift_report,
+    "complete_case_bias": risk.complete_case_bias,
+    "telling_terms_by_label": wording.telling_terms_by_label,
+    "queue_vocabulary_drift": wording.queue_vocabulary_drift,
 }
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
