@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import cache
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column
@@ -66,15 +67,17 @@ def _places(text: bytes, part: bytes) -> Iterator[int]:
         at = text.find(part, at + 1)
 
 
-def _exact(text: bytes, phrases: dict[str, str]) -> list[tuple]:
+def _exact(text: bytes, spaces: np.ndarray, phrases: dict[str, str]) -> list[tuple]:
+    """``spaces`` holds the places of all spaces, so that a place's word is looked up, not counted."""
     found = []
     for phrase, label in phrases.items():
-        for at in _places(text, b" " + phrase.encode() + b" "):
-            found.append((label, text.count(b" ", 0, at), phrase.count(" ") + 1, 0, 1.0))
+        places = list(_places(text, b" " + phrase.encode() + b" "))
+        for word in np.searchsorted(spaces, places).tolist():
+            found.append((label, word, phrase.count(" ") + 1, 0, 1.0))
     return sorted(found, key=lambda span: (span[1], span[0]))
 
 
-def _fuzzy(text: bytes, notices: list[tuple[str, str, int]]) -> list[tuple]:
+def _fuzzy(text: bytes, spaces: np.ndarray, notices: list[tuple[str, str, int]]) -> list[tuple]:
     found = set()
     for notice, label, edits in notices:
         wanted = notice.encode()
@@ -90,7 +93,7 @@ def _fuzzy(text: bytes, notices: list[tuple[str, str, int]]) -> list[tuple]:
                 end = starts[k] + len(wanted) + 3 * edits + 3
             for match in _pattern(wanted, edits).finditer(text, begin, end):
                 cost = sum(match.fuzzy_counts)
-                first = text.count(b" ", 0, match.start()) - 1
+                first = int(np.searchsorted(spaces, match.start())) - 1
                 found.add((label, first, match[0].count(b" ") + 1, cost, 1 - cost / len(wanted)))
                 done = match.end()
             k += 1
@@ -115,7 +118,8 @@ def license_spans(text: Column, phrases: dict[str, str] | None = None,
             for value in texts:
                 words = word_list(value)
                 joined = b" " + b" ".join(words) + b" "
-                rows.append((len(words), _exact(joined, phrases), _fuzzy(joined, notices)))
+                spaces = np.flatnonzero(np.frombuffer(joined, dtype=np.uint8) == 32)
+                rows.append((len(words), _exact(joined, spaces, phrases), _fuzzy(joined, spaces, notices)))
             yield pd.DataFrame(rows, columns=["n_words", "exact", "fuzzy"])
 
     return scan(text)
