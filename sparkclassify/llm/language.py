@@ -173,7 +173,8 @@ def learn(documents: DataFrame, sample: int = 4000, least: int = 50, id_col: str
     # No filter may follow on the pieces: Spark would move it, and the cutting, to every text.
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     chosen = known.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= share).select("id", "lang")
-    rows = (documents.select(key.alias("id"), F.col(text_col).alias("text")).join(chosen.distinct(), "id")
+    # The chosen ids are as many as the sample at most.
+    rows = (documents.select(key.alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen.distinct()), "id")
             .select("id", "lang", piece_shares("text").alias("pieces"))
             .select("id", "lang", "pieces.*").toArrow().sort_by([("id", "ascending"), ("lang", "ascending")]))
     examples = [(np.asarray(b), np.asarray(s), lang) for b, s, lang in zip(
