@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkclassify.llm.byte_bpe import TreeCodec
-from sparkclassify.sources.scratch import materialize
+from sparkclassify.sources.scratch import fresh_folder, materialize
 
 SEQUENCE_TOKENS = 2048
 CLASS_TOKENS = 8
@@ -220,7 +220,9 @@ def pack(documents: DataFrame, ranks: bytes, end_id: int = 1, tokens: int = SEQU
     cut = (coded.select(F.col(id_col), size.cast("long").alias("doc_tokens"), "bytes", F.explode(starts).alias("start"))
            .select(id_col, "doc_tokens", "start", F.substring("bytes", F.col("start") * ID_BYTES + 1, F.lit(tokens * ID_BYTES)).alias("bytes"))
            .withColumn("piece", F.monotonically_increasing_id()))
-    pieces = materialize(cut.withColumn("length", (F.length("bytes") / ID_BYTES).cast("int")), label="token-pieces")
+    path = fresh_folder(spark, "token-pieces")
+    cut.withColumn("length", (F.length("bytes") / ID_BYTES).cast("int")).write.option("compression", "zstd").parquet(path)
+    pieces = spark.read.parquet(path)
     places = materialize(place_pieces(pieces.select("piece", "length"), tokens), label="piece-places")
     return (pieces.drop("length").join(places.hint("shuffle_hash"), "piece").select(
         id_col, (F.col("start") + F.col("skip")).alias("start"), "length", "doc_tokens", "sequence_id", "offset",
