@@ -33,8 +33,9 @@ def _correct(a: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.n
     off_unit = np.eye(len(a), dtype=a.dtype) - x.T @ x
     turned = x.T @ (a @ x)
     values = np.diag(turned) / (1 - np.diag(off_unit))
+    rounding = 16 * len(a) * float(np.finfo(a.dtype).eps)
     unsure = 2 * (np.linalg.norm((turned - np.diag(values)).astype(float))
-                  + np.linalg.norm(a.astype(float)) * np.linalg.norm(off_unit.astype(float)))
+                  + np.linalg.norm(a.astype(float)) * (np.linalg.norm(off_unit.astype(float)) + rounding))
     gap = values[None, :] - values[:, None]
     near = np.abs(gap) <= unsure
     change = np.where(near, off_unit / 2, (turned + values[None, :] * off_unit) / np.where(near, 1, gap))
@@ -48,12 +49,11 @@ def eigenvectors(a: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if len(a) < 2 or not scale:
         return np.diag(a).copy(), np.eye(len(a), dtype=a.dtype)
     x = np.linalg.eigh((a / scale).astype(np.float32))[1].astype(a.dtype)
-    last = np.inf
+    noise = 4 * len(a) * np.finfo(a.dtype).eps
     for _ in range(MOST_STEPS):
         x, values, near, size = _correct(a, x)
-        if size < 4 * np.finfo(a.dtype).eps or size >= last:
+        if size < noise:
             break
-        last = size
     order = np.argsort(-values, kind="stable")
     x, values, near = x[:, order], values[order], near[np.ix_(order, order)]
     starts = np.flatnonzero(np.append(True, ~np.diag(near, 1)))  # neighbours in a cluster are near each other
@@ -62,10 +62,10 @@ def eigenvectors(a: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             part, middle = x[:, first:end], values[first:end].mean()
             inner = part.T @ (a @ part - middle * part)
             inner = (inner + inner.T) / 2
-            if np.abs(inner).max() < scale / 4:  # each level tells smaller differences apart
+            if noise * scale < np.abs(inner).max() < scale / 4:  # each level tells smaller differences apart
                 own, turn = eigenvectors(inner)
                 x[:, first:end], values[first:end] = part @ turn, own + middle
-    return values, x / np.sqrt((x * x).sum(axis=0))
+    return values, x + x @ (np.eye(len(a), dtype=a.dtype) - x.T @ x) / 2
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
