@@ -105,8 +105,8 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
         """Row and column numbers of the entries, document by document, so that buckets
         without a slot take no room."""
         columns = [found[found >= 0] for found in (slot[d] for d in documents)]
-        rows = np.repeat(np.arange(len(documents), dtype=np.int32), [len(c) for c in columns])
-        return rows, np.concatenate(columns), len(documents)
+        rows = np.repeat(np.arange(len(documents)), [len(c) for c in columns])
+        return rows, np.concatenate(columns).astype(np.int64), len(documents)
 
     def logits(data, w):
         rows, columns, n = data
