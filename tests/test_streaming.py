@@ -82,3 +82,22 @@ def test_scoring_resumes_with_loaded_models(spark, resumed):
     assert sorted(scores.collect()) == sorted(want.collect()) and scores.count() == 36
     rates = {r.window_start: r.n_comments for r in queue.flag_rate_by_hour(scores).collect()}
     assert rates == {at(-3000): 1, at(0): 1, at(60): 4}
+
+
+def test_first_deliveries_keep_their_times_in_any_time_zone(spark, tmp_path):
+    """Both times fall into the hour that New York repeats in autumn; one has microseconds."""
+    from sparkclassify.streaming import jobs
+
+    stamps = [(f"{k:016x}", "text", 1793509200_000000 + k * 1_799_999_999, 1793509201_000001 + k * 1_799_999_999) for k in range(4)]
+    stamps.append((stamps[0][0], "later copy", stamps[0][2], stamps[0][3] + 5))
+    rows = spark.createDataFrame(stamps, "id string, comment_text string, p long, r long").selectExpr(
+        "id", "comment_text", "timestamp_micros(p) posted_at", "timestamp_micros(r) received_at")
+    rows.coalesce(1).write.parquet(f"{tmp_path}/queue")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        found = jobs.stream_first_deliveries(spark, f"{tmp_path}/queue").selectExpr(
+            "id", "comment_text", "unix_micros(posted_at)", "unix_micros(received_at)").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert sorted(map(tuple, found)) == stamps[:4]
