@@ -47,7 +47,7 @@ def read_inferred_csv(spark: SparkSession, path: str, names: Sequence[str] | Non
     checks = []
     for i, value in enumerate(values.values()):
         checks.append(F.count_if(value.isNull()).alias(f"missing{i}"))
-        checks += [F.bool_and(value.rlike(pattern) & value.try_cast(kind).isNotNull()).alias(f"{kind}{i}")
+        checks += [F.bool_and(F.when(value.isNotNull(), value.rlike(pattern) & value.try_cast(kind).isNotNull())).alias(f"{kind}{i}")
                    for kind, pattern in NUMBER_TYPES.items()]
     found = raw.agg(*checks).first()
     types = {name: next((kind for kind in NUMBER_TYPES if found[f"{kind}{i}"]), "string") for i, name in enumerate(values)}

@@ -33,8 +33,8 @@ def test_misfits_fail_every_read(spark, tmp_path, record):
 
 def test_types_are_found_from_all_values(spark, tmp_path):
     (tmp_path / "rows.txt").write_text(
-        "| made up for this test\n1, 1, 1.5, ?, , 7\n\n2, 3000000000, NaN, x, , word\r\nshort, line\n-, 1, 2, y, , 8\n".replace("-,", "3,"))
+        "| made up for this test\n1, 1, 1.5, ?, , 7\n\n2, 3000000000, NaN, x, , word\r\nshort, line\n7, 1, 2, y, , 8\n")
     found = read_inferred_csv(spark, str(tmp_path / "rows.txt"), list("abcdef"), null_token="7", comment="|")
     assert found.types == {"a": "int", "b": "bigint", "c": "double", "d": "string", "e": "string", "f": "string"}
-    assert found.n_missing == {"a": 0, "b": 0, "c": 0, "d": 0, "e": 3, "f": 1}
-    assert found.rows.agg(F.sum("a"), F.sum("b"), F.count("d")).first()[:] == (6, 3000000002, 3)
+    assert found.n_missing == {"a": 1, "b": 0, "c": 0, "d": 0, "e": 3, "f": 1}
+    assert found.rows.agg(F.sum("a"), F.sum("b"), F.count("d")).first()[:] == (3, 3000000002, 3)
