@@ -66,6 +66,14 @@ def test_models_without_examples_still_score_every_text(spark, model):
 def test_texts_without_letters_have_no_language(spark):
     shares = [np.array([1.0])] * 10
     model = language.fit([np.array([k % 2]) for k in range(10)], shares, ["a", "b"] * 5)
-    texts = spark.createDataFrame(ODD_TEXTS, "doc_id long, text string")
+    texts = spark.createDataFrame([*ODD_TEXTS, (7, "½ ² ①")], "doc_id long, text string")
     found = {r.doc_id: r.found.lang for r in texts.select("doc_id", model.identify(F.col("text")).alias("found")).collect()}
-    assert [found[k] for k in (1, 2, 3, 4)] == ["und"] * 4 and {found[5], found[6]} <= {"a", "b"}
+    assert [found[k] for k in (1, 2, 3, 4, 7)] == ["und"] * 5 and {found[5], found[6]} <= {"a", "b"}
+
+
+def test_a_rare_language_is_learned(spark):
+    """Three documents among 1,500 are more than a sample of 40 over all languages would hold."""
+    rows = [(k, f"the house and the garden {k}", "en") for k in range(1500)]
+    rows += [(k, "дом и сад у реки", "ru") for k in range(2000, 2003)]
+    model = language.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample=40, least=20)
+    assert model.languages == ["en", "ru"]
