@@ -20,6 +20,7 @@ from sparkclassify.functions.vectors import vector_entries
 from sparkclassify.operators import cleaning, metrics, models, profiling, sampling
 from sparkclassify.operators.features import (TabularEncoder, category_dictionary, fit_tabular_encoder,
                                               label_dictionary)
+from sparkclassify.operators.likelihood import accuracies, fit_logits
 from sparkclassify.sources.csv import parse_lines, parse_record_lines, quarantine_lines, records_of, rejects_of
 from sparkclassify.sources.scratch import fresh_folder, materialize, write_tables
 from sparkclassify.sources.tables import (CENSUS_CATEGORICAL, CENSUS_COLUMNS, CENSUS_LABEL, CENSUS_NUMERIC,
@@ -282,6 +283,26 @@ def income_model_comparison(spark: SparkSession, data_dir: str, output_dir: str
                                               "decision_tree": models.decision_tree()}), f"{out}/metrics")
 
 
+def income_column_ablation_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What the income model loses without each survey column: one row per column left out, and
+    'none' for the model with all of them.
+
+    Encoding stays the same throughout; a string column leaves with all its slots. The models
+    have no penalty and are fitted side by side, so every step reads the training rows once.
+    """
+    out = output_dir or fresh_folder(spark, "income_column_ablation_job")
+    e = encode_survey(spark, data_dir, f"{out}/encoded")
+    audit(e.prepared, out)
+    train = materialize(e.train, f"{out}/train")
+    slots = e.prepared.encoder.slot_names()
+    left_out = ["none", *CENSUS_CATEGORICAL, *CENSUS_NUMERIC]
+    fits = fit_logits(train, [[slot for slot, _, source in slots if source != name] for name in left_out])
+    rows = [(name, fit.log_loss, fit.log_loss - fits[0].log_loss, right)
+            for name, fit, right in zip(left_out, fits, accuracies(e.test, fits))]
+    schema = "left_out string, train_log_loss double, log_loss_increase double, test_accuracy double"
+    return materialize(spark.createDataFrame(rows, schema), f"{out}/comparison")
+
+
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """(slot, name, source_column, importance, rank): the forest's Gini importance per named slot.
 

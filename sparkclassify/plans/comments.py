@@ -179,13 +179,18 @@ class TextModels:
         return self.with_scores(df, text_col).select(
             *keep, *[F.col("scores")[i]["probability"].alias(label) for i, label in enumerate(self.models)])
 
-    def _stack(self, featured: DataFrame, actual: bool) -> DataFrame:
-        """Each label's model adds its columns to the same rows, then ``scores`` gathers them."""
+    def with_margins(self, featured: DataFrame) -> DataFrame:
+        """Each label's model adds its columns ``<label>__p``, ``__raw`` and ``__y`` to rows carrying ``tfidf``."""
         out = featured
         for label, model in self.models.items():
             m = model.copy()
             m.setProbabilityCol(f"{label}__p").setRawPredictionCol(f"{label}__raw").setPredictionCol(f"{label}__y")
             out = m.transform(out)
+        return out
+
+    def _stack(self, featured: DataFrame, actual: bool) -> DataFrame:
+        """The rows with ``scores``, which gathers the results of all models."""
+        out = self.with_margins(featured)
         entries = []
         for label in self.models:
             fields = [F.lit(label).alias("label")]
@@ -214,12 +219,21 @@ def fit_text_models(valid: DataFrame, labels=COMMENT_LABELS, n_cap: int | None =
     """IDF on all valid rows, then one logistic model per label on the capped rows (on all
     rows with ``n_cap=None``).
 
-    The featurized rows are written once and shared by every label's fit. A few fits run at
-    a time as separate Spark jobs: each holds some fifty megabytes of gradients on the driver.
+    The featurized rows are written once and shared by every label's fit.
     """
-    spark = valid.sparkSession
-    work = work_dir or fresh_folder(spark, "text_models")
+    work = work_dir or fresh_folder(valid.sparkSession, "text_models")
     tf = materialize(featurize(valid, n_buckets).select("id", *labels, "tf"), f"{work}/tf")
+    return fit_term_counts(tf, work, labels, n_cap, seed, reg, n_buckets, max_iter, tol)
+
+
+def fit_term_counts(tf: DataFrame, work: str, labels=COMMENT_LABELS, n_cap: int | None = CAP, seed: int = SEED,
+                    reg: float = TEXT_REG, n_buckets: int = text.N_BUCKETS, max_iter: int = 200,
+                    tol: float = 1e-9) -> TextModels:
+    """As ``fit_text_models``, for rows that already carry their term counts (``tf``).
+
+    A few fits run at a time as separate Spark jobs: each holds some fifty megabytes of
+    gradients on the driver.
+    """
     idf = text.fit_idf(tf)
     chosen = tf if n_cap is None else tf.join(sampling.cap_rows(tf.select("id"), "id", n_cap, seed).select("id"), "id")
     fit_rows = idf.transform(chosen).select(

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkclassify.functions.columns import any_missing, null_safe_double
 from sparkclassify.operators import cleaning, metrics, models
+from sparkclassify.operators.likelihood import fit_logits
 from sparkclassify.operators.running import running_totals
 from sparkclassify.plans import heart
 from sparkclassify.sources.scratch import fresh_folder, materialize
-from sparkclassify.sources.tables import CHECKUP_KEY, CHECKUP_LABEL
+from sparkclassify.sources.tables import CHECKUP_FEATURES, CHECKUP_KEY, CHECKUP_LABEL
 
 STRENGTHS = (0.001, 0.01, 0.1, 1.0)
 PARTS = 5
@@ -122,3 +124,28 @@ def complete_case_bias(spark: SparkSession, data_dir: str) -> DataFrame:
         "column_name", "n_kept", "n_dropped", "mean_kept", "mean_dropped",
         F.when((F.least("n_kept", "n_dropped") > 1) & (spread > 0),
                (F.col("mean_dropped") - F.col("mean_kept")) / spread).alias("std_difference")))
+
+
+def risk_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much one unit more of each measurement multiplies the odds of heart disease, with
+    95 % confidence limits, from all complete patients and without any penalty.
+
+    A measurement that is constant, or whose coefficient grows without bound because it rules
+    an outcome in or out, has no odds ratio: its values are NULL, the others keep theirs.
+    """
+    return odds_ratios(heart.checkups(spark, data_dir))
+
+
+def odds_ratios(raw: DataFrame) -> DataFrame:
+    """``risk_odds_ratios`` over checkups from any source; copies of a patient count once."""
+    spark = raw.sparkSession
+    patients = heart.assemble_checkups(cleaning.drop_incomplete(raw).dropDuplicates([CHECKUP_KEY]))
+    rows = materialize(patients.select("features", "label"), label="patients")
+    table = [(name, None, None, None, None) for name in CHECKUP_FEATURES]
+    if rows.select(F.count_distinct("label")).first()[0] == 2:
+        fit = fit_logits(rows, [range(len(CHECKUP_FEATURES))])[0]
+        for k in np.flatnonzero(fit.determined):
+            b, error = fit.coefficients[k], fit.std_errors[k]
+            limits = np.exp([b, b - 1.96 * error, b + 1.96 * error]).tolist()
+            table[k] = (CHECKUP_FEATURES[k], limits[0], float(error), *limits[1:])
+    return spark.createDataFrame(table, "feature string, odds_ratio double, std_error double, ci_low double, ci_high double")
