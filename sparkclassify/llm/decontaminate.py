@@ -112,6 +112,11 @@ def proximity_matches(postings: DataFrame, phrases: DataFrame, rarest: DataFrame
     negative ``start``."""
     placed = _placed(postings, rarest).select("doc_id", "start", "phrase_key", "rarity", "n_lists",
                                               F.floor(F.col("start") / (slack + 1)).alias("band"))
+    # Few documents hold all rare words of a phrase; only their postings are compared by place.
+    seen = F.bit_or(F.expr("shiftleft(1, rarity)"))
+    holders = materialize(placed.groupBy("doc_id", "phrase_key", "n_lists").agg(seen.alias("seen"))
+                          .where(F.bit_count("seen") == F.col("n_lists")).select("doc_id", "phrase_key"), label="holders")
+    placed = placed.join(holders, ["doc_id", "phrase_key"], "left_semi")
     lead = placed.where("rarity = 1").select(
         "doc_id", "phrase_key", "n_lists", F.col("start").alias("lead_start"),
         F.explode(F.array(*[F.col("band") + d for d in (-1, 0, 1)])).alias("band"))
@@ -136,10 +141,14 @@ def _covered(spans: Column) -> Column:
 
 def contamination(documents: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
                   id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id",
-                  item_text_col: str = "text") -> DataFrame:
+                  item_text_col: str = "text", slack: int | None = None) -> DataFrame:
     """One row per document: its id, ``n_words``, ``n_hit`` (words under an occurrence of a
     test phrase), ``item_ids`` (sorted strings) and ``contaminated``.
 
+    With ``slack`` also ``near_item_ids``: items of which the document has a phrase at least
+    loosely (``proximity_matches``), say with a common word changed or words put in. They do not count as
+    contamination by themselves.
+
     NULL and empty texts have no words. Documents with a missing or repeated id are each
     judged by their own text. Repeated items count once by their id, items without an id
     mark words but are not listed.
@@ -155,6 +164,12 @@ def contamination(documents: DataFrame, items: DataFrame, window: int = WINDOW_W
             .select("doc_id", _covered(F.col("spans")).alias("n_hit"), "item_ids"))
     lengths = postings.where("term = ''").select("doc_id", F.col("position").cast("long").alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
-    return rows.restore(lengths.join(hits, "doc_id", "left").select(
-        F.col("doc_id").alias(id_col), "n_words", n_hit.alias("n_hit"),
-        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"), (n_hit > 0).alias("contaminated")), id_col)
+    no_items = F.array().cast("array<string>")
+    found, near_items = lengths.join(hits, "doc_id", "left"), []
+    if slack is not None:
+        near = (proximity_matches(postings, phrases, rarest, slack).groupBy("doc_id")
+                .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("near_item_ids")))
+        found, near_items = found.join(near, "doc_id", "left"), [F.coalesce("near_item_ids", no_items).alias("near_item_ids")]
+    return rows.restore(found.select(
+        F.col("doc_id").alias(id_col), "n_words", n_hit.alias("n_hit"), F.coalesce("item_ids", no_items).alias("item_ids"),
+        (n_hit > 0).alias("contaminated"), *near_items), id_col)

@@ -94,12 +94,14 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that belong to a ten-word window of a benchmark item, with
-    the number of such items and the digest of their ids."""
+    the number of such items and the digest of their ids. ``n_near_items`` also counts items
+    whose rare words stand within five words of their places."""
     found = decontaminate.contamination(read_table(spark, data_dir, "documents"),
-                                        read_table(spark, data_dir, "benchmark"))
+                                        read_table(spark, data_dir, "benchmark"), slack=5)
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
-        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"), "contaminated")
+        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"), "contaminated",
+        F.size("near_item_ids").cast("long").alias("n_near_items"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

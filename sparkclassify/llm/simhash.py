@@ -6,7 +6,9 @@ Two texts are linked if their fingerprints differ in few bits. The 64 bits are c
 each distinct fingerprint goes to one shard for every pair of blocks and meets all its
 neighbours there. A shard of more than one fingerprint becomes a BK-tree, in which a child
 hangs on the edge of its Hamming distance to the parent; a search only follows edges within
-the radius. Shards report each fingerprint's link to its group, not all pairs.
+the radius. Shards report each fingerprint's link to its group, not all pairs. A crowded
+shard is divided first: of ``max_bits + 1`` interleaved parts of the bits, neighbours agree on
+at least one.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from sparkclassify.sources.scratch import materialize
 
 SEED = 42
 SHINGLES_AT_ONCE = 1 << 16
+# Fingerprints in a shard from which it is divided. A tree search costs more the denser they lie.
+CROWDED = 1000
 
 
 def fingerprint_of(text: str | None, shingle_words: int = 3) -> int:
@@ -120,7 +124,21 @@ def _shard_keys(code: str, max_bits: int) -> F.Column:
                      for k, (i, j) in enumerate(combinations(range(n), 2))])
 
 
-def near_links(codes: DataFrame, max_bits: int = 3) -> DataFrame:
+def _signed(bits: int) -> int:
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
+def shards(codes: DataFrame, max_bits: int = 3, crowded: int = CROWDED) -> DataFrame:
+    """``key`` and ``code``: every two fingerprints within ``max_bits`` bits share a key."""
+    keyed = codes.select("code", F.explode(_shard_keys("code", max_bits)).alias("key"))
+    full = materialize(keyed.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > crowded), label="crowded_shards")
+    masks = [_signed(sum(1 << bit for bit in range(part, 64, max_bits + 1))) for part in range(max_bits + 1)]
+    parts = F.array(*[F.xxhash64("key", F.lit(k), F.col("code").bitwiseAND(F.lit(mask))) for k, mask in enumerate(masks)])
+    return (keyed.join(full, "key", "left")
+            .select("code", F.explode(F.when(F.col("n").isNull(), F.array("key")).otherwise(parts)).alias("key")))
+
+
+def near_links(codes: DataFrame, max_bits: int = 3, crowded: int = CROWDED) -> DataFrame:
     """Links ``a``, ``b`` between distinct fingerprints (column ``code``) whose components
     are those of all pairs that differ in at most ``max_bits`` bits."""
 
@@ -144,7 +162,7 @@ def near_links(codes: DataFrame, max_bits: int = 3) -> DataFrame:
             kept_keys, kept_codes = keys[whole:], values[whole:]
         yield links(kept_keys, kept_codes)
 
-    return (codes.select("code", F.explode(_shard_keys("code", max_bits)).alias("key"))
+    return (shards(codes, max_bits, crowded)
             .repartition("key").sortWithinPartitions("key", "code")
             .select("key", "code").mapInArrow(link_shards, "a long, b long").distinct())
 

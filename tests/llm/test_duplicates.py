@@ -83,6 +83,30 @@ def test_tree_search_equals_comparing_all():
         assert {tree.codes[k] for k in tree.within(code, 2)} == {c for c in codes if (c ^ code).bit_count() <= 2}
 
 
+def test_crowded_shards_are_divided_without_losing_a_link(spark):
+    """Fingerprints that agree on most blocks all meet in the same shards."""
+    chance = random.Random(3)
+    codes = sorted({0xF0F0 << 46 | chance.getrandbits(16) << 13 | chance.getrandbits(3) for _ in range(700)})
+    table = spark.createDataFrame([(c - (c >> 63 << 64),) for c in codes], "code long")
+    largest = [simhash.shards(table, 3, crowded).groupBy("key").count().agg({"count": "max"}).first()[0] for crowded in (50, 10**6)]
+    assert largest[0] < largest[1] / 4
+
+    def groups(links):
+        root = {c: c for c in codes}
+
+        def top(c):
+            while root[c] != c:
+                c = root[c]
+            return c
+        for a, b in links:
+            root[max(top(a), top(b))] = min(top(a), top(b))
+        return {c: top(c) for c in codes}
+
+    links = [(r.a % 2**64, r.b % 2**64) for r in simhash.near_links(table, 3, crowded=50).collect()]
+    near = [(a, b) for a in codes for b in codes if a < b and (a ^ b).bit_count() <= 3]
+    assert groups(links) == groups(near) and len(set(groups(near).values())) > 1
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(20)] + [(100, k) for k in range(101, 130)] + [(7, 7), (None, 3), (300, 200)]
     roots = components.component_roots(spark.createDataFrame(links, "a long, b long")).collect()
@@ -109,6 +133,15 @@ def test_contamination_and_loose_matches(spark):
     assert decontaminate.contamination(documents(spark, []), items).count() == 0
 
 
+def test_items_with_a_common_word_changed_are_near(spark):
+    phrase = "one two three four five six seven eight nine ten"
+    texts = [f"before {phrase} after", phrase.replace("five", "5 and a half"), "five five five", None, ""]
+    items = spark.createDataFrame([(7, phrase)], "item_id long, text string")
+    found = decontaminate.contamination(documents(spark, texts), items, slack=5).collect()
+    assert {r.doc_id: (r.contaminated, r.item_ids, r.near_item_ids) for r in found} == {
+        0: (True, ["7"], ["7"]), 1: (False, [], ["7"]), 2: (False, [], []), 3: (False, [], []), 4: (False, [], [])}
+
+
 def test_copies_of_greek_capitals_are_found(spark):
     texts = ["ΟΔΟΣ.ΑΒ", "Α.Σ. ΑΒ", "ΟΔΟΣ"]
     items = spark.createDataFrame([(1, texts[0]), (2, texts[1])], "item_id long, text string")
