@@ -72,7 +72,8 @@ def build_postings(documents: DataFrame, phrases: DataFrame, id_col: str = "doc_
 def rarest_terms(postings: DataFrame, phrases: DataFrame, rare: int = RARE_WORDS) -> DataFrame:
     """For each phrase whose words all occur in the corpus its ``rare`` rarest ones:
     ``phrase``, ``n_phrase_words``, ``offset``, ``term``, ``rarity`` (1 is the rarest), ``n_lists``."""
-    counts = postings.groupBy("term").agg(F.count("*").alias("n"))
+    # Written first, so that Spark knows how small they are and need not gather a common word's phrases in one task.
+    counts = materialize(postings.groupBy("term").agg(F.count("*").alias("n")), label="term_counts")
     lists = (_phrase_terms(phrases).join(counts, "term")
              .groupBy("phrase", "n_phrase_words")
              .agg(F.array_sort(F.collect_list(F.struct("n", "offset", "term"))).alias("lists"))
