@@ -22,7 +22,7 @@ from sparkclassify.operators.features import (TabularEncoder, category_dictionar
                                               label_dictionary)
 from sparkclassify.operators.likelihood import accuracies, fit_logits
 from sparkclassify.sources.csv import parse_lines, parse_record_lines, quarantine_lines, records_of, rejects_of
-from sparkclassify.sources.scratch import fresh_folder, materialize, write_tables
+from sparkclassify.sources.scratch import fresh_folder, kept, materialize, write_tables
 from sparkclassify.sources.tables import (CENSUS_CATEGORICAL, CENSUS_COLUMNS, CENSUS_LABEL, CENSUS_NUMERIC,
                                           CENSUS_STRINGS, read_table)
 
@@ -135,8 +135,9 @@ def prepare_frames(raw_train: DataFrame, lines: DataFrame, work_dir: str) -> Pre
     Both are written once: the dictionaries, label classes, audits and encodings all start
     from those copies, so no line is parsed twice.
     """
-    parsed = materialize(parse_lines(lines), f"{work_dir}/parsed_lines")
-    train = materialize(prepare(raw_train), f"{work_dir}/prepared_train")
+    write_tables({f"{work_dir}/parsed_lines": parse_lines(lines), f"{work_dir}/prepared_train": prepare(raw_train)})
+    spark = lines.sparkSession
+    parsed, train = spark.read.parquet(f"{work_dir}/parsed_lines"), spark.read.parquet(f"{work_dir}/prepared_train")
     test = prepare(records_of(parsed, keep=[c for c in lines.columns if c != "line"]))
     encoder = fit_tabular_encoder(train, CENSUS_CATEGORICAL, CENSUS_NUMERIC, CENSUS_LABEL)
     n_train = train.count()
@@ -215,6 +216,12 @@ def income_logistic() -> models.LogisticRegression:
     return models.logistic(reg=0.0, max_iter=100, tol=1e-6)
 
 
+def _fit(estimator, train: DataFrame):
+    """The estimator fitted on encoded rows, which it reads several times."""
+    with kept(train) as rows:
+        return estimator.fit(rows)
+
+
 def _scored_rows(model, test: DataFrame) -> DataFrame:
     return model.transform(test).select("line_no", "label", *models.scored_columns()[:1], "prediction")
 
@@ -222,17 +229,17 @@ def _scored_rows(model, test: DataFrame) -> DataFrame:
 def logistic_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """(line_no, label, probability, prediction) from unregularized logistic regression."""
     e = encode_survey(spark, data_dir)
-    return _scored_rows(income_logistic().fit(e.train), e.test)
+    return _scored_rows(_fit(income_logistic(), e.train), e.test)
 
 
 def decision_tree_income(spark: SparkSession, data_dir: str) -> DataFrame:
     e = encode_survey(spark, data_dir)
-    return _scored_rows(models.decision_tree().fit(e.train), e.test)
+    return _scored_rows(_fit(models.decision_tree(), e.train), e.test)
 
 
 def random_forest_income(spark: SparkSession, data_dir: str) -> DataFrame:
     e = encode_survey(spark, data_dir)
-    return _scored_rows(models.random_forest().fit(e.train), e.test)
+    return _scored_rows(_fit(models.random_forest(), e.train), e.test)
 
 
 def audit(p: Prepared, out: str) -> None:
@@ -247,7 +254,9 @@ def audit(p: Prepared, out: str) -> None:
 def compare_on_holdout(e: Encoded, estimators: dict) -> DataFrame:
     """(model, n_test, accuracy, weighted_f1, weighted_precision, weighted_recall) of each named
     estimator, fitted on the encoded training rows: one confusion group-by measures them all."""
-    m = metrics.compare_models({name: estimator.fit(e.train).transform(e.test) for name, estimator in estimators.items()})
+    with kept(e.train) as train:
+        fitted = {name: estimator.fit(train) for name, estimator in estimators.items()}
+    m = metrics.compare_models({name: model.transform(e.test) for name, model in fitted.items()})
     return m.select("model", F.col("n").alias("n_test"), "accuracy", "weighted_f1", "weighted_precision", "weighted_recall")
 
 
@@ -313,7 +322,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.sql import Window
 
     e = encode_survey(spark, data_dir)
-    forest = models.random_forest().fit(e.train)
+    forest = _fit(models.random_forest(), e.train)
     weights = forest.featureImportances.toArray()
     rows = [(slot, name, source, float(weights[slot])) for slot, name, source in e.prepared.encoder.slot_names()]
     schema = T.StructType([T.StructField("slot", T.IntegerType()), T.StructField("name", T.StringType()),
