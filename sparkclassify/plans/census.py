@@ -29,6 +29,7 @@ from sparkclassify.sources.tables import (CENSUS_CATEGORICAL, CENSUS_COLUMNS, CE
 
 SEED = sampling.DEFAULT_SEED
 
+FOLDS = ("train", "validation")
 
 def census_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "census_train")
@@ -79,13 +80,14 @@ def clean_income_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_split_unkeyed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """(fold, n_rows) of a seeded 80/20 train/validation split of rows with no key.
 
-    The rows are written once with their fold, partitioned by it, so each fold is
-    its own table (``<output_dir>/folds/fold=train`` and ``fold=validation``) and
-    no later reader can draw a different split.
+    The rows are written with their fold (``<output_dir>/drawn``), so no later reader can draw a
+    different split, and from there each fold as its own table (``<output_dir>/folds/fold=train`` and
+    ``fold=validation``). A single write that divides them would sort the rows of every task by fold.
     """
     out = output_dir or fresh_folder(spark, "census_random_split")
-    labeled, _ = sampling.random_split(census_train(spark, data_dir), (0.8, 0.2), ("train", "validation"), SEED)
-    labeled.write.mode("errorifexists").partitionBy("fold").parquet(f"{out}/folds")
+    labeled, _ = sampling.random_split(census_train(spark, data_dir), (0.8, 0.2), FOLDS, SEED)
+    drawn = materialize(labeled, f"{out}/drawn")
+    write_tables({f"{out}/folds/fold={fold}": drawn.where(F.col("fold") == fold).drop("fold") for fold in FOLDS})
     return (spark.read.parquet(f"{out}/folds").groupBy("fold")
                  .agg(F.count(F.lit(1)).alias("n_rows")))
 
