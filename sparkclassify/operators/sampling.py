@@ -91,6 +91,20 @@ def random_split(df: DataFrame, weights=(0.8, 0.2), names=("train", "validation"
     return labeled, [labeled.where(F.col(fold_col) == n).drop(fold_col) for n in names]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """The rows in at least as many partitions as the cluster works on at once, for fits that add up
+    their rows and so give the same model in any arrangement. Large tables are not moved."""
+    wanted = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= wanted else df.repartition(wanted, F.rand(DEFAULT_SEED))
+
+
+def gathered(df: DataFrame) -> DataFrame:
+    """The rows in at most twice as many partitions as the cluster works on at once. In fits over very
+    many features, groups of partitions send sums of that size to the driver, which would otherwise
+    get more of them the larger the table is."""
+    return df.coalesce(2 * df.sparkSession.sparkContext.defaultParallelism)
+
+
 def fit_partitions(df: DataFrame, n_rows: int) -> DataFrame:
     """The rows in an arrangement that depends on their content alone, for models that draw
     samples per partition: the same rows then give the same model on any cluster and for any

@@ -234,11 +234,11 @@ def fit_term_counts(tf: DataFrame, work: str, labels=COMMENT_LABELS, n_cap: int
     A few fits run at a time as separate Spark jobs: each holds some fifty megabytes of
     gradients on the driver.
     """
-    idf = text.fit_idf(tf)
+    idf = text.fit_idf(sampling.gathered(tf))
     chosen = tf if n_cap is None else tf.join(sampling.cap_rows(tf.select("id"), "id", n_cap, seed).select("id"), "id")
     fit_rows = idf.transform(chosen).select(
         "id", "tfidf", *[F.col(c).cast("double").alias(f"{c}__y") for c in labels])
-    fit_rows = materialize(fit_rows, f"{work}/fit_rows")
+    fit_rows = sampling.gathered(materialize(fit_rows, f"{work}/fit_rows"))
 
     def fit_one(label):
         est = models.logistic(reg=reg, max_iter=max_iter, tol=tol, features_col="tfidf", label_col=f"{label}__y")
