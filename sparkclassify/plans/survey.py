@@ -74,7 +74,7 @@ def weighted_income_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def income_group_audit(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = ("sex", "race")) -> DataFrame:
     """Error rates of the logistic income model on the holdout for each group of people."""
     encoded = census.encode_survey(spark, data_dir)
-    scored = census.income_logistic().fit(encoded.train).transform(encoded.test)
+    scored = census.fit_logistic(encoded).transform(encoded.test)
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("group_value")) for c in columns])
     positive, flagged = F.col("label") == 1, F.col("prediction") == 1
     counts = (scored.select("label", "prediction", F.inline(cells)).groupBy("column_name", "group_value").agg(
