@@ -65,7 +65,9 @@ def eigenvectors(a: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             if noise * scale < np.abs(inner).max() < scale / 4:  # each level tells smaller differences apart
                 own, turn = eigenvectors(inner)
                 x[:, first:end], values[first:end] = part @ turn, own + middle
-    return values, x + x @ (np.eye(len(a), dtype=a.dtype) - x.T @ x) / 2
+    for _ in range(2):  # each step squares what is left of the error
+        x = x + x @ (np.eye(len(a), dtype=a.dtype) - x.T @ x) / 2
+    return values, x
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
