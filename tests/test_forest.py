@@ -44,3 +44,21 @@ def test_bootstrap_draws_have_the_mean_and_variance_of_the_copies(spark):
     table, normal = forest._draws()
     assert np.allclose(table.mean(axis=1), np.arange(len(table)), rtol=0.01)
     assert np.allclose(table.var(axis=1), np.arange(len(table)), rtol=0.03) and abs(normal.mean()) < 1e-9
+
+
+def test_a_single_tree_makes_the_purest_split_of_all_rows(spark):
+    df, encoder = encoded(spark)
+    tree = forest.fit_forest(df, encoder, 3000, n_trees=1, max_depth=1, bootstrap=False).trees
+    rows = df.toPandas()
+    yes, total = rows["answer"].to_numpy() == "yes", len(rows)
+
+    def impurity(right):
+        return sum(side.sum() / total * 2 * yes[side].mean() * (1 - yes[side].mean()) for side in (right, ~right) if side.any())
+
+    sides = [rows["colour"].to_numpy() == c for c in encoder.categories["colour"]]
+    sides += [rows[c].to_numpy() >= b for c, found in forest._bounds(df, encoder.numeric, 32, 3000).items() for b in found]
+    slots = [rows["colour"].to_numpy() == c for c in encoder.categories["colour"]]
+    slot, bound = tree.slot[0, 0], tree.bound[0, 0]
+    split = slots[slot] if slot < len(slots) else rows[encoder.numeric[slot - len(slots)]].to_numpy() >= bound
+    assert abs(impurity(split) - min(map(impurity, sides))) < 1e-12
+    assert tree.classes[0, 0].sum() == total and tree.classes[0, 2].sum() == split.sum()
