@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sparkclassify.operators import models, sampling
 from sparkclassify.operators.running import running_totals
-from sparkclassify.plans import comments, heart, retraining, risk, survey
+from sparkclassify.plans import census, comments, heart, retraining, risk, survey
 from sparkclassify.sources.scratch import fresh_folder
 from sparkclassify.sources.tables import COMMENT_LABELS
 
@@ -38,6 +38,27 @@ def test_fit_rows_do_not_depend_on_their_arrangement(spark):
     assert sizes.max() < 1.5 * sizes.min()
 
 
+def test_only_tables_in_few_partitions_are_moved_before_a_fit(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert sampling.spread(spark.range(99).coalesce(1)).rdd.getNumPartitions() == cores
+    wide = spark.range(0, 99, 1, 3 * cores)
+    assert sampling.spread(wide) is wide
+
+
+def test_sums_for_the_driver_come_from_a_bounded_number_of_partitions(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert sampling.gathered(spark.range(0, 99, 1, 9 * cores)).rdd.getNumPartitions() == 2 * cores
+
+
+def test_folds_are_written_without_sorting_the_rows(spark, tiny_dir, tmp_path):
+    found = {r.fold: r.n_rows for r in census.random_split_unkeyed(spark, tiny_dir, str(tmp_path / "out")).collect()}
+    drawn = spark.read.parquet(f"{tmp_path}/out/drawn")
+    assert {r.fold: r["count"] for r in drawn.groupBy("fold").count().collect()} == found
+    for fold in found:
+        rows = spark.read.parquet(f"{tmp_path}/out/folds/fold={fold}")
+        assert rows.exceptAll(drawn.where(F.col("fold") == fold).drop("fold")).isEmpty() and rows.count() == found[fold]
+
+
 def fitted(spark, coefficients, classes=2):
     # Labels follow the features with the given weights, so that the fit finds them in this order.
     random = np.random.default_rng(2)
