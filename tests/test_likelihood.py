@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 
-from sparkclassify.operators.likelihood import accuracies, fit_logits
+from sparkclassify.operators import likelihood
+from sparkclassify.operators.features import fit_tabular_encoder
+from sparkclassify.operators.likelihood import accuracies, coded_rows, fit_logits
 from sparkclassify.plans import census, heart, risk
 from sparkclassify.sources.tables import CHECKUP_FEATURES, CHECKUP_KEY
 
@@ -85,3 +87,35 @@ def test_no_column_less_beats_the_whole_income_model(spark, small_dir):
     assert min(r.log_loss_increase for r in rows.values()) > -1e-9
     accuracy = census.income_logistic_job(spark, small_dir).first()["accuracy"]
     assert abs(rows["none"].test_accuracy - accuracy) < 0.02
+
+
+def test_codes_give_the_fit_of_their_vectors_in_few_steps(spark, monkeypatch):
+    """Made-up rows; nobody in the north says yes, so that category has no coefficient."""
+    random = np.random.default_rng(8)
+    n = 2000
+    place, tint = random.choice(["north", "south", "east"], n), random.choice(["red", "blue"], n)
+    size = random.normal(900, 5, n)
+    yes = (random.random(n) < 1 / (1 + np.exp(-(size - 900) / 5 + (tint == "red")))) & (place != "north")
+    df = spark.createDataFrame(list(zip(place.tolist(), tint.tolist(), size.tolist(), np.where(yes, "yes", "no").tolist())),
+                               "place string, tint string, size double, answer string")
+    encoder = fit_tabular_encoder(df, ["place", "tint"], ["size"], "answer")
+    slot_sets = [range(6), [0, 1, 2, 5], range(5)]
+    wanted = fit_logits(encoder.transform(df).select("features", "label").cache(), slot_sets)
+    n_fitted, plain_sums = [], likelihood._model_sums
+    monkeypatch.setattr(likelihood, "_model_sums", lambda *a: n_fitted.append(a[-1].shape[1]) or plain_sums(*a))
+    coded = coded_rows(df, encoder)
+    assert coded.table.columns == ["label", "g0", "x0"]
+    for fit, other in zip(fit_logits(coded, slot_sets), wanted):
+        assert np.isclose(fit.log_loss, other.log_loss, rtol=1e-9) and fit.determined.tolist() == other.determined.tolist()
+        assert np.allclose(fit.coefficients[fit.determined], other.coefficients[fit.determined], rtol=1e-6)
+    # The first model follows the north without bound; the others need not do so again.
+    assert n_fitted.count(1) > 15 and len(n_fitted) - n_fitted.count(1) < 12
+
+
+def test_a_misleading_start_is_left(spark, sample):
+    x, y = sample
+    climb = likelihood._Climb(range(3), np.array([-1.0, 0, 0, 0]), 0.3, near=np.array([-90.0, 60, 0, 0]))
+    rows = likelihood.vector_rows(table(spark, x, y))
+    _, centre, scale = likelihood._standards(rows)
+    likelihood._climb_up(rows, centre, scale, [climb])
+    assert np.allclose(climb.result(centre, scale).coefficients, plain_newton(x, y)[0][1:], rtol=1e-6)
