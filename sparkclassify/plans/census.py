@@ -22,9 +22,9 @@ from sparkclassify.operators import cleaning, metrics, models, profiling, sampli
 from sparkclassify.operators.features import (TabularEncoder, category_dictionary, fit_tabular_encoder,
                                               label_dictionary)
 from sparkclassify.operators.forest import Forest, fit_forest
-from sparkclassify.operators.likelihood import accuracies, coded_rows, fit_logits
+from sparkclassify.operators.likelihood import LogitFit, accuracies, coded_rows, fit_logits
 from sparkclassify.sources.csv import parse_lines, parse_record_lines, quarantine_lines, records_of, rejects_of
-from sparkclassify.sources.scratch import fresh_folder, kept, materialize, write_tables
+from sparkclassify.sources.scratch import fresh_folder, materialize, write_tables
 from sparkclassify.sources.tables import (CENSUS_CATEGORICAL, CENSUS_COLUMNS, CENSUS_LABEL, CENSUS_NUMERIC,
                                           CENSUS_STRINGS, read_table)
 
@@ -198,17 +198,14 @@ def feature_slot_names(spark: SparkSession, data_dir: str) -> DataFrame:
 @dataclass
 class Encoded:
     prepared: Prepared
-    train: DataFrame
     test: DataFrame
 
 
 def encode(p: Prepared, work_dir: str) -> Encoded:
-    """Train and test rows with ``features`` and ``label``; the test rows keep their other columns.
-
-    Training rows stay where they are, unless they lie in fewer partitions than can be worked on at once."""
-    train = p.encoder.transform(sampling.spread(p.train)).select("features", "label")
+    """Test rows with ``features`` and ``label`` beside their other columns. Training rows stay as they
+    are: each model packs what it needs of them."""
     test = materialize(p.encoder.transform(p.test).select(*p.test.columns, "features", "label"), f"{work_dir}/test")
-    return Encoded(p, train, test)
+    return Encoded(p, test)
 
 
 def encode_survey(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> Encoded:
@@ -216,14 +213,12 @@ def encode_survey(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     return encode(prepare_survey(spark, data_dir, f"{work}/prepared"), work)
 
 
-def income_logistic() -> models.LogisticRegression:
-    return models.logistic(reg=0.0, max_iter=100, tol=1e-6)
-
-
-def fit_logistic(e: Encoded) -> models.LogisticRegressionModel:
-    """The logistic model fitted on the encoded training rows, which it reads several times."""
-    with kept(e.train) as rows:
-        return income_logistic().fit(rows)
+def fit_logistic(e: Encoded) -> LogitFit:
+    """The logistic model without penalty. Where all training rows are of one class, it is sure of that class."""
+    p = e.prepared
+    if len(p.encoder.label_classes) == 1:
+        return LogitFit.sure_of_0(len(p.encoder.slot_names()))
+    return fit_logits(coded_rows(p.train, p.encoder), [range(len(p.encoder.slot_names()))])[0]
 
 
 def income_forest(e: Encoded) -> Forest:

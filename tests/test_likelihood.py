@@ -119,3 +119,18 @@ def test_a_misleading_start_is_left(spark, sample):
     _, centre, scale = likelihood._standards(rows)
     likelihood._climb_up(rows, centre, scale, [climb])
     assert np.allclose(climb.result(centre, scale).coefficients, plain_newton(x, y)[0][1:], rtol=1e-6)
+
+
+def test_the_income_model_holds_no_rows_in_memory(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda *a: pytest.fail("rows are cached"))
+    encoded = census.encode_survey(spark, tiny_dir)
+    fit = census.fit_logistic(encoded)
+    scored = fit.transform(encoded.test).select("label", "prediction", "probability").toPandas()
+    assert ((scored["prediction"] == 1) == (scored["probability"].map(lambda p: p[1]) > 0.5)).all()
+    assert (scored["label"] == scored["prediction"]).mean() > 0.6
+
+
+def test_rows_of_one_class_give_a_sure_model(spark):
+    fit = likelihood.LogitFit.sure_of_0(1)
+    row = fit.transform(table(spark, np.ones((1, 1)), [0])).first()
+    assert row["prediction"] == 0 and row["probability"].toArray().tolist() == [1, 0]
