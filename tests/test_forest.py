@@ -62,3 +62,18 @@ def test_a_single_tree_makes_the_purest_split_of_all_rows(spark):
     split = slots[slot] if slot < len(slots) else rows[encoder.numeric[slot - len(slots)]].to_numpy() >= bound
     assert abs(impurity(split) - min(map(impurity, sides))) < 1e-12
     assert tree.classes[0, 0].sum() == total and tree.classes[0, 2].sum() == split.sum()
+
+
+def test_forests_share_rows_that_one_shuffle_packs(spark, monkeypatch):
+    df, encoder = encoded(spark)
+    shuffles, write = [], forest.materialize
+
+    def watched(rows, **how):
+        shuffles.append(rows._jdf.queryExecution().executedPlan().toString().count("Exchange"))
+        return write(rows, **how)
+
+    monkeypatch.setattr(forest, "materialize", watched)
+    packed = forest.pack_rows(df, encoder, 3000)
+    tree, other = (forest.fit_forest(packed, encoder, 3000, n_trees=1, max_depth=2, bootstrap=b) for b in (True, False))
+    assert shuffles == [1]
+    assert tree.trees.classes[0, 0].sum() != 3000 == other.trees.classes[0, 0].sum()
