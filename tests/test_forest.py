@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sparkclassify.operators import forest
 from sparkclassify.operators.features import fit_tabular_encoder
+from sparkclassify.plans import census
 
 
 def encoded(spark, n=3000):
@@ -77,3 +78,11 @@ def test_forests_share_rows_that_one_shuffle_packs(spark, monkeypatch):
     tree, other = (forest.fit_forest(packed, encoder, 3000, n_trees=1, max_depth=2, bootstrap=b) for b in (True, False))
     assert shuffles == [1]
     assert tree.trees.classes[0, 0].sum() != 3000 == other.trees.classes[0, 0].sum()
+
+
+def test_the_income_forest_and_tree_grow_from_one_packed_table(monkeypatch):
+    made = []
+    monkeypatch.setattr(census, "pack_rows", lambda *_: made.append(object()) or made[-1])
+    monkeypatch.setattr(census, "fit_forest", lambda rows, *_, **how: rows)
+    survey = census.Encoded(census.Prepared(None, None, None, None, None, 10, 0), None)
+    assert census.income_forest(survey) is census.income_tree(survey) is made[0] and len(made) == 1
