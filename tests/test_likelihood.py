@@ -134,3 +134,24 @@ def test_rows_of_one_class_give_a_sure_model(spark):
     fit = likelihood.LogitFit.sure_of_0(1)
     row = fit.transform(table(spark, np.ones((1, 1)), [0])).first()
     assert row["prediction"] == 0 and row["probability"].toArray().tolist() == [1, 0]
+
+
+def test_coded_rows_are_shared_out_without_being_moved(spark, monkeypatch):
+    """Made-up rows in a single partition."""
+    df = spark.range(0, 900, 1, 1).selectExpr("concat('c', id % 3) place", "cast(id as double) size", "if(id % 2 = 0, 'yes', 'no') answer")
+    encoder = fit_tabular_encoder(df, ["place"], ["size"], "answer")
+    plans, write = [], likelihood.materialize
+
+    def watched(rows, *where, **how):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows, *where, **how)
+
+    monkeypatch.setattr(likelihood, "materialize", watched)
+    monkeypatch.setattr(likelihood, "ROWS_PER_FILE", 100)
+    table = coded_rows(df, encoder).table
+    assert "Exchange" not in plans[0] and len(table.inputFiles()) == 9 and table.count() == 900
+
+
+def test_the_survey_is_not_copied_before_it_is_encoded(spark, tiny_dir, tmp_path):
+    census.prepare_survey(spark, tiny_dir, str(tmp_path / "work"))
+    assert [p.name for p in (tmp_path / "work").iterdir()] == ["parsed_lines"]
