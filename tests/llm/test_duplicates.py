@@ -181,6 +181,18 @@ def test_repeated_passages_are_cut(spark, prose):
     assert repeats.remove_repeats(documents(spark, []), 60).count() == 0
 
 
+def test_texts_are_moved_once_to_find_and_to_cut_repeats(spark, prose):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        cut = repeats.remove_repeats(documents(spark, prose), 60)
+        cut.collect()
+        plan = cut._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert re.search(r"ReusedExchange \[doc_id#\w+, text#\w+\]", plan)
+
+
 def test_a_passage_of_very_many_documents_is_searched_in_bounded_shards(spark, prose, monkeypatch):
     search, shard_bytes = repeats.repeated_starts, 16 << 10
 
