queue_stream_dedupe: do not sort comments that were delivered once

Symptom: Finding each comment's first delivery took far more CPU than reading and writing the queue.
Evidence: Over 0.01 GB, Python used 8,325 of 9,182 CPU seconds per GB. For every comment id, pandas sorted its rows by three columns, also when there was only one row.
Fix: A single row is returned as it is; only ids with several deliveries in a batch are sorted. State, order and saved progress stay as they were.
Effect: at 1 GB of input CPU 1855 -> 1022 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 6878 -> 3542 s, shuffle 1.44 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 2.95 -> 2.95 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 219 -> 219 MB; with hot keys, at 1 GB of input CPU 1510 -> 950 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -54,13 +54,20 @@ def delivery_order() -> Column:
     return F.struct("received_at", "comment_text", "posted_at")
 
 
+def earliest_delivery(rows: pd.DataFrame) -> pd.DataFrame:
+    """The first of one comment's deliveries, missing values before all others. A single row is
+    returned as it is, because pandas takes about as long to sort one row as a few hundred."""
+    if len(rows) == 1:
+        return rows
+    return rows.sort_values(["received_at", "comment_text", "posted_at"], na_position="first").head(1)
+
+
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
     """Stream of every comment once, at its first delivery. The ids seen are the query's
     state and never expire, so a redelivery is recognized at any delay.
 
     Times travel as microseconds, which no time zone changes. Of the deliveries of one id only
     the earliest so far is kept while they are read."""
-    order = ["received_at", "comment_text", "posted_at"]
 
     def first(key: tuple, batches: Iterator[pd.DataFrame], seen: GroupState) -> Iterator[pd.DataFrame]:
         if seen.exists:
@@ -68,8 +75,7 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
         seen.update((True,))
         earliest = None
         for rows in batches:
-            rows = rows if earliest is None else pd.concat([earliest, rows])
-            earliest = rows.sort_values(order, na_position="first").head(1)
+            earliest = earliest_delivery(rows if earliest is None else pd.concat([earliest, rows]))
         yield earliest
 
     micros = [F.unix_micros(c).alias(c) for c in ("posted_at", "received_at")]

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pandas as pd
 import pytest
 
 from sparkclassify.plans import comments
@@ -51,6 +52,26 @@ def test_each_comment_is_emitted_once_at_its_first_delivery(resumed):
         ("f", "w", at(90001))]
 
 
+def test_a_comment_delivered_once_is_not_sorted():
+    row = pd.DataFrame({"id": ["a"], "comment_text": [None], "posted_at": [5], "received_at": [None]})
+    assert queue.earliest_delivery(row) is row
+    three = pd.DataFrame({"id": ["a"] * 3, "comment_text": ["y", "x", None], "posted_at": [1, 2, 3], "received_at": [7, 7, 7]})
+    assert queue.earliest_delivery(three)["posted_at"].tolist() == [3]
+    assert queue.earliest_delivery(three.head(2))["posted_at"].tolist() == [2]
+
+
+def test_first_deliveries_with_missing_values_and_exact_repeats(spark):
+    """Made-up deliveries: two without an id, one id with a missing text or arrival, one repeated row."""
+    source = fresh_folder(spark, "arrivals")
+    rows = [(None, "n", at(0), at(2)), (None, "m", at(0), at(1)), ("a", "x", at(0), at(3)), ("a", None, at(0), at(3)),
+            ("b", "x", at(0), at(4)), ("b", "late", None, None), ("c", "", at(0), at(5)), ("c", "", at(0), at(5)),
+            ("d", None, None, None)]
+    spark.createDataFrame(rows, QUEUE_SCHEMA).coalesce(1).write.parquet(source)
+    found = {tuple(r) for r in jobs.stream_first_deliveries(spark, source).collect()}
+    assert found == {rows[1], rows[3], rows[5], rows[6], rows[8]}
+    assert jobs.stream_first_deliveries(spark, source).count() == 5
+
+
 def test_latest_comments_and_hourly_volume(resumed):
     deliveries = resumed(jobs.stream_deliveries)
     latest = {r.id: tuple(r)[1:] for r in queue.latest_comments(deliveries).collect()}
