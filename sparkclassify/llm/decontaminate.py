@@ -4,9 +4,10 @@ The index has one posting (document, position) for each word of the corpus that
 item uses, and an end posting per document that holds its number of words. It stays cut
 by document, so words as common as "the" never meet in one place. A test phrase is looked
 up from its rarest words: their postings, each moved back by the word's offset in the
-phrase, must agree on a start. Only documents with such a start are read again to compare
-the whole phrase. Nothing is broadcast by hint: Spark does so where it measures a side as
-small, and joins by shuffle beyond that.
+phrase, must agree on a start. A posting also names the word after it, so that places which
+go on otherwise than the phrase are dropped before postings are grouped. Only documents with
+such a start are read again to compare the whole phrase. Nothing is broadcast by hint: Spark
+does so where it measures a side as small, and joins by shuffle beyond that.
 """
 
 from __future__ import annotations
@@ -55,8 +56,8 @@ def _phrase_terms(phrases: DataFrame) -> DataFrame:
 
 def build_postings(documents: DataFrame, phrases: DataFrame, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
-    """Writes and returns the postings ``doc_id``, ``position``, ``term`` of all words that
-    the phrases use. The posting of the empty term stands at the document's end.
+    """Writes and returns the postings ``doc_id``, ``position``, ``term``, ``next_term`` of all words
+    that the phrases use. The posting of the empty term stands at the document's end.
 
     Terms are in lower case throughout, a coarser form than the words compared later, so no
     phrase is missed. Each word is lower-cased by itself, as the form of a Greek sigma depends
@@ -65,8 +66,12 @@ def build_postings(documents: DataFrame, phrases: DataFrame, id_col: str = "doc_
     end = documents.sparkSession.createDataFrame([("",)], "term string")
     terms = materialize(_phrase_terms(phrases).select("term").union(end).distinct(), label="terms")
     words = F.concat(_words(F.col(text_col)), F.array(F.lit("")))
-    return materialize(documents.select(F.col(id_col).alias("doc_id"), F.posexplode(words).alias("position", "term"))
-                       .withColumn("term", F.lower("term")).join(terms, "term").select("doc_id", "position", "term"), label="postings")
+    pairs = (documents.select(F.col(id_col).alias("doc_id"), words.alias("word"))
+             .select("doc_id", "word", F.slice("word", 2, F.size("word")).alias("next"))
+             .select("doc_id", F.posexplode(F.arrays_zip("word", "next")).alias("position", "pair"))
+             .select("doc_id", "position", F.lower("pair.word").alias("term"), "pair.next"))
+    return materialize(pairs.join(terms, "term").select("doc_id", "position", "term", F.lower("next").alias("next_term")),
+                       label="postings")
 
 
 def rarest_terms(postings: DataFrame, phrases: DataFrame, rare: int = RARE_WORDS) -> DataFrame:
@@ -85,15 +90,23 @@ def rarest_terms(postings: DataFrame, phrases: DataFrame, rare: int = RARE_WORDS
 
 def _placed(postings: DataFrame, rarest: DataFrame) -> DataFrame:
     """Postings of the rare words, moved back to where their phrase would start."""
-    lists = rarest.select("term", "offset", "rarity", "n_lists", "n_phrase_words", F.xxhash64("phrase").alias("phrase_key"))
+    lists = rarest.withColumn("phrase_key", F.xxhash64("phrase")).drop("phrase")
     return postings.join(lists, "term").withColumn("start", F.col("position") - F.col("offset"))
 
 
+def possible_starts(postings: DataFrame, rarest: DataFrame) -> DataFrame:
+    """Postings of the rare words as by ``_placed``, where the document goes on with the
+    phrase's next word, if the phrase has one."""
+    following = F.lower(F.get(F.split("phrase", " "), F.col("offset") + 1))
+    return (_placed(postings, rarest.withColumn("following", following))
+            .where("start >= 0 and (following is null or following = next_term)"))
+
+
 def phrase_matches(documents: DataFrame, postings: DataFrame, phrases: DataFrame, rarest: DataFrame,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every exact occurrence: ``doc_id``, ``start`` (word position from 0),
     ``n_phrase_words``, ``phrase`` and ``items``."""
-    starts = (_placed(postings, rarest).where("start >= 0").groupBy("doc_id", "start", "phrase_key", "n_phrase_words", "n_lists")
+    starts = (possible_starts(postings, rarest).groupBy("doc_id", "start", "phrase_key", "n_phrase_words", "n_lists")
               .agg(F.count("*").alias("n")).where("n >= n_lists")
               .groupBy("doc_id").agg(F.collect_set(F.struct("start", "n_phrase_words")).alias("starts")))
     texts = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))

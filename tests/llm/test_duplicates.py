@@ -142,6 +142,27 @@ def test_items_with_a_common_word_changed_are_near(spark):
         0: (True, ["7"], ["7"]), 1: (False, [], ["7"]), 2: (False, [], []), 3: (False, [], []), 4: (False, [], [])}
 
 
+def test_only_postings_that_go_on_like_the_phrase_are_grouped(spark):
+    phrase = "one two three four"
+    docs = documents(spark, [f"x {phrase.upper()}", "two one four three", "one, TWO", "four", None, ""])
+    phrases = decontaminate.test_phrases(spark.createDataFrame([(1, phrase)], "item_id long, text string"))
+    postings = decontaminate.build_postings(docs, phrases)
+    rarest = decontaminate.rarest_terms(postings, phrases, rare=4)
+    found = decontaminate.possible_starts(postings, rarest).select("doc_id", "start", "term").collect()
+    # Of a phrase's last word any posting counts that leaves room for the words before it.
+    assert sorted(map(tuple, found)) == [(0, 1, "four"), (0, 1, "one"), (0, 1, "three"), (0, 1, "two"), (2, 0, "one")]
+
+
+def test_missing_and_repeated_ids_are_judged_by_their_own_text(spark):
+    phrase = "one two three"
+    rows = [(None, phrase), (None, "one three two"), (4, f"{phrase} {phrase}"), (4, "two three"), (5, None), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(1, phrase), (1, phrase), (None, "two")], "item_id long, text string")
+    found = decontaminate.contamination(docs, items).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_hit, r.item_ids) for r in found) == [
+        (0, 3, 1, []), (0, 3, 3, ["1"]), (4, 2, 1, []), (4, 6, 6, ["1"]), (5, 0, 0, []), (5, 0, 0, [])]
+
+
 def test_copies_of_greek_capitals_are_found(spark):
     texts = ["ΟΔΟΣ.ΑΒ", "Α.Σ. ΑΒ", "ΟΔΟΣ"]
     items = spark.createDataFrame([(1, texts[0]), (2, texts[1])], "item_id long, text string")
